@@ -9,3 +9,16 @@ written back.
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_by_value() -> None:
+    """Serialise this package's functions by value when Spark ships them to
+    Python workers, so executors need no installed copy of the package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()

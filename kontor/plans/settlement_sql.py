@@ -282,3 +282,12 @@ SELECT account_id, seq, transaction_id, transaction_type, cents, record_ts,
        outcome, balance_cents, mark, updated
 FROM fold JOIN txns USING (account_id, n)
 """
+
+STAMP_TIMES_SQL = """
+SELECT "partition", "offset", epoch_us("timestamp") // 1000 AS record_ts FROM txn_log
+"""
+
+RETAIN_RECENT_SQL = """
+SELECT * FROM txn_log
+WHERE "timestamp" >= TIMESTAMPTZ '2026-02-23 00:00:00+00' AND "timestamp" <= TIMESTAMPTZ '2026-03-02 00:00:00+00'
+"""
