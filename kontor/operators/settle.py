@@ -17,13 +17,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kontor.functions.money import balance_to_cents, cents_to_balance, to_micros
+from kontor.functions.money import balance_to_cents, cents_to_balance
 from kontor.operators.fold import TYPE_CREDIT, TYPE_DEBIT, TYPE_OTHER, fold_rows
 from kontor.schemas import (
     CREDIT,
@@ -32,12 +33,13 @@ from kontor.schemas import (
     OUTCOME_NAMES,
     OUTCOME_REASON,
     OUTCOME_STATUS,
+    VALUE_TYPE,
 )
 
-# Internal columns fed to and returned by the settlement step.
-_INIT, _TY, _V, _T, _C, _B0, _M0, _U0 = "_init", "_ty", "_v", "_t", "_c", "_b0", "_m0", "_u0"
+# Internal columns: stored-balance rows and their state, and the step's outputs.
+_INIT, _B0, _M0, _U0 = "_init", "_b0", "_m0", "_u0"
 _OUT, _BAL, _MARK, _UPD = "_outcome", "_bal", "_mark", "_upd"
-_STEP_INPUTS = [_INIT, _TY, _V, _T, _C, _B0, _M0, _U0]
+_OPENING_INPUTS = [_INIT, _B0, _M0, _U0]
 
 
 def invalid_cause(account: str = "account_id", stamp: str = "processed_timestamp",
@@ -68,10 +70,35 @@ def type_code(c: Column | str = "transaction_type") -> Column:
             .otherwise(F.lit(TYPE_OTHER))).cast("byte")
 
 
-def _step_partition(key: str, names: list[str]):
+def _ints(arr: pa.Array) -> list:
+    """An integer Arrow column as Python ints, nulls as 0 (numpy path: fast)."""
+    return pc.fill_null(arr, 0).to_numpy(zero_copy_only=False).tolist()
+
+
+def _type_codes(arr: pa.Array) -> list:
+    credit = pc.fill_null(pc.equal(arr, CREDIT), False).to_numpy(zero_copy_only=False)
+    debit = pc.fill_null(pc.equal(arr, DEBIT), False).to_numpy(zero_copy_only=False)
+    return np.where(credit, TYPE_CREDIT, np.where(debit, TYPE_DEBIT, TYPE_OTHER)).tolist()
+
+
+def _micros(arr: pa.Array) -> list:
+    """A DECIMAL(18,6) Arrow column as whole millionths (its unscaled value), nulls as 0.
+
+    The unscaled value of a DECIMAL(18,6) is below 10**18, so the low 64 bits
+    of each 128-bit little-endian slot hold it exactly.
+    """
+    words = np.frombuffer(arr.buffers()[1], dtype="<i8")
+    low = words[2 * arr.offset: 2 * (arr.offset + len(arr))][::2]
+    if arr.null_count:
+        low = np.where(arr.is_valid().to_numpy(zero_copy_only=False), low, 0)
+    return low.tolist()
+
+
+def _step_partition(key: str, names: list[str], stamp: str, clock: str, with_opening: bool):
     """Build the ``mapInArrow`` function for a partition sorted by (key, order)."""
     idx = {n: i for i, n in enumerate(names)}
-    passthrough = [n for n in names if n not in _STEP_INPUTS]
+    passthrough = [n for n in names if n not in _OPENING_INPUTS]
+    out_names = passthrough + [_OUT, _BAL, _MARK, _UPD]
 
     def run(batches):
         last_key = None
@@ -84,22 +111,23 @@ def _step_partition(key: str, names: list[str]):
             first = keys[0].as_py()
             starts = [first != last_key]
             if n > 1:
-                changed = pc.not_equal(keys.slice(1), keys.slice(0, n - 1))
-                starts.extend(changed.to_pylist())
+                starts.extend(pc.not_equal(keys.slice(1), keys.slice(0, n - 1)).to_pylist())
             last_key = keys[n - 1].as_py()
-
-            def col(name):
-                return batch.column(idx[name]).to_pylist()
-
-            inits = col(_INIT)
+            inits = opening = None
+            if with_opening:
+                init_col = batch.column(idx[_INIT])
+                if pc.any(pc.equal(init_col, 1)).as_py():
+                    inits = init_col.to_pylist()
+                    opening = tuple(_ints(batch.column(idx[c])) for c in (_B0, _M0, _U0))
             out_o, out_b, out_m, out_u, state = fold_rows(
-                col(_TY), col(_V), col(_T), col(_C), state, starts=starts,
-                inits=inits, opening=(col(_B0), col(_M0), col(_U0)))
+                _type_codes(batch.column(idx["transaction_type"])), _micros(batch.column(idx["value"])),
+                _ints(batch.column(idx[stamp])), _ints(batch.column(idx[clock])), state,
+                starts=starts, inits=inits, opening=opening)
             arrays = [batch.column(idx[p]) for p in passthrough]
             arrays += [pa.array(out_o, pa.int8()), pa.array(out_b, pa.int64()),
                        pa.array(out_m, pa.int64()), pa.array(out_u, pa.int64())]
-            out = pa.RecordBatch.from_arrays(arrays, names=passthrough + [_OUT, _BAL, _MARK, _UPD])
-            if any(inits):
+            out = pa.RecordBatch.from_arrays(arrays, names=out_names)
+            if inits is not None:
                 out = out.filter(pc.not_equal(out.column(len(passthrough)), 0))
             if out.num_rows:
                 yield out
@@ -112,44 +140,34 @@ def settle_rows(valid: DataFrame, order_by: Sequence[str] = ("seq",), key: str =
                 num_partitions: int | None = None) -> DataFrame:
     """Settle validated transactions; one output row per input row.
 
-    ``valid`` holds at least ``key``, ``transaction_type``, ``value``,
-    ``processed_timestamp``, the ``order_by`` columns (unique within an
-    account) and ``clock``; other columns pass through unchanged. ``opening``,
-    when given, holds a stored state per account (``current_balance``,
-    ``last_update_timestamp``, ``last_transaction_update_id``; nulls count as
-    0). Added columns: ``_outcome`` (see :mod:`kontor.schemas`) and the state
-    after the row as ``_bal`` (cents), ``_mark`` and ``_upd``.
+    ``valid`` holds at least ``key``, ``transaction_type``, ``value``
+    (DECIMAL(18,6)), ``processed_timestamp``, the ``order_by`` columns
+    (unique within an account) and ``clock``; other columns pass through
+    unchanged. ``opening``, when given, holds a stored state per account
+    (``current_balance``, ``last_update_timestamp``,
+    ``last_transaction_update_id``; nulls count as 0). Added columns:
+    ``_outcome`` (see :mod:`kontor.schemas`) and the state after the row as
+    ``_bal`` (cents), ``_mark`` and ``_upd``.
     """
     order_by = list(order_by)
     keep = [c for c in valid.columns if c not in ("status", "reason")]
-    tx = valid.select(
-        *[F.col(c) for c in keep],
-        F.lit(0).cast("byte").alias(_INIT),
-        type_code().alias(_TY),
-        F.coalesce(to_micros("value"), F.lit(0).cast("long")).alias(_V),
-        F.col("processed_timestamp").cast("long").alias(_T),
-        F.col(clock).cast("long").alias(_C),
-        F.lit(None).cast("long").alias(_B0),
-        F.lit(None).cast("long").alias(_M0),
-        F.lit(None).cast("long").alias(_U0),
-    )
+    tx = valid.select(*[F.col(c).cast(VALUE_TYPE).alias(c) if c == "value" else F.col(c) for c in keep])
     if opening is not None:
         fields = {f.name: f.dataType for f in tx.schema.fields}
+        tx = tx.select("*", F.lit(0).cast("byte").alias(_INIT), *[F.lit(None).cast("long").alias(c)
+                                                                   for c in (_B0, _M0, _U0)])
         op = opening.select(
             *[F.col(key) if c == key else F.lit(None).cast(fields[c]).alias(c) for c in keep],
             F.lit(1).cast("byte").alias(_INIT),
-            F.lit(TYPE_OTHER).cast("byte").alias(_TY),
-            F.lit(0).cast("long").alias(_V),
-            F.lit(0).cast("long").alias(_T),
-            F.lit(0).cast("long").alias(_C),
             F.coalesce(balance_to_cents("current_balance"), F.lit(0).cast("long")).alias(_B0),
             F.coalesce(F.col("last_transaction_update_id"), F.lit(0).cast("long")).alias(_M0),
             F.coalesce(F.col("last_update_timestamp"), F.lit(0).cast("long")).alias(_U0),
         )
         tx = tx.unionByName(op)
     parts = tx.repartition(num_partitions, key) if num_partitions else tx.repartition(key)
-    ordered = parts.sortWithinPartitions(key, F.col(_INIT).desc(), *order_by)
-    run, passthrough = _step_partition(key, ordered.columns)
+    sort_cols = [key] + ([F.col(_INIT).desc()] if opening is not None else []) + order_by
+    ordered = parts.sortWithinPartitions(*sort_cols)
+    run, passthrough = _step_partition(key, ordered.columns, "processed_timestamp", clock, opening is not None)
     fields = {f.name: f for f in ordered.schema.fields}
     out_schema = T.StructType(
         [fields[p] for p in passthrough]
@@ -222,8 +240,8 @@ def settle_with_internals(txns: DataFrame, opening: DataFrame | None = None) ->
     valid, _ = split_valid(txns)
     settled = settle_rows(
         valid.select("seq", "account_id", "transaction_id", "transaction_type", "value",
-                     "processed_timestamp", "record_ts",
-                     F.col("processed_timestamp").alias("input_timestamp")),
+                     "processed_timestamp", "record_ts"),
         opening=opening)
-    return settled.select(*ledger_columns(settled), "record_ts", "input_timestamp",
+    return settled.select(*ledger_columns(settled), "record_ts",
+                          F.col("processed_timestamp").alias("input_timestamp"),
                           F.col(_OUT).alias("outcome"), F.col(_BAL).alias("balance_cents"))
