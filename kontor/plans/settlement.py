@@ -125,14 +125,16 @@ def merge_balances(spark: SparkSession, data_dir: str, table_root: str | None =
     return spark.read.parquet(path)
 
 
-def settle_daily_chain(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def settle_daily_chain(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                       max_days: int | None = None) -> DataFrame:
     """Settle one UTC day at a time, each day starting from the previous day's balances.
 
     Each day writes its ledger (idempotently, replacing that day's folder) and
     then commits a new version of the balance table named after the day. A
     restart finds the last committed day and resumes with the next one, so no
     day is applied twice. Every committed version is read back from storage,
-    which also keeps the lineage of the chain short.
+    which also keeps the lineage of the chain short. ``max_days`` stops the
+    run after that many newly committed days.
     """
     root = work_dir or new_work_dir(spark, "daily_chain")
     balances_root, ledger_root = f"{root}/balances", f"{root}/ledger"
@@ -143,10 +145,14 @@ def settle_daily_chain(spark: SparkSession, data_dir: str, work_dir: str | None
     current = read_latest_version(spark, balances_root)
     if current is None:
         current = _opening(spark, data_dir).select(*BALANCE_FIELDS)
+    applied = 0
     for day in days:
         tag = day.isoformat()
         if tag in done:
             continue
+        if max_days is not None and applied >= max_days:
+            break
+        applied += 1
         start = (day - date(1970, 1, 1)).days * MS_PER_DAY
         rows = txns.filter((F.col("record_ts") >= F.lit(start))
                            & (F.col("record_ts") < F.lit(start + MS_PER_DAY)))
