@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -123,7 +122,9 @@ def overdraft_risk_model(spark: SparkSession, data_dir: str, train_share: float
     actual outcome.
     """
     settled = settle_with_internals(_txns(spark, data_dir), opening=_opening(spark, data_dir))
-    feats = debit_features(settled).cache()
+    # Training reads the features many times: materialise them once in the
+    # checkpoint folder, which also cuts the lineage back to the settlement.
+    feats = debit_features(settled).checkpoint(eager=True)
     days = feats.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     span = (days.hi - days.lo).days
     cutoff = F.date_add(F.lit(days.lo), int(span * train_share))
@@ -133,9 +134,20 @@ def overdraft_risk_model(spark: SparkSession, data_dir: str, train_share: float
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01),
     ]).fit(train)
-    scored = model.transform(test)
-    return scored.select(
-        "account_id", "seq", "day", "value",
-        vector_to_array("probability")[1].alias("risk"),
-        (F.col("prediction") == 1.0).alias("predicted_rejection"),
+    return score_debits(test, model.stages[-1])
+
+
+def score_debits(feats: DataFrame, model) -> DataFrame:
+    """Risk of each debit from a fitted logistic regression, as a column expression.
+
+    The linear score and its logistic run inside whole-stage code generation;
+    the default 0.5 threshold gives the predicted outcome.
+    """
+    linear = F.lit(float(model.intercept))
+    for name, weight in zip(FEATURES, model.coefficients.toArray().tolist()):
+        linear = linear + F.col(name) * F.lit(float(weight))
+    risk = F.lit(1.0) / (F.lit(1.0) + F.exp(-linear))
+    return feats.select(
+        "account_id", "seq", "day", "value", risk.alias("risk"),
+        (risk > F.lit(0.5)).alias("predicted_rejection"),
         (F.col("label") == 1.0).alias("rejected"))
