@@ -78,6 +78,19 @@ def _parsed(schema: T.StructType, value: str = "value") -> Column:
     return F.from_json(payload_text(value), schema, JSON_OPTIONS)
 
 
+def _parse_once(log: DataFrame, carried: list[str], text_schema: T.StructType,
+                number_schema: T.StructType) -> DataFrame:
+    """Parse each payload exactly once, however often later filters read the result.
+
+    The parsed structs come out of a one-element ``inline`` (a generator), and
+    Catalyst never pushes a filter on generated columns below the generator,
+    so a filter on the decode ``cause`` cannot copy ``from_json`` into itself.
+    """
+    parsed = F.struct(_parsed(text_schema).alias("_txt"), _parsed(number_schema).alias("_num"),
+                      envelope_cause().alias("_env"))
+    return log.select(*carried, F.col("value").alias("payload"), F.inline(F.array(parsed)))
+
+
 def _try_long(c: Column) -> Column:
     return c.try_cast("bigint")
 
@@ -95,8 +108,7 @@ def decode_transactions(log: DataFrame) -> DataFrame:
     'malformed', 'no_account', 'no_timestamp', 'no_value', 'bad_value'.
     """
     carried = [c for c in log.columns if c != "value"]
-    staged = log.select(*carried, F.col("value").alias("payload"), envelope_cause().alias("_env"),
-                        _parsed(TXN_TEXT).alias("_txt"), _parsed(TXN_NUMBER).alias("_num"))
+    staged = _parse_once(log, carried, TXN_TEXT, TXN_NUMBER)
     raw_value = F.col("_txt.value")
     exact = F.col("_num.value")
     typed_value = exact.try_cast(VALUE_TYPE)
@@ -131,9 +143,7 @@ def decode_balances(log: DataFrame) -> DataFrame:
     A null payload is a tombstone (fields null, cause null). Empty, invalid,
     truncated or non-object payloads get cause 'empty' or 'malformed'.
     """
-    txt = _parsed(BALANCE_TEXT).alias("_txt")
-    num = _parsed(BALANCE_NUMBER).alias("_num")
-    staged = log.select("*", envelope_cause().alias("_env"), txt, num)
+    staged = _parse_once(log, list(log.columns), BALANCE_TEXT, BALANCE_NUMBER).drop("payload")
     tomb = F.col("value").isNull()
     cause = (F.when(tomb, F.lit(None).cast("string"))
              .when(F.col("_env").isNotNull(), F.col("_env"))
@@ -157,8 +167,7 @@ def decode_balances(log: DataFrame) -> DataFrame:
 def decode_ledger(log: DataFrame) -> DataFrame:
     """Decode ledger records ``{"transaction": {...}, "balance": {...}}`` into flat columns."""
     carried = [c for c in log.columns if c != "value"]
-    staged = log.select(*carried, F.col("value").alias("payload"), envelope_cause().alias("_env"),
-                        _parsed(LEDGER_TEXT).alias("_txt"), _parsed(LEDGER_NUMBER).alias("_num"))
+    staged = _parse_once(log, carried, LEDGER_TEXT, LEDGER_NUMBER)
     cause = (F.when(F.col("_env").isNotNull(), F.col("_env"))
              .when(F.col("_txt").isNull() | F.col("_txt._corrupt_record").isNotNull(), F.lit("malformed")))
     t = "_txt.transaction."

@@ -1,40 +1,74 @@
-"""Running counts per status over a stream of ledger rows.
+"""Running aggregates over a stream of ledger rows.
 
-The count itself is Structured Streaming aggregation state (``update``
-mode). Each micro-batch carries the new totals of the statuses it touched;
-the sink replaces those rows in a table committed as one version per batch,
-built from the version before it, so a retried batch rebuilds the same
-version and a restart from the checkpoint counts nothing twice.
+The aggregation itself is Structured Streaming state in ``update`` mode, with
+no watermark, so no late row is dropped; the state holds one row per group
+(status, or window and status), which stays small. Each micro-batch carries
+the new values of the groups it touched; the sink replaces those rows in a
+table committed as one version per batch, built from the version before it,
+so a retried batch rebuilds the same version and a restart from the
+checkpoint counts nothing twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kontor.functions.times import utc_day, utc_hour_start
+from kontor.schemas import COMPLETED, CREDIT, DEBIT, SUM_TYPE
 from kontor.sources.tables import commit_version, committed_versions, read_latest_version
 
 
-def upsert_counts(batch: DataFrame, batch_id: int, table_root: str) -> None:
+def upsert_groups(batch: DataFrame, batch_id: int, table_root: str, keys: Sequence[str]) -> None:
+    """Replace the groups ``keys`` of this micro-batch in the versioned table."""
     spark = batch.sparkSession
     tag = f"{batch_id:012d}"
     earlier = [v for v in committed_versions(table_root) if v < f"v={tag}"]
-    table = batch.select("status", "n")
+    table = batch
     if earlier:
         prev = spark.read.parquet(f"{table_root.rstrip('/')}/{earlier[-1]}")
-        table = prev.join(table.select("status"), "status", "left_anti").unionByName(table)
+        table = prev.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
     commit_version(table, table_root, tag)
 
 
+def _run_update(agg: DataFrame, keys: Sequence[str], checkpoint: str, table_root: str) -> None:
+    (agg.writeStream.outputMode("update")
+     .foreachBatch(lambda b, i: upsert_groups(b, i, table_root, keys))
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+     .start().awaitTermination())
+
+
 def status_counts(ledger_stream: DataFrame, checkpoint: str, table_root: str) -> None:
     """Keep the number of ledger rows per status, updated every micro-batch."""
     counts = ledger_stream.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda b, i: upsert_counts(b, i, table_root))
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    writer.start().awaitTermination()
+    _run_update(counts, ["status"], checkpoint, table_root)
+
 
+def daily_outcome_counts(ledger_stream: DataFrame, checkpoint: str, table_root: str) -> None:
+    """Tumbling one-day windows of arrival time, counted per status."""
+    counts = (ledger_stream.groupBy(utc_day("processed_timestamp").alias("day"), "status")
+              .agg(F.count(F.lit(1)).alias("n")))
+    _run_update(counts, ["day", "status"], checkpoint, table_root)
 
-def current_counts(spark: SparkSession, table_root: str) -> DataFrame | None:
+
+def hourly_net_flow(ledger_stream: DataFrame, checkpoint: str, table_root: str) -> None:
+    """Tumbling one-hour windows of accepted credits, debits and net."""
+    done = ledger_stream.filter(F.col("status") == F.lit(COMPLETED))
+    zero = F.lit(0).cast(SUM_TYPE)
+    sums = (done.groupBy(utc_hour_start("processed_timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.when(F.col("transaction_type") == F.lit(CREDIT), F.col("value"))).cast(SUM_TYPE),
+                   zero).alias("credits"),
+        F.coalesce(F.sum(F.when(F.col("transaction_type") == F.lit(DEBIT), F.col("value"))).cast(SUM_TYPE),
+                   zero).alias("debits"))
+        .withColumn("net", (F.col("credits") - F.col("debits")).cast(SUM_TYPE)))
+    _run_update(sums, ["hour"], checkpoint, table_root)
+
+
+def current_table(spark: SparkSession, table_root: str) -> DataFrame | None:
     return read_latest_version(spark, table_root)
 
+
+current_counts = current_table
