@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,29 +46,31 @@ def _stateful_fold(order_by: Sequence[str], names: list[str]):
     order_by = list(order_by)
 
     def run(key, frames, state):
-        rows = pd.concat(list(frames), ignore_index=True)
-        if rows.empty:
+        frames = [f for f in frames if len(f)]
+        if not frames:
             return
-        rows = rows.sort_values(order_by, kind="stable", ignore_index=True)
-        valid = rows["cause"].isna().to_numpy()
-        start = state.get if state.exists else (0, 0, 0)
-        good = rows[valid]
-        n = len(good)
-        outcome = [0] * len(rows)
-        bal, mark, upd = ([start[0]] * len(rows), [start[1]] * len(rows), [start[2]] * len(rows))
-        if n:
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        n = len(rows)
+        if len(order_by) == 1:
+            order = np.argsort(rows[order_by[0]].to_numpy(), kind="stable")
+        else:
+            order = np.lexsort([rows[c].to_numpy() for c in reversed(order_by)])
+        valid = rows["cause"].isna().to_numpy()[order]
+        start = tuple(state.get) if state.exists else (0, 0, 0)
+        outcome = np.zeros(n, dtype="int8")
+        bal = np.full(n, start[0], dtype="int64")
+        mark = np.full(n, start[1], dtype="int64")
+        upd = np.full(n, start[2], dtype="int64")
+        pick = order[valid]
+        if len(pick):
             o, b, m, u, final = fold_rows(
-                good[_TY].astype("int64").tolist(), good[_V].astype("int64").tolist(),
-                good[_T].astype("int64").tolist(), good[_C].astype("int64").tolist(), tuple(start))
-            for j, i in enumerate(good.index.tolist()):
-                outcome[i], bal[i], mark[i], upd[i] = o[j], b[j], m[j], u[j]
+                *[rows[c].to_numpy()[pick].astype("int64").tolist() for c in (_TY, _V, _T, _C)], start)
+            at = np.flatnonzero(valid)
+            outcome[at], bal[at], mark[at], upd[at] = o, b, m, u
             state.update(final)
-        out = rows[names].copy()
-        out[_OUT] = pd.array(outcome, dtype="int8")
-        out[_BAL] = pd.array(bal, dtype="int64")
-        out[_MARK] = pd.array(mark, dtype="int64")
-        out[_UPD] = pd.array(upd, dtype="int64")
-        yield out
+        out = {c: rows[c].to_numpy()[order] for c in names}
+        out.update({_OUT: outcome, _BAL: bal, _MARK: mark, _UPD: upd})
+        yield pd.DataFrame(out)
 
     return run
 
