@@ -1,7 +1,7 @@
 """Batch settlement of account transactions.
 
 Plan shape: one hash exchange on the account key, a sort on (account, order)
-inside each partition, and a single pass of :func:`kontor.operators.fold.fold_rows`
+inside each partition, and a single pass of :func:`kontor.operators.fold.fold_arrays`
 over the sorted Arrow batches (``mapInArrow``). The pass holds one account's
 three-number state at a time, so memory does not grow with account size, and
 the sort spills to disk when a partition is large. Accounts are independent,
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kontor.functions.money import balance_to_cents, cents_to_balance
-from kontor.operators.fold import TYPE_CREDIT, TYPE_DEBIT, TYPE_OTHER, fold_rows
+from kontor.operators.fold import TYPE_CREDIT, TYPE_DEBIT, TYPE_OTHER, fold_arrays
 from kontor.schemas import (
     CREDIT,
     DEBIT,
@@ -70,18 +70,18 @@ def type_code(c: Column | str = "transaction_type") -> Column:
             .otherwise(F.lit(TYPE_OTHER))).cast("byte")
 
 
-def _ints(arr: pa.Array) -> list:
-    """An integer Arrow column as Python ints, nulls as 0 (numpy path: fast)."""
-    return pc.fill_null(arr, 0).to_numpy(zero_copy_only=False).tolist()
+def _ints(arr: pa.Array) -> np.ndarray:
+    """An integer Arrow column as int64 numpy, nulls as 0."""
+    return pc.fill_null(arr, 0).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
 
 
-def _type_codes(arr: pa.Array) -> list:
+def _type_codes(arr: pa.Array) -> np.ndarray:
     credit = pc.fill_null(pc.equal(arr, CREDIT), False).to_numpy(zero_copy_only=False)
     debit = pc.fill_null(pc.equal(arr, DEBIT), False).to_numpy(zero_copy_only=False)
-    return np.where(credit, TYPE_CREDIT, np.where(debit, TYPE_DEBIT, TYPE_OTHER)).tolist()
+    return np.where(credit, TYPE_CREDIT, np.where(debit, TYPE_DEBIT, TYPE_OTHER)).astype(np.int64)
 
 
-def _micros(arr: pa.Array) -> list:
+def _micros(arr: pa.Array) -> np.ndarray:
     """A DECIMAL(18,6) Arrow column as whole millionths (its unscaled value), nulls as 0.
 
     The unscaled value of a DECIMAL(18,6) is below 10**18, so the low 64 bits
@@ -91,7 +91,7 @@ def _micros(arr: pa.Array) -> list:
     low = words[2 * arr.offset: 2 * (arr.offset + len(arr))][::2]
     if arr.null_count:
         low = np.where(arr.is_valid().to_numpy(zero_copy_only=False), low, 0)
-    return low.tolist()
+    return np.ascontiguousarray(low)
 
 
 def _step_partition(key: str, names: list[str], stamp: str, clock: str, with_opening: bool):
@@ -108,18 +108,18 @@ def _step_partition(key: str, names: list[str], stamp: str, clock: str, with_ope
             if n == 0:
                 continue
             keys = batch.column(idx[key])
-            first = keys[0].as_py()
-            starts = [first != last_key]
+            starts = np.empty(n, dtype=bool)
+            starts[0] = keys[0].as_py() != last_key
             if n > 1:
-                starts.extend(pc.not_equal(keys.slice(1), keys.slice(0, n - 1)).to_pylist())
+                starts[1:] = pc.not_equal(keys.slice(1), keys.slice(0, n - 1)).to_numpy(zero_copy_only=False)
             last_key = keys[n - 1].as_py()
             inits = opening = None
             if with_opening:
                 init_col = batch.column(idx[_INIT])
                 if pc.any(pc.equal(init_col, 1)).as_py():
-                    inits = init_col.to_pylist()
+                    inits = pc.equal(init_col, 1).to_numpy(zero_copy_only=False)
                     opening = tuple(_ints(batch.column(idx[c])) for c in (_B0, _M0, _U0))
-            out_o, out_b, out_m, out_u, state = fold_rows(
+            out_o, out_b, out_m, out_u, state = fold_arrays(
                 _type_codes(batch.column(idx["transaction_type"])), _micros(batch.column(idx["value"])),
                 _ints(batch.column(idx[stamp])), _ints(batch.column(idx[clock])), state,
                 starts=starts, inits=inits, opening=opening)
