@@ -31,7 +31,7 @@ from kontor.schemas import (
 )
 from kontor.session import new_work_dir
 from kontor.sources import codec
-from kontor.sources.logs import partition_for, write_log
+from kontor.sources.logs import append_numbered, assign_offsets, partition_for, write_log
 from kontor.sources.tables import read_table, write_table
 
 TXN_LOG, BALANCE_LOG, LEDGER_LOG, POLICIES = "txn_log", "balance_log", "ledger_log", "topic_policies"
@@ -270,10 +270,13 @@ def write_settlement_logs(ledger: DataFrame, work: str, batch_id: str, order: li
     renames = {"partition": "source_partition", "offset": "source_offset"}
     order = [renames.get(c, c) for c in order]
     keyed = keyed.withColumnsRenamed({k: v for k, v in renames.items() if k in keyed.columns})
-    write_log(keyed.select("key", codec.ledger_json().alias("value"), *order),
-              f"{work}/{TOPIC_LEDGER}", batch_id, TOPIC_LEDGER, order=order)
-    write_log(keyed.select("key", codec.balance_json().alias("value"), *order),
-              f"{work}/{TOPIC_BALANCES}", batch_id, TOPIC_BALANCES, order=order)
+    # both logs have the same keys and order, so one numbering serves both
+    numbered = assign_offsets(keyed.select("key", codec.ledger_json().alias("_ledger"),
+                                           codec.balance_json().alias("_balance"), *order), order)
+    append_numbered(numbered.select("key", F.col("_ledger").alias("value"), *order, "partition", "offset"),
+                    f"{work}/{TOPIC_LEDGER}", batch_id, TOPIC_LEDGER)
+    append_numbered(numbered.select("key", F.col("_balance").alias("value"), *order, "partition", "offset"),
+                    f"{work}/{TOPIC_BALANCES}", batch_id, TOPIC_BALANCES)
 
 
 def settle_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -77,23 +77,30 @@ def read_log(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*")
 
 
-def write_log(records: DataFrame, root: str, batch_id: str, topic: str,
-              order: Sequence[str], partitions: int = TOPIC_PARTITIONS,
-              timestamp: Column | None = None) -> DataFrame:
-    """Append ``records`` (``key``, ``value`` and the ``order`` columns) as one batch.
+def assign_offsets(records: DataFrame, order: Sequence[str], partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Give ``records`` (with a ``key``) the key's log partition and its position there.
 
-    Records get the key's partition and the next offsets of that partition
-    in ``order``. Extra columns of ``records`` are stored alongside, as
-    record headers would be. Returns the batch as written (read back).
+    Positions follow ``order`` and start at 0 in every partition. Logs that
+    share keys and order (such as the ledger and balance logs of one run)
+    can share one numbering.
     """
     clash = {"partition", "offset", "topic", "timestamp"} & set(records.columns)
     if clash:
         raise ValueError(f"rename columns {sorted(clash)} before writing them to a log")
-    spark = records.sparkSession
+    placed = records.withColumn("partition", partition_for("key", partitions))
+    return exclusive_scan(placed, "partition", list(order), {"offset": ("count", None)})
+
+
+def append_numbered(numbered: DataFrame, root: str, batch_id: str, topic: str,
+                    timestamp: Column | None = None) -> DataFrame:
+    """Append records numbered by :func:`assign_offsets` as one batch of a file log.
+
+    Offsets continue after those already in the log. Returns the batch as
+    written (read back).
+    """
+    spark = numbered.sparkSession
     root = root.rstrip("/")
     prior = [b for b in _existing_batches(root) if b != f"batch={batch_id}"]
-    placed = records.withColumn("partition", partition_for("key", partitions))
-    numbered = exclusive_scan(placed, "partition", list(order), {"offset": ("count", None)})
     if prior:
         old = spark.read.parquet(*[f"{root}/{b}" for b in prior])
         base = old.groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
@@ -107,3 +114,15 @@ def write_log(records: DataFrame, root: str, batch_id: str, topic: str,
     (stamped.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
      .write.mode("overwrite").partitionBy("partition").parquet(path))
     return spark.read.option("basePath", path).parquet(path)
+
+
+def write_log(records: DataFrame, root: str, batch_id: str, topic: str,
+              order: Sequence[str], partitions: int = TOPIC_PARTITIONS,
+              timestamp: Column | None = None) -> DataFrame:
+    """Append ``records`` (``key``, ``value`` and the ``order`` columns) as one batch.
+
+    Records get the key's partition and the next offsets of that partition
+    in ``order``. Extra columns of ``records`` are stored alongside, as
+    record headers would be. Returns the batch as written (read back).
+    """
+    return append_numbered(assign_offsets(records, order, partitions), root, batch_id, topic, timestamp)
