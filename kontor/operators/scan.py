@@ -35,6 +35,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kontor.session import checkpoint_root
+
 _PID, _KEY, _LCNT = "_scan_pid", "_scan_key", "_scan_lcnt"
 _INT64 = {pa.int64(): pd.Int64Dtype()}
 
@@ -119,10 +121,12 @@ def exclusive_scan(df: DataFrame, key: str | None, order: Sequence[str],
     frame as one sequence.
     """
     spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
     keyed = df.withColumn(_KEY, F.col(key) if key else F.lit(0))
-    ranged = (keyed.repartitionByRange(parts, _KEY, *order)
-              .sortWithinPartitions(_KEY, *order))
+    # without a fixed count, adaptive execution may merge small range partitions
+    ranged = (keyed.repartitionByRange(num_partitions, _KEY, *order) if num_partitions
+              else keyed.repartitionByRange(_KEY, *order))
+    ranged = ranged.sortWithinPartitions(_KEY, *order)
     names = ranged.columns
     out_fields = list(ranged.schema.fields)
     for out, (op, _) in specs.items():

@@ -15,6 +15,11 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # per-account streaming state lives in RocksDB, which spills to local disk
+    # and checkpoints only changed keys, so state can exceed executor memory
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -38,8 +43,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     registered; on a cluster an absent setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    registered = spark.sparkContext.getCheckpointDir()
+    if root and not registered:
+        spark.sparkContext.setCheckpointDir(root)
+    root = root or registered
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
