@@ -159,7 +159,7 @@ FROM ledger GROUP BY ALL
 """
 
 HOURLY_NET_FLOW_SQL = LEDGER_CTE + """
-SELECT to_timestamp((processed_timestamp // 3600000) * 3600) AS hour, count(*) AS n,
+SELECT to_timestamp((processed_timestamp // 3600000) * 3600) AT TIME ZONE 'UTC' AS hour, count(*) AS n,
        CAST(coalesce(sum(value) FILTER (WHERE transaction_type = 'CREDIT'), 0) AS DECIMAL(38, 6)) AS credits,
        CAST(coalesce(sum(value) FILTER (WHERE transaction_type = 'DEBIT'), 0) AS DECIMAL(38, 6)) AS debits,
        CAST(coalesce(sum(value) FILTER (WHERE transaction_type = 'CREDIT'), 0)
@@ -288,6 +288,6 @@ SELECT "partition", "offset", epoch_us("timestamp") // 1000 AS record_ts FROM tx
 """
 
 RETAIN_RECENT_SQL = """
-SELECT * FROM txn_log
+SELECT key, value, topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp" FROM txn_log
 WHERE "timestamp" >= TIMESTAMPTZ '2026-02-23 00:00:00+00' AND "timestamp" <= TIMESTAMPTZ '2026-03-02 00:00:00+00'
 """
