@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kontor.functions.ids import ulid
 from kontor.functions.money import round_half_down_cents, round_half_up_cents
 from kontor.functions.rules import outcome, status_for
-from kontor.functions.times import day_start_millis, utc_day, utc_hour_start, MS_PER_DAY
+from kontor.functions.times import MS_PER_DAY, utc_day, utc_hour_start
 from kontor.operators.scan import exclusive_scan
 from kontor.operators.settle import (
     invalid_cause,

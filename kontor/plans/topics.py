@@ -18,12 +18,11 @@ from kontor.functions.money import balance_to_cents, cents_to_balance
 from kontor.functions.times import epoch_millis
 from kontor.operators.scan import exclusive_scan
 from kontor.operators.settle import ledger_columns, settle_rows
-from kontor.plans.settlement import _ledger, _opening, _txns, latest_rows
+from kontor.plans.settlement import _ledger, _opening, _txns
 from kontor.schemas import (
     BALANCE_FIELDS,
     LEDGER_COLUMNS,
     RETENTION_MS,
-    STATE_FIELDS,
     TOPIC_BALANCES,
     TOPIC_BY_ACCOUNT,
     TOPIC_LEDGER,

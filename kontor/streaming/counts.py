@@ -72,3 +72,29 @@ def current_table(spark: SparkSession, table_root: str) -> DataFrame | None:
 
 
 current_counts = current_table
+
+
+def upsert_latest(batch: DataFrame, batch_id: int, table_root: str, keys: Sequence[str]) -> None:
+    """Keep, per group ``keys``, the row with the greatest ``seq`` seen so far.
+
+    Each micro-batch is first reduced to its latest row per group, so only one
+    row per touched group reaches the table, as a coalescing update stream
+    emits it.
+    """
+    spark = batch.sparkSession
+    others = [c for c in batch.columns if c not in keys]
+    latest = batch.groupBy(*keys).agg(F.max_by(F.struct(*others), "seq").alias("_r")).select(*keys, "_r.*")
+    tag = f"{batch_id:012d}"
+    earlier = [v for v in committed_versions(table_root) if v < f"v={tag}"]
+    if earlier:
+        prev = spark.read.parquet(f"{table_root.rstrip('/')}/{earlier[-1]}")
+        latest = (prev.unionByName(latest).groupBy(*keys)
+                  .agg(F.max_by(F.struct(*others), "seq").alias("_r")).select(*keys, "_r.*"))
+    commit_version(latest, table_root, tag)
+
+
+def coalesced_updates(ledger_stream: DataFrame, checkpoint: str, table_root: str) -> None:
+    """Latest settled row per account and UTC day of arrival, updated per micro-batch."""
+    flushed = ledger_stream.withColumn("flush_day", utc_day("processed_timestamp"))
+    (flushed.writeStream.foreachBatch(lambda b, i: upsert_latest(b, i, table_root, ["account_id", "flush_day"]))
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
