@@ -9,7 +9,7 @@ name in :mod:`kontor.plans.settlement` returns.
 """
 
 # Settled rows of account_txns: one per valid input row, state after the row.
-LEDGER_CTE = """
+_LEDGER_TEMPLATE = """
 WITH RECURSIVE valid AS (
   SELECT seq, account_id, transaction_id, transaction_type, value, processed_timestamp, record_ts,
          CAST(CAST(coalesce(value, 0) AS DECIMAL(38, 6)) * 1000000 AS BIGINT) AS micros,
@@ -18,9 +18,7 @@ WITH RECURSIVE valid AS (
   WHERE account_id IS NOT NULL AND processed_timestamp IS NOT NULL
     AND NOT (coalesce(transaction_type IN ('CREDIT', 'DEBIT'), false) AND value IS NULL)
 ), fold(account_id, n, cents, mark, upd, outcome) AS (
-  SELECT DISTINCT account_id, CAST(0 AS BIGINT), CAST(0 AS BIGINT), CAST(0 AS BIGINT),
-         CAST(0 AS BIGINT), CAST(NULL AS VARCHAR)
-  FROM valid
+  {start}
   UNION ALL
   SELECT account_id, n,
          CASE WHEN o IN ('credit', 'debit') THEN
@@ -59,6 +57,20 @@ WITH RECURSIVE valid AS (
 )
 """
 
+# Every account starts at zero.
+_ZERO_START = """SELECT DISTINCT account_id, CAST(0 AS BIGINT), CAST(0 AS BIGINT), CAST(0 AS BIGINT),
+         CAST(0 AS BIGINT), CAST(NULL AS VARCHAR)
+  FROM valid"""
+
+# Accounts with a stored balance row start from it (nulls count as 0).
+_STORED_START = """SELECT DISTINCT v.account_id, CAST(0 AS BIGINT),
+         CAST(coalesce(o.current_balance, 0) * 100 AS BIGINT),
+         coalesce(o.last_transaction_update_id, 0), coalesce(o.last_update_timestamp, 0), CAST(NULL AS VARCHAR)
+  FROM valid v LEFT JOIN opening_balances o ON o.account_id = v.account_id"""
+
+LEDGER_CTE = _LEDGER_TEMPLATE.replace("{start}", _ZERO_START)
+STORED_LEDGER_CTE = _LEDGER_TEMPLATE.replace("{start}", _STORED_START)
+
 LEDGER_COLUMNS_SQL = (
     "account_id, seq, transaction_id, transaction_type, value, status, reason, processed_timestamp, "
     "current_balance, last_update_timestamp, last_transaction_update_id"
@@ -291,3 +303,62 @@ RETAIN_RECENT_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp" FROM txn_log
 WHERE "timestamp" >= TIMESTAMPTZ '2026-02-23 00:00:00+00' AND "timestamp" <= TIMESTAMPTZ '2026-03-02 00:00:00+00'
 """
+
+SETTLE_FROM_BALANCES_SQL = STORED_LEDGER_CTE + f"SELECT {LEDGER_COLUMNS_SQL} FROM ledger"
+
+# Balance table after the batch: settled accounts take their final state, the
+# stored rows of untouched accounts stay as they are.
+MERGE_BALANCES_SQL = STORED_LEDGER_CTE + """
+SELECT account_id, arg_max(current_balance, seq) AS current_balance,
+       arg_max(last_update_timestamp, seq) AS last_update_timestamp,
+       arg_max(last_transaction_update_id, seq) AS last_transaction_update_id
+FROM ledger GROUP BY account_id
+UNION ALL
+SELECT o.account_id, o.current_balance, o.last_update_timestamp, o.last_transaction_update_id
+FROM opening_balances o WHERE o.account_id NOT IN (SELECT account_id FROM valid)
+"""
+
+AUDIT_TAP_SQL = LEDGER_CTE + """
+SELECT stage, n FROM (
+  SELECT 1 AS k, 'received' AS stage, (SELECT count(*) FROM account_txns) AS n
+  UNION ALL SELECT 2, 'quarantined', (SELECT count(*) FROM account_txns) - (SELECT count(*) FROM valid)
+  UNION ALL SELECT 3, 'completed', (SELECT count(*) FROM ledger WHERE status = 'COMPLETED')
+  UNION ALL SELECT 4, 'rejected', (SELECT count(*) FROM ledger WHERE status = 'REJECTED')
+  UNION ALL SELECT 5, 'failed', (SELECT count(*) FROM ledger WHERE status = 'FAILED')
+  UNION ALL SELECT 6, 'balance_updates', (SELECT count(*) FROM ledger)
+) ORDER BY k
+"""
+
+# Default lookups: the busiest and the quietest account (ties by smallest id).
+_LOOKUP_ACCOUNTS = """
+, counts AS (
+  SELECT account_id, count(*) AS c FROM account_txns WHERE account_id IS NOT NULL GROUP BY account_id
+), wanted AS (
+  (SELECT account_id FROM counts ORDER BY c DESC, account_id LIMIT 1)
+  UNION (SELECT account_id FROM counts ORDER BY c, account_id LIMIT 1)
+)
+"""
+
+BALANCE_LOOKUP_SQL = LEDGER_CTE + _LOOKUP_ACCOUNTS + """
+SELECT account_id, arg_max(current_balance, seq) AS current_balance,
+       arg_max(last_update_timestamp, seq) AS last_update_timestamp,
+       arg_max(last_transaction_update_id, seq) AS last_transaction_update_id
+FROM ledger WHERE account_id IN (SELECT account_id FROM wanted) GROUP BY account_id
+"""
+
+ACCOUNT_STATEMENT_SQL = LEDGER_CTE + """
+, busiest AS (
+  SELECT account_id FROM account_txns WHERE account_id IS NOT NULL
+  GROUP BY account_id ORDER BY count(*) DESC, account_id LIMIT 1
+)
+SELECT row_number() OVER (ORDER BY seq) AS line, """ + LEDGER_COLUMNS_SQL + """
+FROM ledger WHERE account_id = (SELECT account_id FROM busiest)
+"""
+
+TRANSACTION_STATUS_LOOKUP_SQL = LEDGER_CTE + """
+, repeated AS (
+  SELECT transaction_id FROM account_txns WHERE transaction_id IS NOT NULL
+  GROUP BY transaction_id HAVING count(*) > 1 ORDER BY transaction_id LIMIT 3
+)
+SELECT """ + LEDGER_COLUMNS_SQL + """ FROM ledger WHERE transaction_id IN (SELECT transaction_id FROM repeated)
+"""

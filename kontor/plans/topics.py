@@ -18,7 +18,7 @@ from kontor.functions.money import balance_to_cents, cents_to_balance
 from kontor.functions.times import epoch_millis
 from kontor.operators.scan import exclusive_scan
 from kontor.operators.settle import ledger_columns, settle_rows
-from kontor.plans.settlement import _ledger, _opening, _txns
+from kontor.plans.settlement import _ledger, _opening, _txns, coalesced_updates
 from kontor.schemas import (
     BALANCE_FIELDS,
     LEDGER_COLUMNS,
@@ -332,7 +332,6 @@ def decision_records(updates: DataFrame) -> DataFrame:
 
 def write_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Coalesced decisions (latest per account and day) written through a per-batch sink."""
-    from kontor.plans.settlement import coalesced_updates
     records = decision_records(coalesced_updates(spark, data_dir))
     root = out_dir or new_work_dir(spark, "decisions_log")
     write_batch(records, root, 0)

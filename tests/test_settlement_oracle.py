@@ -37,6 +37,12 @@ CASES = [
     (S.round_balances, Q.ROUND_BALANCES_SQL),
     (S.pending_transactions, Q.PENDING_TRANSACTIONS_SQL),
     (S.settle_events, Q.SETTLE_EVENTS_SQL),
+    (S.settle_from_balances, Q.SETTLE_FROM_BALANCES_SQL),
+    (S.merge_balances, Q.MERGE_BALANCES_SQL),
+    (S.audit_tap, Q.AUDIT_TAP_SQL),
+    (S.balance_lookup, Q.BALANCE_LOOKUP_SQL),
+    (S.account_statement, Q.ACCOUNT_STATEMENT_SQL),
+    (S.transaction_status_lookup, Q.TRANSACTION_STATUS_LOOKUP_SQL),
 ]
 
 
