@@ -63,6 +63,19 @@ def read_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
             .option("endingOffsets", "latest").load())
 
 
+def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
+                      max_offsets_per_trigger: int = 1_000_000) -> DataFrame:
+    """Read a topic as a stream from its earliest offset.
+
+    The per-trigger cap bounds each micro-batch, and with it the rows any one
+    account holds in the stateful settlement step.
+    """
+    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+            .option("subscribe", topic).option("startingOffsets", "earliest")
+            .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+            .option("failOnDataLoss", "true").load())
+
+
 def _existing_batches(root: str) -> list[str]:
     local = root[5:] if root.startswith("file:") else root
     if "://" in local or not os.path.isdir(local):
