@@ -25,6 +25,8 @@ def _log(spark, payloads):
                          "0 as partition", "offset", "timestamp_millis(offset) as timestamp")
 
 
+# Payloads made up for the test; several are deliberately corrupted (truncated
+# JSON, invalid UTF-8, wrong field names) to exercise the quarantine causes.
 CASES = [
     (GOOD, None, "CREDIT", Decimal("1000")),
     ('{"account_id":"A","transaction_id":"T","transaction_type":"CREDIT","value":1,"processed_timestamp":5,'

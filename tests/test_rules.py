@@ -8,6 +8,7 @@ from helpers import txn_frame
 from kontor.operators.fold import fold_rows, TYPE_CREDIT, TYPE_DEBIT
 from kontor.operators.settle import settle
 
+# Hand-made accounts, one rule edge per row:
 # account, seq, type, value, t, expected status, balance, mark
 EDGE_CASES = [
     ("ACC_EXACT", 1, "CREDIT", "10.00", 100, "COMPLETED", "10.00", 100),
@@ -58,7 +59,7 @@ def test_edge_cases_shuffled(spark):
         assert r.last_transaction_update_id == mark, (account, seq, r)
 
 
-def test_reference_scenario(spark):
+def test_five_step_account_ends_at_zero(spark):
     rows = [("ACC_01", 1, "CREDIT", 1000, 1000), ("ACC_01", 2, "DEBIT", 500, 1001),
             ("ACC_01", 3, "DEBIT", 5000, 1002), ("ACC_01", 4, "CREDIT", 1000, 1003),
             ("ACC_01", 5, "DEBIT", 1500, 1004)]
