@@ -9,7 +9,6 @@ shared checkpoint folder and return what was written.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from kontor.functions.ids import ulid
 from kontor.functions.money import round_half_down_cents, round_half_up_cents
 from kontor.functions.rules import outcome, status_for
-from kontor.functions.times import MS_PER_DAY, utc_day, utc_hour_start
+from kontor.functions.times import utc_day, utc_hour_start
 from kontor.operators.scan import exclusive_scan
 from kontor.operators.settle import (
     invalid_cause,
@@ -48,6 +47,7 @@ from kontor.session import new_work_dir
 from kontor.sources.tables import (
     commit_version,
     committed_versions,
+    is_committed,
     read_latest_version,
     read_table,
     write_table,
@@ -120,7 +120,7 @@ def merge_balances(spark: SparkSession, data_dir: str, table_root: str | None =
     opening = _opening(spark, data_dir)
     ledger, _ = settle(_txns(spark, data_dir), opening=opening)
     root = table_root or new_work_dir(spark, "balances")
-    version = f"{len(committed_versions(root)) + 1:06d}"
+    version = f"{len(committed_versions(spark, root)) + 1:06d}"
     path = commit_version(merged_balances(opening, ledger), root, version)
     return spark.read.parquet(path)
 
@@ -129,19 +129,24 @@ def settle_daily_chain(spark: SparkSession, data_dir: str, work_dir: str | None
                        max_days: int | None = None) -> DataFrame:
     """Settle one UTC day at a time, each day starting from the previous day's balances.
 
-    Each day writes its ledger (idempotently, replacing that day's folder) and
-    then commits a new version of the balance table named after the day. A
-    restart finds the last committed day and resumes with the next one, so no
-    day is applied twice. Every committed version is read back from storage,
-    which also keeps the lineage of the chain short. ``max_days`` stops the
-    run after that many newly committed days.
+    The transactions are first staged once, partitioned by UTC day, so each
+    day's job reads only its own partition (partition pruning) instead of
+    scanning the whole table again. Each day writes its ledger (idempotently,
+    replacing that day's folder) and then commits a new version of the
+    balance table named after the day. A restart reuses the staged copy,
+    finds the last committed day and resumes with the next one, so no day is
+    applied twice. Every committed version is read back from storage, which
+    also keeps the lineage of the chain short. ``max_days`` stops the run
+    after that many newly committed days.
     """
     root = work_dir or new_work_dir(spark, "daily_chain")
-    balances_root, ledger_root = f"{root}/balances", f"{root}/ledger"
-    txns = _txns(spark, data_dir)
-    days = [r.day for r in txns.select(utc_day("record_ts").alias("day")).distinct()
-            .orderBy("day").collect()]
-    done = {v.removeprefix("v=") for v in committed_versions(balances_root)}
+    balances_root, ledger_root, staged_root = f"{root}/balances", f"{root}/ledger", f"{root}/by_day"
+    if not is_committed(spark, staged_root):
+        by_day = _txns(spark, data_dir).withColumn("day", utc_day("record_ts"))
+        by_day.repartition("day").write.mode("overwrite").partitionBy("day").parquet(staged_root)
+    staged = spark.read.parquet(staged_root)
+    days = [r.day for r in staged.select("day").distinct().orderBy("day").collect()]
+    done = {v.removeprefix("v=") for v in committed_versions(spark, balances_root)}
     current = read_latest_version(spark, balances_root)
     if current is None:
         current = _opening(spark, data_dir).select(*BALANCE_FIELDS)
@@ -153,9 +158,7 @@ def settle_daily_chain(spark: SparkSession, data_dir: str, work_dir: str | None
         if max_days is not None and applied >= max_days:
             break
         applied += 1
-        start = (day - date(1970, 1, 1)).days * MS_PER_DAY
-        rows = txns.filter((F.col("record_ts") >= F.lit(start))
-                           & (F.col("record_ts") < F.lit(start + MS_PER_DAY)))
+        rows = staged.filter(F.col("day") == F.lit(day)).drop("day")
         ledger, quarantine = settle(rows, opening=current)
         write_table(ledger, f"{ledger_root}/day={tag}")
         write_table(quarantine, f"{root}/quarantine/day={tag}")

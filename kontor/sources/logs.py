@@ -16,7 +16,6 @@ in one task.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 
 from kontor.operators.scan import exclusive_scan
 from kontor.schemas import TOPIC_PARTITIONS
+from kontor.sources.tables import list_names
 
 
 def partition_for(key: Column | str, partitions: int = TOPIC_PARTITIONS) -> Column:
@@ -76,16 +76,13 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
             .option("failOnDataLoss", "true").load())
 
 
-def _existing_batches(root: str) -> list[str]:
-    local = root[5:] if root.startswith("file:") else root
-    if "://" in local or not os.path.isdir(local):
-        return []
-    return sorted(n for n in os.listdir(local) if n.startswith("batch="))
+def _existing_batches(spark: SparkSession, root: str) -> list[str]:
+    return [n for n in list_names(spark, root) if n.startswith("batch=")]
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame | None:
     """Every committed record of a file log, or None for an empty log."""
-    if not _existing_batches(root):
+    if not _existing_batches(spark, root):
         return None
     return spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*")
 
@@ -113,7 +110,7 @@ def append_numbered(numbered: DataFrame, root: str, batch_id: str, topic: str,
     """
     spark = numbered.sparkSession
     root = root.rstrip("/")
-    prior = [b for b in _existing_batches(root) if b != f"batch={batch_id}"]
+    prior = [b for b in _existing_batches(spark, root) if b != f"batch={batch_id}"]
     if prior:
         old = spark.read.parquet(*[f"{root}/{b}" for b in prior])
         base = old.groupBy("partition").agg((F.max("offset") + 1).alias("_base"))

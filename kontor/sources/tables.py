@@ -8,8 +8,6 @@ is how the balance table is replaced in one commit.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,19 +25,31 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[5:]
-    return None if "://" in path else path
+def _fs(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path`` (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_versions(root: str) -> list[str]:
-    """Committed version folder names below ``root``, oldest first."""
-    local = _local(root)
-    if local is None or not os.path.isdir(local):
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below ``path`` (empty if it does not exist)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
         return []
-    names = sorted(n for n in os.listdir(local) if n.startswith("v="))
-    return [n for n in names if os.path.exists(os.path.join(local, n, "_SUCCESS"))]
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds a finished write (Spark's ``_SUCCESS`` marker)."""
+    fs, jpath = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(jpath))
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Committed version folder names below ``root``, oldest first."""
+    names = [n for n in list_names(spark, root) if n.startswith("v=")]
+    return [n for n in names if is_committed(spark, f"{root.rstrip('/')}/{n}")]
 
 
 def commit_version(df: DataFrame, root: str, version: str) -> str:
@@ -49,7 +59,7 @@ def commit_version(df: DataFrame, root: str, version: str) -> str:
 
 def read_latest_version(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed version of the table at ``root``, or None."""
-    versions = committed_versions(root)
+    versions = committed_versions(spark, root)
     if not versions:
         return None
     return spark.read.parquet(f"{root.rstrip('/')}/{versions[-1]}")

@@ -25,7 +25,7 @@ def upsert_groups(batch: DataFrame, batch_id: int, table_root: str, keys: Sequen
     """Replace the groups ``keys`` of this micro-batch in the versioned table."""
     spark = batch.sparkSession
     tag = f"{batch_id:012d}"
-    earlier = [v for v in committed_versions(table_root) if v < f"v={tag}"]
+    earlier = [v for v in committed_versions(spark, table_root) if v < f"v={tag}"]
     table = batch
     if earlier:
         prev = spark.read.parquet(f"{table_root.rstrip('/')}/{earlier[-1]}")
@@ -85,7 +85,7 @@ def upsert_latest(batch: DataFrame, batch_id: int, table_root: str, keys: Sequen
     others = [c for c in batch.columns if c not in keys]
     latest = batch.groupBy(*keys).agg(F.max_by(F.struct(*others), "seq").alias("_r")).select(*keys, "_r.*")
     tag = f"{batch_id:012d}"
-    earlier = [v for v in committed_versions(table_root) if v < f"v={tag}"]
+    earlier = [v for v in committed_versions(spark, table_root) if v < f"v={tag}"]
     if earlier:
         prev = spark.read.parquet(f"{table_root.rstrip('/')}/{earlier[-1]}")
         latest = (prev.unionByName(latest).groupBy(*keys)

@@ -91,7 +91,7 @@ def upsert_balances(batch: DataFrame, batch_id: int, table_root: str, quarantine
         "last_transaction_update_id", *RECORD_ORDER,
         (F.col("tombstone") | F.col("cause").isNotNull()).alias("deleted"))
     tag = f"{batch_id:012d}"
-    earlier = [v for v in committed_versions(table_root) if v < f"v={tag}"]
+    earlier = [v for v in committed_versions(spark, table_root) if v < f"v={tag}"]
     if earlier:
         prev = spark.read.parquet(f"{table_root.rstrip('/')}/{earlier[-1]}")
         changes = _newest_per_key(prev.unionByName(changes))
