@@ -178,3 +178,43 @@ def test_assign_ids_brute_force(spark, d):
         want[r["seq"]] = _ulid(r["processed_timestamp"] + n, r["account_id"])
     got = {r.seq: r.ulid for r in S.assign_ids(spark, d).collect()}
     assert got == want
+
+
+def test_balance_log_compacts_to_current_balances(spark, d, scratch_dir):
+    from pyspark.sql import functions as F
+
+    root = os.path.join(scratch_dir, "balances")
+    topics.write_balances(spark, d, log_root=root, batch_id="1")
+    log = spark.read.parquet(root)
+    newest = (log.groupBy("key").agg(F.max_by("value", "offset").alias("value"))
+              .select(F.from_json(F.col("value").cast("string"),
+                                  "account_id string, current_balance decimal(18,2), last_update_timestamp long, "
+                                  "last_transaction_update_id long").alias("b")).select("b.*"))
+    current = S.current_balances(spark, d)
+    assert newest.exceptAll(current).count() == 0 and current.exceptAll(newest).count() == 0
+
+
+def test_decision_records_follow_coalesced_updates(spark, d):
+    from pyspark.sql import functions as F
+
+    written = topics.write_decisions(spark, d)
+    parsed = written.select("account_id", "flush_day", F.from_json(
+        F.col("value").cast("string"), "transaction_id string, status string, reason string").alias("t"))
+    updates = S.coalesced_updates(spark, d).select("account_id", "flush_day", "transaction_id", "status", "reason")
+    got = parsed.select("account_id", "flush_day", "t.*")
+    assert got.exceptAll(updates).count() == 0 and updates.exceptAll(got).count() == 0
+    assert written.filter(F.col("key") != F.encode("account_id", "UTF-8")).count() == 0
+
+
+def test_rekey_keeps_payload_and_uses_account(spark, d):
+    from pyspark.sql import functions as F
+
+    rekeyed = topics.rekey_by_account(spark, d)
+    typed = topics.decode_transactions(spark, d).select("partition", "offset", "account_id")
+    joined = rekeyed.join(typed, ["partition", "offset"])
+    assert joined.count() == rekeyed.count() == typed.count()
+    assert joined.filter(F.col("key") != F.col("account_id")).count() == 0
+    log = spark.read.parquet(os.path.join(d, "txn_log.parquet")).select(
+        "partition", "offset", F.col("value").alias("raw"), F.col("key").cast("string").alias("raw_key"))
+    same = rekeyed.join(log, ["partition", "offset"])
+    assert same.filter((F.col("value") != F.col("raw")) | ~F.col("old_key").eqNullSafe(F.col("raw_key"))).count() == 0
