@@ -143,7 +143,7 @@ def settle_daily_chain(spark: SparkSession, data_dir: str, work_dir: str | None
     balances_root, ledger_root, staged_root = f"{root}/balances", f"{root}/ledger", f"{root}/by_day"
     if not is_committed(spark, staged_root):
         by_day = _txns(spark, data_dir).withColumn("day", utc_day("record_ts"))
-        by_day.repartition("day").write.mode("overwrite").partitionBy("day").parquet(staged_root)
+        write_table(by_day.repartition("day"), staged_root, partition_by=["day"], replace=True)
     staged = spark.read.parquet(staged_root)
     days = [r.day for r in staged.select("day").distinct().orderBy("day").collect()]
     done = {v.removeprefix("v=") for v in committed_versions(spark, balances_root)}
@@ -160,8 +160,8 @@ def settle_daily_chain(spark: SparkSession, data_dir: str, work_dir: str | None
         applied += 1
         rows = staged.filter(F.col("day") == F.lit(day)).drop("day")
         ledger, quarantine = settle(rows, opening=current)
-        write_table(ledger, f"{ledger_root}/day={tag}")
-        write_table(quarantine, f"{root}/quarantine/day={tag}")
+        write_table(ledger, f"{ledger_root}/day={tag}", replace=True)
+        write_table(quarantine, f"{root}/quarantine/day={tag}", replace=True)
         day_ledger = spark.read.parquet(f"{ledger_root}/day={tag}")
         path = commit_version(merged_balances(current, day_ledger), balances_root, tag)
         current = spark.read.parquet(path)

@@ -291,9 +291,8 @@ def settle_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None
         F.col("account_id").alias("key_text"), "partition", "offset", "timestamp",
         *[c for c in DECODED_COLUMNS if c not in ("partition", "offset")])
     staged_path = f"{work}/{TOPIC_BY_ACCOUNT}"
-    (kept.withColumn("staged_partition", partition_for(codec.utf8("account_id")))
-     .repartition("staged_partition", "key_text").write.mode("overwrite")
-     .partitionBy("staged_partition").parquet(staged_path))
+    write_table(kept.withColumn("staged_partition", partition_for(codec.utf8("account_id")))
+                .repartition("staged_partition", "key_text"), staged_path, partition_by=["staged_partition"])
     staged = spark.read.parquet(staged_path)
     ledger = settle_decoded(staged)
     write_table(ledger, f"{work}/ledger")

@@ -16,9 +16,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as parquet at ``path`` (replacing it) and return the path."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                replace: bool = False) -> str:
+    """Write ``df`` as parquet at ``path`` and return the path.
+
+    An existing folder is an error unless ``replace`` is set. Jobs set it
+    only for folders whose names they own (a batch, a day, a version), where
+    a retry must rebuild the same output.
+    """
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -54,7 +60,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
 
 def commit_version(df: DataFrame, root: str, version: str) -> str:
     """Write ``df`` as version ``version`` of the table at ``root``."""
-    return write_table(df, f"{root.rstrip('/')}/v={version}")
+    return write_table(df, f"{root.rstrip('/')}/v={version}", replace=True)
 
 
 def read_latest_version(spark: SparkSession, root: str) -> DataFrame | None:
