@@ -53,8 +53,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="kontor-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
