@@ -53,3 +53,19 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(S.status_counts(spark, d))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "reason" not in scan and "status" not in scan.split("ReadSchema")[1]
+
+
+def test_results_ignore_partitioning(spark, data_dir):
+    d = os.path.join(data_dir, "odd")
+    txns = spark.read.parquet(os.path.join(d, "account_txns.parquet"))
+    opening = spark.read.parquet(os.path.join(d, "opening_balances.parquet"))
+    base, _ = settle(txns, opening=opening, num_partitions=1)
+    for parts in (3, 17):
+        other, _ = settle(txns.repartition(5), opening=opening, num_partitions=parts)
+        assert other.exceptAll(base).count() == 0 and base.exceptAll(other).count() == 0
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        small_batches, _ = settle(txns, opening=opening, num_partitions=2)
+        assert small_batches.exceptAll(base).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
