@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from kontor.operators.scan import exclusive_scan
 
 
@@ -16,7 +18,8 @@ def brute(rows):
     return out
 
 
-def test_scan_matches_brute_force_with_hot_key(spark):
+@pytest.mark.parametrize("parts", [7, None])
+def test_scan_matches_brute_force_with_hot_key(spark, parts):
     rnd = random.Random(3)
     rows = []
     for i in range(4000):
@@ -26,7 +29,7 @@ def test_scan_matches_brute_force_with_hot_key(spark):
         rows.append((k, i, v))
     df = spark.createDataFrame(rows, "k string, o long, v long").repartition(5)
     got = exclusive_scan(df, "k", ["o"], {"n": ("count", None), "mx": ("max", "v"), "prev": ("last", "v")},
-                         num_partitions=7)
+                         num_partitions=parts)
     expect = brute(rows)
     result = got.collect()
     assert len(result) == len(rows)
