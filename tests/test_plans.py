@@ -69,3 +69,12 @@ def test_results_ignore_partitioning(spark, data_dir):
         assert small_batches.exceptAll(base).count() == 0
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_decode_parses_each_payload_once(spark, data_dir):
+    from kontor.plans import topics
+
+    d = os.path.join(data_dir, "sf0.01")
+    kept = topics.decoded_transactions(spark, d).filter(F.col("cause").isNull()).select(*topics.DECODED_COLUMNS)
+    # one parse with the text schema and one with the exact-number schema
+    assert _plan(kept).count("from_json") == 2
