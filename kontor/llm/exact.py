@@ -23,10 +23,13 @@ PREFIX_CHARS = 256
 
 def without_blanks(text: str) -> Column:
     """The text without ASCII white space; null counts as empty."""
-    return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+", "")
+    body = F.coalesce(F.col(text), F.lit(""))
+    for blank in " \n\t\r\x0b\x0c":
+        body = F.replace(body, F.lit(blank), F.lit(""))
+    return body
 
 
-def _slot(*keys: Column) -> Column:
+def _slot(*keys: str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
 
 
@@ -40,23 +43,25 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Group texts that are equal once white space is deleted.
 
     Returns one row per input row: ``id_col``, ``keep_id`` (id of the row of its
-    group that stays), ``group_size``, ``kept``, and the columns of ``carry``,
-    expressions over ``docs`` that are evaluated where the text is read. The row
+    group that stays), ``group_size``, ``kept``, and the columns of ``carry``:
+    expressions over ``_text`` and ``_body``, the text without white space, that
+    are evaluated where the text is read. The row
     with the longest original text stays, then the one with the smallest id;
     null ids come last. Of rows that are repeated as a whole one stays. Null and
     empty texts are equal to each other. Other columns of ``docs`` are not read.
     An empty table gives an empty result.
     """
-    body = without_blanks(text_col)
-    length = F.length(body)
-    opening = F.xxhash64(F.substring(body, 1, PREFIX_CHARS))
-    lengths = _shared(docs.select(_slot(length).alias("_slot")))
-    prefixes = _shared(docs.withColumn("_slot", _slot(length)).join(lengths, "_slot", "left_semi")
-                       .select(_slot(length, opening).alias("_slot")))
     carry = dict(carry or {})
-    rows = pin(docs.withColumn("_slot", _slot(length, opening)).join(prefixes, "_slot", "left")
-               .select(F.col(id_col).alias("_id"), F.coalesce(F.length(text_col), F.lit(0)).alias("_chars"),
-                       F.when(F.col("_hit"), F.unhex(F.sha2(body, 256))).alias("_hash"),
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    bodies = texts.withColumn("_body", without_blanks("_text")).withColumns({
+        "_length": F.length("_body"), "_opening": F.xxhash64(F.substring("_body", 1, PREFIX_CHARS))})
+    sizes = pin(bodies.select("_length", "_opening"))
+    lengths = _shared(sizes.select(_slot("_length").alias("_slot")))
+    prefixes = _shared(sizes.withColumn("_slot", _slot("_length")).join(lengths, "_slot", "left_semi")
+                       .select(_slot("_length", "_opening").alias("_slot")))
+    rows = pin(bodies.withColumn("_slot", _slot("_length", "_opening")).join(prefixes, "_slot", "left")
+               .select("_id", F.coalesce(F.length("_text"), F.lit(0)).alias("_chars"),
+                       F.when(F.col("_hit"), F.unhex(F.sha2("_body", 256))).alias("_hash"),
                        F.monotonically_increasing_id().alias("_row"),
                        *[c.alias(f"_carry_{i}") for i, c in enumerate(carry.values())]))
     carried = [F.col(f"_carry_{i}").alias(name) for i, name in enumerate(carry)]
@@ -74,12 +79,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of :func:`exact_duplicates`; same columns."""
-    digest = F.sha2(without_blanks(text_col), 256)
-    found = exact_duplicates(docs, id_col, text_col, {"_digest": digest})
-    return retain(docs, found.filter("kept"), {id_col: F.col(id_col), "_digest": digest})
+    found = exact_duplicates(docs, id_col, text_col, {"_digest": F.sha2(F.col("_body"), 256)})
+    return retain(docs, found.filter("kept"),
+                  {id_col: F.col(id_col), "_digest": F.sha2(without_blanks(text_col), 256)})
 
 
 def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the document that stands for its text, and the text's SHA-256."""
     docs = read_table(spark, data_dir, "documents")
-    return exact_duplicates(docs, carry={"text_sha256": F.sha2(without_blanks("text"), 256)})
+    return exact_duplicates(docs, carry={"text_sha256": F.sha2(F.col("_body"), 256)})
