@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm.frames import pin, retain
+from kontor.llm.frames import join_groups, pin, retain
 from kontor.sources.tables import read_table
 
 SLOTS = 1 << 20
@@ -71,7 +71,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rank = F.struct(-F.col("_chars"), F.col("_id").isNull(), F.col("_id"), F.col("_row"))
     hashed = rows.filter("_hash is not null")
     groups = hashed.groupBy("_hash").agg(F.min(rank).alias("_first"), F.count(F.lit(1)).alias("group_size"))
-    grouped = hashed.join(groups, "_hash").select(
+    grouped = join_groups(hashed, groups, "_hash", "_row").select(
         F.col("_id").alias(id_col), F.col("_first")["_id"].alias("keep_id"), "group_size",
         (F.col("_row") == F.col("_first")["_row"]).alias("kept"), *carried)
     return alone.unionByName(grouped)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from kontor.session import checkpoint_root
 
+SALTS = 16
+
 
 def pin(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it from there.
@@ -36,6 +38,17 @@ def retain(docs: DataFrame, kept: DataFrame, keys: Mapping[str, Column]) -> Data
     return keyed.join(wanted, same, "left_semi").dropDuplicates(list(names.values())).select(*docs.columns)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Join each row with its group, one row of ``groups`` per ``key``.
+
+    A group may hold a third of all rows. Its rows are dealt over ``SALTS`` tasks
+    by their ``row_id``, each of which gets a copy of the group's single row.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(SALTS)).cast("int"))
+    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def running_total(df: DataFrame, group: str, order: Sequence[str], amount: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``amount`` over the earlier rows of the same group.
 

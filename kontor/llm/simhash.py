@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm.frames import Forest, components, pin, retain, sorted_groups
+from kontor.llm.frames import Forest, components, join_groups, pin, retain, sorted_groups
 from kontor.sources.tables import read_table
 
 SEED = 42
@@ -178,7 +178,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = named.groupBy("root").agg(F.min("_least").alias("component_id"))
     labels = named.join(groups, "root").select("fingerprint", "component_id")
-    return rows.join(labels, "fingerprint").select(
+    return join_groups(rows, labels, "fingerprint", "_id").select(
         F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id")
 
