@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from kontor.session import checkpoint_root
 
 SALTS = 16
+#: A table of groups with more rows is joined by key instead of being broadcast.
+BROADCAST_ROWS = 100_000
 
 
 def pin(df: DataFrame) -> DataFrame:
@@ -49,6 +51,13 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, row_id: str) -> Da
     return salted.join(copies, [key, "_salt"]).drop("_salt")
 
 
+def join_few(rows: DataFrame, groups: DataFrame, key: str, row_id: str) -> DataFrame:
+    """:func:`join_groups`, by broadcast if there are few enough groups."""
+    if groups.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(groups), key)
+    return join_groups(rows, groups, key, row_id)
+
+
 def running_total(df: DataFrame, group: str, order: Sequence[str], amount: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``amount`` over the earlier rows of the same group.
 
