@@ -105,20 +105,24 @@ def _texts(length: int):
     return run
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """``base`` to the powers from 0 on, modulo 2**64."""
+    factors = np.full(count, base, np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
+
+
 def suffix_hashes(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each start in each text: the text's number, the start, and the hash of the bytes that follow."""
     data = np.frombuffer(b"".join(texts), np.uint8)
-    powers = np.full(len(data) + 1, _BASE, np.uint64)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    sums = np.append(np.uint64(0), np.cumsum(_BYTES[data] * powers[:-1]))
+    sums = np.append(np.uint64(0), np.cumsum(_BYTES[data] * _powers(_BASE, len(data))))
     sizes = np.array([len(t) for t in texts])
     starts = sizes - length + 1
     number = np.repeat(np.arange(len(texts)), starts)
     start = np.arange(len(number)) - np.repeat(np.cumsum(starts) - starts, starts)
     at = start + np.repeat(np.cumsum(sizes) - sizes, starts)
-    # shifting every window to the highest power makes equal bytes equal hashes
-    return number, start, (sums[at + length] - sums[at]) * powers[len(data) - at]
+    # dividing by the power at the start makes the hash independent of where the bytes stand
+    return number, start, (sums[at + length] - sums[at]) * _powers(pow(_BASE, -1, 1 << 64), len(data))[at]
 
 
 def _runs(number: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
