@@ -79,23 +79,15 @@ def _chosen() -> Column:
     return F.exists("_cuts", lambda c: (F.col("_size") <= c["room"]) & (F.col("_place") <= c["last"]))
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", size: Column | None = None,
-        preference: Column | None = None, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
-        max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
-    """Add to every row of ``docs`` how often the mix takes it.
-
-    ``size`` defaults to the words of ``text``. ``preference``, a positive number,
-    makes a document's inclusion probability larger or smaller than usual in its
-    source. The columns ``size``, ``source_size``, ``target`` (of the source) and
-    ``copies`` follow under the name ``mix``, a struct, so they clash with nothing.
-    Null sources form one source. A null size or preference counts as 0. Rows that
-    repeat an id share its draw. Reruns agree. An empty table stays empty.
-    """
+def _decided(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", size: Column | None = None,
+             preference: Column | None = None, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
+             max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
+    """Every row of ``docs`` as the struct ``_doc``, and :func:`mix`'s columns."""
     size = word_count("text") if size is None else F.coalesce(size, F.lit(0)).cast("long")
     liking = F.lit(1.0) if preference is None else F.coalesce(preference.cast("double"), F.lit(0.0))
-    measured = lambda df: df.withColumns({"_id": F.col(id_col), "_source": F.col(source_col), "_size": size,
-                                          "_preference": liking})
-    light = pin(measured(docs).select("_id", "_source", "_size", "_preference"))
+    measured = docs.select(F.struct("*").alias("_doc"), F.col(id_col).alias("_id"), F.col(source_col).alias("_source"),
+                           size.alias("_size"), liking.alias("_preference"))
+    light = pin(measured.drop("_doc"))
     sizes = light.groupBy(F.col("_source").alias("source")).agg(
         F.sum("_size").alias("source_size"), F.sum(F.col("_size") * F.col("_preference")).alias("_liked"))
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -120,10 +112,25 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", siz
                                   .otherwise(F.concat("_cuts", cut)))
                       .withColumn("_room", F.col("_room") - F.coalesce("_used", F.lit(0)))
                       .drop("_last", "_used"))
-    told = _joined(measured(docs), sources).withColumn("_place", _place(seed))
-    return told.select(*[docs[c] for c in docs.columns], F.struct(
-        F.col("_size").alias("size"), "source_size", "target",
-        (F.col("_whole") + _chosen().cast("long")).alias("copies")).alias("mix"))
+    return _joined(measured, sources).withColumn("_place", _place(seed)).select(
+        "_doc", F.col("_size").alias("size"), "source_size", "target",
+        (F.col("_whole") + _chosen().cast("long")).alias("copies"))
+
+
+def mix(docs: DataFrame, **options) -> DataFrame:
+    """Add to every row of ``docs`` how often the mix takes it.
+
+    Options are ``id_col``, ``source_col``, ``size``, ``preference``, ``weights``,
+    ``share`` and ``max_copies`` (see :func:`source_targets`), and the draws' ``seed``.
+
+    ``size`` defaults to the words of ``text``. ``preference``, a positive number,
+    makes a document's inclusion probability larger or smaller than usual in its
+    source. The columns ``size``, ``source_size``, ``target`` (of the source) and
+    ``copies`` follow under the name ``mix``, a struct, so they clash with nothing.
+    Null sources form one source. A null size or preference counts as 0. Rows that
+    repeat an id share its draw. Reruns agree. An empty table stays empty.
+    """
+    return _decided(docs, **options).select("_doc.*", F.struct("size", "source_size", "target", "copies").alias("mix"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +143,6 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_to_weights(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken; same columns."""
-    mixed = mix(docs)
-    return (mixed.filter("mix.copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("mix.copies").cast("int"))))
-            .select(*docs.columns))
+    return (_decided(docs).filter("copies > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select("_doc.*"))
