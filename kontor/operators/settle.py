@@ -8,6 +8,9 @@ the sort spills to disk when a partition is large. Accounts are independent,
 so every filter on the account key may run before settlement and reach the
 parquet scan; any other filter must run after it, or balances change.
 
+Accounts with more than ``large_account`` rows are dealt by range instead, see
+:mod:`kontor.operators.split`.
+
 Stored balances enter the same exchange as one extra row per account that
 sorts ahead of its transactions, so starting from a balance table costs no
 join.
@@ -26,6 +29,7 @@ from pyspark.sql import types as T
 
 from kontor.functions.money import balance_to_cents, cents_to_balance
 from kontor.operators.fold import TYPE_CREDIT, TYPE_DEBIT, TYPE_OTHER, fold_arrays
+from kontor.operators.split import PART, RICH, UNMARKED, State, Watch, settle_ranges
 from kontor.schemas import (
     CREDIT,
     DEBIT,
@@ -36,10 +40,13 @@ from kontor.schemas import (
     VALUE_TYPE,
 )
 
+#: Rows above which an account is split over several tasks. One task settles as many in about a second.
+LARGE_ACCOUNT = 250_000
+
 # Internal columns: stored-balance rows and their state, and the step's outputs.
 _INIT, _B0, _M0, _U0 = "_init", "_b0", "_m0", "_u0"
 _OUT, _BAL, _MARK, _UPD = "_outcome", "_bal", "_mark", "_upd"
-_OPENING_INPUTS = [_INIT, _B0, _M0, _U0]
+_INPUTS_ONLY = [_INIT, _B0, _M0, _U0, PART]
 
 
 def invalid_cause(account: str = "account_id", stamp: str = "processed_timestamp",
@@ -94,20 +101,33 @@ def _micros(arr: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(low)
 
 
-def _step_partition(key: str, names: list[str], stamp: str, clock: str, with_opening: bool):
-    """Build the ``mapInArrow`` function for a partition sorted by (key, order)."""
+def _step_partition(key: str, names: list[str], stamp: str, clock: str, with_opening: bool,
+                    starts_at: dict[int, State] | None = None, summarise: bool = False):
+    """Build the ``mapInArrow`` function for a partition sorted by (key, order).
+
+    ``starts_at`` gives the state of a partition's first account where earlier
+    partitions hold its first rows. With ``summarise`` the function returns one
+    row per partition for :mod:`kontor.operators.split` instead of settled rows.
+    """
+    starts_at = starts_at or {}
     idx = {n: i for i, n in enumerate(names)}
-    passthrough = [n for n in names if n not in _OPENING_INPUTS]
+    passthrough = [n for n in names if n not in _INPUTS_ONLY]
     out_names = passthrough + [_OUT, _BAL, _MARK, _UPD]
 
     def run(batches):
-        last_key = None
-        state = (0, 0, 0)
+        part = first_key = last_key = None
+        state, watch = (0, 0, 0), None
         for batch in batches:
             n = batch.num_rows
             if n == 0:
                 continue
             keys = batch.column(idx[key])
+            if first_key is None:
+                first_key = keys[0].as_py()
+                part = batch.column(idx[PART])[0].as_py() if PART in idx else None
+                watch = Watch(certain=part in starts_at)
+                if summarise or part in starts_at:
+                    last_key, state = first_key, starts_at.get(part, (RICH, UNMARKED, 0))
             starts = np.empty(n, dtype=bool)
             starts[0] = keys[0].as_py() != last_key
             if n > 1:
@@ -123,6 +143,13 @@ def _step_partition(key: str, names: list[str], stamp: str, clock: str, with_ope
                 _type_codes(batch.column(idx["transaction_type"])), _micros(batch.column(idx["value"])),
                 _ints(batch.column(idx[stamp])), _ints(batch.column(idx[clock])), state,
                 starts=starts, inits=inits, opening=opening)
+            if summarise:
+                others = starts if inits is None else starts | inits
+                same = int(np.argmax(others)) if others.any() else n
+                watch.see(out_o[:same], out_b[:same], out_m[:same], out_u[:same],
+                          _micros(batch.column(idx["value"]))[:same], _ints(batch.column(idx[stamp]))[:same])
+                watch.certain |= same < n
+                continue
             arrays = [batch.column(idx[p]) for p in passthrough]
             arrays += [pa.array(out_o, pa.int8()), pa.array(out_b, pa.int64()),
                        pa.array(out_m, pa.int64()), pa.array(out_u, pa.int64())]
@@ -131,13 +158,15 @@ def _step_partition(key: str, names: list[str], stamp: str, clock: str, with_ope
                 out = out.filter(pc.not_equal(out.column(len(passthrough)), 0))
             if out.num_rows:
                 yield out
+        if summarise and first_key is not None:
+            yield watch.summary(part, first_key, last_key, state)
 
     return run, passthrough
 
 
 def settle_rows(valid: DataFrame, order_by: Sequence[str] = ("seq",), key: str = "account_id",
                 opening: DataFrame | None = None, clock: str = "record_ts",
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, large_account: int = LARGE_ACCOUNT) -> DataFrame:
     """Settle validated transactions; one output row per input row.
 
     ``valid`` holds at least ``key``, ``transaction_type``, ``value``
@@ -164,16 +193,27 @@ def settle_rows(valid: DataFrame, order_by: Sequence[str] = ("seq",), key: str =
             F.coalesce(F.col("last_update_timestamp"), F.lit(0).cast("long")).alias(_U0),
         )
         tx = tx.unionByName(op)
-    parts = tx.repartition(num_partitions, key) if num_partitions else tx.repartition(key)
-    sort_cols = [key] + ([F.col(_INIT).desc()] if opening is not None else []) + order_by
-    ordered = parts.sortWithinPartitions(*sort_cols)
-    run, passthrough = _step_partition(key, ordered.columns, "processed_timestamp", clock, opening is not None)
-    fields = {f.name: f for f in ordered.schema.fields}
+    in_order = ([F.col(_INIT).desc()] if opening is not None else []) + [F.col(c) for c in order_by]
+
+    def fold(starts: dict[int, State], summarise: bool):
+        return _step_partition(key, [*tx.columns, PART], "processed_timestamp", clock, opening is not None, starts,
+                               summarise)[0]
+
+    step, passthrough = _step_partition(key, tx.columns, "processed_timestamp", clock, opening is not None)
+    fields = {f.name: f for f in tx.schema.fields}
     out_schema = T.StructType(
         [fields[p] for p in passthrough]
         + [T.StructField(_OUT, T.ByteType()), T.StructField(_BAL, T.LongType()),
            T.StructField(_MARK, T.LongType()), T.StructField(_UPD, T.LongType())])
-    return ordered.mapInArrow(run, out_schema)
+    # at most one account per ``large_account`` rows of input
+    large = [r[0] for r in valid.groupBy(key).count().filter(F.col("count") > large_account).select(key).collect()]
+    small = tx.filter(~F.col(key).isin(large)) if large else tx
+    dealt = small.repartition(num_partitions, key) if num_partitions else small.repartition(key)
+    settled = dealt.sortWithinPartitions(key, *in_order).mapInArrow(step, out_schema)
+    if large:
+        settled = settled.union(settle_ranges(tx.filter(F.col(key).isin(large)), key, in_order, fold, out_schema,
+                                              num_partitions))
+    return settled
 
 
 def _lookup(mapping: dict, c: str) -> Column:
