@@ -14,10 +14,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm.frames import join_groups, pin, retain
+from kontor.llm.frames import join_groups, pin, retain, slot
 from kontor.sources.tables import read_table
 
-SLOTS = 1 << 20
 PREFIX_CHARS = 256
 
 
@@ -29,10 +28,6 @@ def without_blanks(text: str) -> Column:
     return body
 
 
-def _slot(*keys: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
-
-
 def _shared(slots: DataFrame) -> DataFrame:
     """Slots with two rows or more; never more than ``SLOTS`` rows, so they may be broadcast."""
     return F.broadcast(slots.groupBy("_slot").count().filter("count > 1").select("_slot", F.lit(True).alias("_hit")))
@@ -56,10 +51,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     bodies = texts.withColumn("_body", without_blanks("_text")).withColumns({
         "_length": F.length("_body"), "_opening": F.xxhash64(F.substring("_body", 1, PREFIX_CHARS))})
     sizes = pin(bodies.select("_length", "_opening"))
-    lengths = _shared(sizes.select(_slot("_length").alias("_slot")))
-    prefixes = _shared(sizes.withColumn("_slot", _slot("_length")).join(lengths, "_slot", "left_semi")
-                       .select(_slot("_length", "_opening").alias("_slot")))
-    rows = pin(bodies.withColumn("_slot", _slot("_length", "_opening")).join(prefixes, "_slot", "left")
+    lengths = _shared(sizes.select(slot("_length").alias("_slot")))
+    prefixes = _shared(sizes.withColumn("_slot", slot("_length")).join(lengths, "_slot", "left_semi")
+                       .select(slot("_length", "_opening").alias("_slot")))
+    rows = pin(bodies.withColumn("_slot", slot("_length", "_opening")).join(prefixes, "_slot", "left")
                .select("_id", F.coalesce(F.length("_text"), F.lit(0)).alias("_chars"),
                        F.when(F.col("_hit"), F.unhex(F.sha2("_body", 256))).alias("_hash"),
                        F.monotonically_increasing_id().alias("_row"),

@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kontor.session import checkpoint_root
+from kontor.session import checkpoint_root, new_work_dir
+from kontor.sources.tables import write_table
 
+SLOTS = 1 << 20
 SALTS = 16
 #: A table of groups with more rows is joined by key instead of being broadcast.
 BROADCAST_ROWS = 100_000
@@ -27,6 +29,29 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """:func:`pin` for large rows: a compressed table below the shared folder."""
+    spark = df.sparkSession
+    return spark.read.parquet(write_table(df, new_work_dir(spark, name), replace=True))
+
+
+def slot(*keys: str) -> Column:
+    """One of ``SLOTS`` numbers for the keys. Tables of slots are small enough to broadcast."""
+    return F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``key`` may occur in ``keys``, and rows whose key does not.
+
+    Decided where the rows are read, so the second part needs no shuffle. Two keys may
+    share a slot, so the first part can hold other rows too.
+    """
+    slots = F.broadcast(keys.select(slot(key).alias("_slot")).distinct())
+    dealt = rows.withColumn("_slot", slot(key))
+    return (dealt.join(slots, "_slot", "left_semi").drop("_slot"),
+            dealt.join(slots, "_slot", "left_anti").drop("_slot"))
+
+
 def retain(docs: DataFrame, kept: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """The rows of ``docs`` whose keys occur in ``kept``, one row for each key.
 

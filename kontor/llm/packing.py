@@ -20,8 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.session import new_work_dir
-from kontor.sources.tables import read_table, write_table
+from kontor.llm.frames import store
+from kontor.sources.tables import read_table
 
 LENGTH = 1024
 END = 0
@@ -152,13 +152,10 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
     Repeated rows are packed as often as they occur. An empty table gives an empty
     result. Other columns are not read.
     """
-    spark = docs.sparkSession
     id_type = docs.schema[id_col].dataType.simpleString()
     # tokenizing is the main cost, and sorting by range reads its input twice
-    tokenized = spark.read.parquet(write_table(
-        docs.select(id_col, text_col).mapInArrow(
-            _tokenized(vocabulary), f"_id {id_type}, _tokens binary, _curve long"),
-        new_work_dir(spark, "tokens"), replace=True))
+    tokenized = store(docs.select(id_col, text_col).mapInArrow(
+        _tokenized(vocabulary), f"_id {id_type}, _tokens binary, _curve long"), "tokens")
     order = [F.col("_curve"), F.xxhash64("_id"), F.col("_id")]
     along = tokenized.repartitionByRange(*order).sortWithinPartitions(*order).select("_id", "_tokens")
     return along.mapInArrow(_packed(length), f"id {id_type}, start long, length long, ids binary, doc_tokens long, "

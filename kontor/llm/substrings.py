@@ -19,15 +19,13 @@ their sample position and form a span. Three steps decide each span:
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm.frames import join_groups, pin, sorted_groups
+from kontor.llm.frames import sorted_groups, split_by_keys, store
 from kontor.sources.tables import read_table
 
 LENGTH = 400
@@ -91,16 +89,18 @@ def _spans(length: int):
     return run
 
 
-def _texts(length: int):
-    """The texts of a document's undecided spans."""
+def _span_texts(length: int):
+    """The texts of a document's undecided spans in buckets that are sorted in one task."""
     def run(batches):
         for batch in batches:
             for doc, text, undecided in zip(*(c.to_pylist() for c in batch.columns)):
                 data = text.encode("utf-8", "surrogatepass")
-                columns = zip(*((s["_bucket"], s["_first"], data[s["_first"]:s["_end"] + length - 1]) for s in undecided))
-                arrays = [pa.array([doc] * len(undecided), batch.schema.field(0).type),
-                          *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary())))]
-                yield pa.RecordBatch.from_arrays(arrays, names=["_doc", "_bucket", "_first", "_bytes"])
+                rows = [(s["_bucket"], s["_first"], data[s["_first"]:s["_end"] + length - 1])
+                        for s in undecided if not s["_large"]]
+                if rows:
+                    arrays = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))]
+                    yield pa.RecordBatch.from_arrays([pa.array([doc] * len(rows), batch.schema.field(0).type), *arrays],
+                                                     names=["_doc", "_bucket", "_first", "_bytes"])
 
     return run
 
@@ -150,15 +150,19 @@ def _sorted_buckets(length: int):
     return run
 
 
-def _exploded(length: int):
+def _span_suffixes(length: int):
+    """The hashes of all suffixes in a document's undecided spans of large buckets."""
     def run(batches):
         for batch in batches:
-            for row in range(batch.num_rows):
-                _, start, suffix = suffix_hashes([batch.column(3)[row].as_py()], length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch.column(0)[row].as_py()] * len(start), batch.schema.field(0).type),
-                     pa.array(batch.column(2)[row].as_py() + start), pa.array(suffix.view(np.int64))],
-                    names=["_doc", "_first", "_suffix"])
+            for doc, text, undecided in zip(*(c.to_pylist() for c in batch.columns)):
+                large = [s for s in undecided if s["_large"]]
+                if large:
+                    data = text.encode("utf-8", "surrogatepass")
+                    number, start, suffix = suffix_hashes([data[s["_first"]:s["_end"] + length - 1] for s in large], length)
+                    first = np.array([s["_first"] for s in large])[number] + start
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([doc] * len(first), batch.schema.field(0).type), pa.array(first),
+                         pa.array(suffix.view(np.int64))], names=["_doc", "_first", "_suffix"])
 
     return run
 
@@ -207,32 +211,35 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     doc_type = f"struct<id: {id_type}, text: bigint>"
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text")).alias("_doc"), text.alias("_text"))
-    found = pin(texts.mapInArrow(_spans(length), f"_doc {doc_type}, _bucket long, _whole long, _first long, _end long"))
-    wholes = found.groupBy("_bucket", "_whole").agg(F.count(F.lit(1)).alias("_copies"),
-                                                    F.min(F.struct("_doc", "_first")).alias("_one"))
-    wholes = pin(wholes)
-    buckets = wholes.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_texts"))
-    marks = (join_groups(wholes, buckets, "_bucket", "_whole").filter("_copies > 1 or _texts > 1")
-             .withColumn("_span", F.struct("_bucket", "_whole")).drop("_bucket", "_whole"))
-    marked = pin(join_groups(found.withColumn("_span", F.struct("_bucket", "_whole")), marks, "_span", "_doc").drop("_span"))
+    found = store(texts.mapInArrow(_spans(length), f"_doc {doc_type}, _bucket long, _whole long, _first long, _end long"),
+                  "spans")
+    shared = found.groupBy("_bucket").count().filter("count > 1").select("_bucket")
+    common = store(found.join(shared, "_bucket"), "common-spans")
+    wholes = common.groupBy("_bucket", "_whole").agg(F.count(F.lit(1)).alias("_copies"),
+                                                     F.min(F.struct("_doc", "_first")).alias("_one"))
+    others = common.select("_bucket", "_whole").distinct().groupBy("_bucket").agg(F.count(F.lit(1)).alias("_texts"))
+    marked = store(common.join(store(wholes.join(others, "_bucket"), "span-texts"), ["_bucket", "_whole"]), "marked-spans")
     repeated = marked.filter("_copies > 1").select("_doc", "_first", "_end")
     # of a text that stands in many places, one copy is enough to compare others with
-    open_spans = (marked.filter(F.col("_texts") > 1).filter(F.struct("_doc", "_first") == F.col("_one"))
-                  .groupBy("_doc").agg(F.collect_list(F.struct("_bucket", "_first", "_end")).alias("_open")))
-    undecided = pin(texts.join(open_spans, "_doc").select("_doc", "_text", "_open")
-                    .mapInArrow(_texts(length), f"_doc {doc_type}, _bucket long, _first long, _bytes binary"))
-    large = buckets.filter(F.col("_texts") > BUCKET).select("_bucket")
-    sorted_here = (undecided.join(large, "_bucket", "left_anti").repartition("_bucket").sortWithinPartitions("_bucket")
+    undecided = (marked.filter("_texts > 1").filter(F.struct("_doc", "_first") == F.col("_one")).groupBy("_doc")
+                 .agg(F.collect_list(F.struct("_bucket", "_first", "_end", (F.col("_texts") > BUCKET).alias("_large")))
+                      .alias("_undecided")))
+    opened = split_by_keys(texts, undecided, "_doc")[0].join(undecided, "_doc").select("_doc", "_text", "_undecided")
+    sorted_here = (opened.mapInArrow(_span_texts(length), f"_doc {doc_type}, _bucket long, _first long, _bytes binary")
+                   .repartition("_bucket").sortWithinPartitions("_bucket")
                    .mapInArrow(_sorted_buckets(length), f"_doc {doc_type}, _first long, _end long"))
-    exploded = (undecided.join(large, "_bucket", "left_semi").select("_doc", "_bucket", "_first", "_bytes")
-                .mapInArrow(_exploded(length), f"_doc {doc_type}, _first long, _suffix long"))
-    counted = exploded.join(exploded.groupBy("_suffix").count().filter("count > 1"), "_suffix").select(
+    suffixes = store(opened.mapInArrow(_span_suffixes(length), f"_doc {doc_type}, _first long, _suffix long"), "suffixes")
+    counted = suffixes.join(suffixes.groupBy("_suffix").count().filter("count > 1"), "_suffix").select(
         "_doc", "_first", (F.col("_first") + 1).alias("_end"))
-    starts = (repeated.union(sorted_here).union(counted).groupBy("_doc")
-              .agg(F.collect_list(F.struct("_first", "_end")).alias("_starts")))
-    return (texts.join(starts, "_doc", "left").select("_doc", "_text", "_starts")
+    starts = store(repeated.union(sorted_here).union(counted).groupBy("_doc")
+                   .agg(F.collect_list(F.struct("_first", "_end")).alias("_starts")), "repeated-starts")
+    touched, untouched = split_by_keys(texts, starts, "_doc")
+    kept = F.col("_text").cast("binary")
+    whole = untouched.select(F.col("_doc.id").alias("_id"), F.length(kept).cast("long").alias("n_bytes"),
+                             F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), kept.alias("kept"))
+    return (touched.join(starts, "_doc", "left").select("_doc", "_text", "_starts")
             .mapInArrow(_cut(length), f"_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
-            .withColumnRenamed("_id", id_col))
+            .union(whole).withColumnRenamed("_id", id_col))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

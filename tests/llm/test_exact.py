@@ -1,7 +1,7 @@
 import hashlib
 import re
 
-from kontor.llm import exact
+from kontor.llm import exact, frames
 
 ROWS = [(5, "a b"), (3, "ab"), (7, "a  b"), (2, ""), (9, None), (4, " \n"), (1, "x" * 300 + "y"), (8, "x" * 300 + "z"),
         (6, "a b"), (None, "ab"), (10, "same"), (10, "same"), (11, "long " * 50_000)]
@@ -23,7 +23,7 @@ def test_groups_equal_brute_force(documents):
 
 
 def test_slots_that_collide_match_nothing_wrongly(documents, monkeypatch):
-    monkeypatch.setattr(exact, "SLOTS", 2)
+    monkeypatch.setattr(frames, "SLOTS", 2)
     found = exact.exact_duplicates(documents(ROWS)).collect()
     assert {(r.doc_id, r.keep_id, r.group_size) for r in found} == brute(ROWS)
 
