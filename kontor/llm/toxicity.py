@@ -27,7 +27,7 @@ from kontor.llm.frames import pin
 from kontor.sources.tables import read_table
 
 #: Labelled texts that a chain is trained on at most. They are drawn evenly by a hash of the id.
-MAX_LABELLED = 16384
+MAX_LABELLED = 8192
 #: Telling marks kept for each category.
 MARKS = 256
 FOLDS = 4
@@ -41,16 +41,20 @@ _WORD, _SYMBOLS = re.compile(r"[^\W\d_]+"), re.compile(r"[^\w\s.,;:'\"-]+")
 
 def marks(text: str | None) -> dict[str, float]:
     """The marks of a whole text, each with the root of its share of all words and symbol runs."""
-    lowered = (text or "").lower()
-    counts = Counter(_WORD.findall(lowered))
-    total = counts.total()
-    for word, times in list(counts.items()):
-        for start in STARTS:
-            if len(word) > start:
-                counts[word[:start] + "*"] += times
-    symbols = Counter(_SYMBOLS.findall(lowered))
-    total += symbols.total()
-    return {mark: (times / total) ** 0.5 for mark, times in (counts + symbols).items()}
+    counts: dict[str, int] = {}
+    total = 0
+    for token, times in Counter((text or "").lower().split()).items():
+        words, symbols = ([token], ()) if token.isalpha() else (_WORD.findall(token), _SYMBOLS.findall(token))
+        total += times * (len(words) + len(symbols))
+        for mark in symbols:
+            counts[mark] = counts.get(mark, 0) + times
+        for word in words:
+            counts[word] = counts.get(word, 0) + times
+            for start in STARTS:
+                if len(word) > start:
+                    mark = word[:start] + "*"
+                    counts[mark] = counts.get(mark, 0) + times
+    return {mark: (times / total) ** 0.5 for mark, times in counts.items()}
 
 
 def _logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = 0.3, steps: int = 12) -> np.ndarray:
