@@ -21,74 +21,60 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "true",
     "allowUnquotedFieldNames": "true",
-    "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
 # JSON number grammar; a quoted amount must also look like this to be accepted.
 PLAIN_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 VALUE_LIMIT = 10 ** 12
 
-_EXACT = T.DecimalType(38, 10)
+_EXACT = "decimal(38,10)"
+#: Follows the payload in its array; text after the payload's object breaks the array or moves the marker.
+_MARKER = "_end"
 
 
-def _strings(*names: str, corrupt: bool = True) -> T.StructType:
-    fields = [T.StructField(n, T.StringType()) for n in names]
-    if corrupt:
-        fields.append(T.StructField("_corrupt_record", T.StringType()))
-    return T.StructType(fields)
+def _fields(*names: str, amount: str) -> T.StructType:
+    """Text fields, and an amount that keeps its exact digits."""
+    return T.StructType([T.StructField(n, T.VariantType() if n == amount else T.StringType()) for n in names])
 
 
-TXN_TEXT = _strings("account_id", "transaction_id", "transaction_type", "value", "status",
-                    "reason", "processed_timestamp")
-TXN_NUMBER = T.StructType([T.StructField("value", _EXACT)])
-BALANCE_TEXT = _strings("account_id", "current_balance", "last_update_timestamp",
-                        "last_transaction_update_id")
-BALANCE_NUMBER = T.StructType([T.StructField("current_balance", _EXACT)])
-LEDGER_TEXT = T.StructType([
-    T.StructField("transaction", _strings("account_id", "transaction_id", "transaction_type", "value",
-                                          "status", "reason", "processed_timestamp", corrupt=False)),
-    T.StructField("balance", _strings("account_id", "current_balance", "last_update_timestamp",
-                                      "last_transaction_update_id", corrupt=False)),
-    T.StructField("_corrupt_record", T.StringType()),
-])
-LEDGER_NUMBER = T.StructType([
-    T.StructField("transaction", TXN_NUMBER),
-    T.StructField("balance", BALANCE_NUMBER),
-])
+TXN_JSON = _fields("account_id", "transaction_id", "transaction_type", "value", "status", "reason",
+                   "processed_timestamp", amount="value")
+BALANCE_JSON = _fields("account_id", "current_balance", "last_update_timestamp", "last_transaction_update_id",
+                       amount="current_balance")
+LEDGER_JSON = T.StructType([T.StructField("transaction", TXN_JSON), T.StructField("balance", BALANCE_JSON)])
 
 
 def payload_text(value: str = "value") -> Column:
     return F.col(value).cast("string")
 
 
-def envelope_cause(value: str = "value") -> Column:
-    """Cause for payloads that are not a JSON object at all, else null.
-
-    'empty' for a null, zero-length or JSON ``null`` payload; 'malformed' for
-    invalid UTF-8, truncated JSON or any top-level value other than an object.
-    The object check itself is done by the caller's parse (corrupt record).
-    """
-    raw = F.col(value)
-    return (F.when(raw.isNull() | (F.length(raw) == 0), F.lit("empty"))
-            .when(~F.is_valid_utf8(raw), F.lit("malformed"))
-            .when(F.trim(payload_text(value)) == F.lit("null"), F.lit("empty")))
-
-
-def _parsed(schema: T.StructType, value: str = "value") -> Column:
-    return F.from_json(payload_text(value), schema, JSON_OPTIONS)
+def _parse_once(log: DataFrame, carried: list[str], schema: T.StructType) -> DataFrame:
+    """Parse each payload once into ``_txt``, with the cause ``_env`` if it is no JSON object.
 
+    The payload is read as the first element of an array that a marker ends, so that
+    anything but white space around its object is noticed. 'empty' is a null or
+    zero-length payload or a JSON ``null``; 'malformed' is invalid UTF-8, broken JSON,
+    another kind of value, or text beside the object.
 
-def _parse_once(log: DataFrame, carried: list[str], text_schema: T.StructType,
-                number_schema: T.StructType) -> DataFrame:
-    """Parse each payload exactly once, however often later filters read the result.
-
-    The parsed structs come out of a one-element ``inline`` (a generator), and
+    The parsed array comes out of a one-element ``inline`` (a generator), and
     Catalyst never pushes a filter on generated columns below the generator,
     so a filter on the decode ``cause`` cannot copy ``from_json`` into itself.
     """
-    parsed = F.struct(_parsed(text_schema).alias("_txt"), _parsed(number_schema).alias("_num"),
-                      envelope_cause().alias("_env"))
-    return log.select(*carried, F.col("value").alias("payload"), F.inline(F.array(parsed)))
+    element = T.StructType([*schema.fields, T.StructField(_MARKER, T.StringType())])
+    array = F.concat(F.lit("["), payload_text(), F.lit(f',{{"{_MARKER}":"1"}}]'))
+    parsed = F.from_json(array, T.ArrayType(element), JSON_OPTIONS)
+    raw, items = F.col("payload"), F.col("_items")
+    whole = (F.size(items) == 2) & (F.get(items, F.lit(1))[_MARKER] == "1")
+    cause = (F.when(raw.isNull() | (F.length(raw) == 0), F.lit("empty"))
+             .when(~F.is_valid_utf8(raw) | ~F.coalesce(whole, F.lit(False)), F.lit("malformed"))
+             .when(F.get(items, F.lit(0)).isNull(), F.lit("empty")))
+    return (log.select(*carried, F.col("value").alias("payload"), F.inline(F.array(F.struct(parsed.alias("_items")))))
+            .select(*carried, "payload", F.get("_items", F.lit(0)).alias("_txt"), cause.alias("_env")))
+
+
+def _amount(c: str) -> Column:
+    """An amount sent as a number or as text, exactly; null if it is neither."""
+    return F.try_variant_get(F.col(c), "$", _EXACT)
 
 
 def _try_long(c: Column) -> Column:
@@ -108,14 +94,13 @@ def decode_transactions(log: DataFrame) -> DataFrame:
     'malformed', 'no_account', 'no_timestamp', 'no_value', 'bad_value'.
     """
     carried = [c for c in log.columns if c != "value"]
-    staged = _parse_once(log, carried, TXN_TEXT, TXN_NUMBER)
-    raw_value = F.col("_txt.value")
-    exact = F.col("_num.value")
+    staged = _parse_once(log, carried, TXN_JSON)
+    raw_value = F.try_variant_get(F.col("_txt.value"), "$", "string")
+    exact = _amount("_txt.value")
     typed_value = exact.try_cast(VALUE_TYPE)
     stamp = _try_long(F.col("_txt.processed_timestamp"))
     ttype = F.col("_txt.transaction_type")
     cause = (F.when(F.col("_env").isNotNull(), F.col("_env"))
-             .when(F.col("_txt").isNull() | F.col("_txt._corrupt_record").isNotNull(), F.lit("malformed"))
              .when(F.col("_txt.account_id").isNull(), F.lit("no_account"))
              .when(stamp.isNull(), F.lit("no_timestamp"))
              .when(ttype.isin(*TRANSACTION_TYPES) & raw_value.isNull(), F.lit("no_value"))
@@ -143,11 +128,10 @@ def decode_balances(log: DataFrame) -> DataFrame:
     A null payload is a tombstone (fields null, cause null). Empty, invalid,
     truncated or non-object payloads get cause 'empty' or 'malformed'.
     """
-    staged = _parse_once(log, list(log.columns), BALANCE_TEXT, BALANCE_NUMBER).drop("payload")
+    staged = _parse_once(log, list(log.columns), BALANCE_JSON).drop("payload")
     tomb = F.col("value").isNull()
     cause = (F.when(tomb, F.lit(None).cast("string"))
-             .when(F.col("_env").isNotNull(), F.col("_env"))
-             .when(F.col("_txt").isNull() | F.col("_txt._corrupt_record").isNotNull(), F.lit("malformed")))
+             .when(F.col("_env").isNotNull(), F.col("_env")))
 
     def field(c: Column) -> Column:
         return F.when(~tomb, c)
@@ -157,7 +141,7 @@ def decode_balances(log: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("key_text"),
         tomb.alias("tombstone"),
         field(F.col("_txt.account_id")).alias("account_id"),
-        field(F.col("_num.current_balance").try_cast(BALANCE_TYPE)).alias("current_balance"),
+        field(_amount("_txt.current_balance").try_cast(BALANCE_TYPE)).alias("current_balance"),
         field(_try_long(F.col("_txt.last_update_timestamp"))).alias("last_update_timestamp"),
         field(_try_long(F.col("_txt.last_transaction_update_id"))).alias("last_transaction_update_id"),
         cause.alias("cause"),
@@ -167,20 +151,19 @@ def decode_balances(log: DataFrame) -> DataFrame:
 def decode_ledger(log: DataFrame) -> DataFrame:
     """Decode ledger records ``{"transaction": {...}, "balance": {...}}`` into flat columns."""
     carried = [c for c in log.columns if c != "value"]
-    staged = _parse_once(log, carried, LEDGER_TEXT, LEDGER_NUMBER)
-    cause = (F.when(F.col("_env").isNotNull(), F.col("_env"))
-             .when(F.col("_txt").isNull() | F.col("_txt._corrupt_record").isNotNull(), F.lit("malformed")))
+    staged = _parse_once(log, carried, LEDGER_JSON)
+    cause = F.col("_env")
     t = "_txt.transaction."
     return staged.select(
         *carried, "payload",
         F.col(t + "account_id").alias("account_id"),
         F.col(t + "transaction_id").alias("transaction_id"),
         _enum(F.col(t + "transaction_type"), TRANSACTION_TYPES).alias("transaction_type"),
-        F.col("_num.transaction.value").try_cast(VALUE_TYPE).alias("value"),
+        _amount("_txt.transaction.value").try_cast(VALUE_TYPE).alias("value"),
         _enum(F.col(t + "status"), STATUSES).alias("status"),
         F.col(t + "reason").alias("reason"),
         _try_long(F.col(t + "processed_timestamp")).alias("processed_timestamp"),
-        F.col("_num.balance.current_balance").try_cast(BALANCE_TYPE).alias("current_balance"),
+        _amount("_txt.balance.current_balance").try_cast(BALANCE_TYPE).alias("current_balance"),
         _try_long(F.col("_txt.balance.last_update_timestamp")).alias("last_update_timestamp"),
         _try_long(F.col("_txt.balance.last_transaction_update_id")).alias("last_transaction_update_id"),
         cause.alias("cause"),

@@ -54,7 +54,13 @@ CASES = [
     ("[1, 2]", "malformed", None, None),
     ('"text"', "malformed", None, None),
     (b"\xff\xfe{}", "malformed", None, None),
+    (GOOD + " junk", "malformed", None, None),
+    (GOOD + GOOD, "malformed", None, None),
+    (GOOD + "," + GOOD, "malformed", None, None),
+    (GOOD + "]", "malformed", None, None),
+    ("\n " + GOOD + " \n", None, "CREDIT", Decimal("1000")),
     ("null", "empty", None, None),
+    ("\nnull\n", "empty", None, None),
     ("", "empty", None, None),
     (None, "empty", None, None),
 ]
