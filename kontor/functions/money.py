@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from kontor.schemas import BALANCE_TYPE
 
-MICROS_PER_CENT = 10_000
-HALF_CENT_MICROS = 5_000
 _HALF_CENT = Decimal("0.005")
 _ONE_CENT = Decimal("0.01")
 
@@ -51,11 +49,3 @@ def cents_to_balance(c: Column | str) -> Column:
 def balance_to_cents(c: Column | str) -> Column:
     """A DECIMAL(18,2) balance as a whole number of cents."""
     return (_col(c) * F.lit(100)).cast("long")
-
-
-def round_micros_half_down(x: int) -> int:
-    """Python twin of :func:`round_half_down_cents` on millionths, returning cents."""
-    q, r = divmod(abs(x), MICROS_PER_CENT)
-    if r > HALF_CENT_MICROS:
-        q += 1
-    return q if x >= 0 else -q

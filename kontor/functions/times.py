@@ -26,8 +26,3 @@ def utc_hour_start(ms: Column | str) -> Column:
 def epoch_millis(ts: Column | str) -> Column:
     """A TIMESTAMP as whole milliseconds since the epoch, sub-millisecond part floored."""
     return F.unix_millis(_col(ts))
-
-
-def day_start_millis(day: Column | str) -> Column:
-    """Epoch milliseconds of 00:00 UTC on a DATE."""
-    return F.unix_date(_col(day)).cast("long") * F.lit(MS_PER_DAY)

@@ -248,13 +248,14 @@ def ledger_columns(settled: DataFrame, clock: str = "record_ts",
         "last_transaction_update_id": F.col(_MARK),
     }
     cols = []
-    for name in list(lead) + [c for c in LEDGER_COLUMNS if c not in ("account_id", "seq")]:
+    for name in list(lead) + [c for c in LEDGER_COLUMNS if c not in ("account_id", "seq")
+                              and (c in base or c in settled.columns)]:
         cols.append(base[name].alias(name) if name in base else F.col(name))
     return cols
 
 
-def settle(txns: DataFrame, opening: DataFrame | None = None,
-           num_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+def settle(txns: DataFrame, opening: DataFrame | None = None, num_partitions: int | None = None,
+           carry: Sequence[str] = ("transaction_id",)) -> tuple[DataFrame, DataFrame]:
     """Settle an account transaction table; returns ``(ledger, quarantine)``.
 
     ``txns`` has the columns of a transaction plus ``seq`` (arrival order,
@@ -262,10 +263,11 @@ def settle(txns: DataFrame, opening: DataFrame | None = None,
     account starts from its ``opening`` row when one is given, else from zero.
     The ledger has one row per valid transaction: the input ids, type and
     value, the new status and reason, ``processed_timestamp`` set to the
-    clock, and the balance state after the row.
+    clock, and the balance state after the row. Without ``transaction_id`` in
+    ``carry``, ids are neither read nor returned.
     """
     valid, quarantine = split_valid(txns)
-    settled = settle_rows(valid.select("seq", "account_id", "transaction_id", "transaction_type",
+    settled = settle_rows(valid.select("seq", "account_id", *carry, "transaction_type",
                                        "value", "processed_timestamp", "record_ts"),
                           opening=opening, num_partitions=num_partitions)
     return settled.select(*ledger_columns(settled)), quarantine

@@ -78,12 +78,13 @@ def balance_distribution_approx(spark: SparkSession, data_dir: str) -> DataFrame
 # ---------------------------------------------------------------- overdraft risk
 
 
-def debit_features(settled: DataFrame) -> DataFrame:
+def debit_features(settled: DataFrame, opening: DataFrame) -> DataFrame:
     """Incoming debits with what was known before their day, and whether they bounced.
 
     Features: the amount, the account's closing balance at the end of the
     previous active day, the amount relative to that balance, and the
-    account's earlier share of bounced debits. The label is the decision the
+    account's earlier share of bounced debits. Before its first active day an
+    account's balance is its stored one. The label is the decision the
     debit received (insufficient funds or not); stale debits are left out.
     """
     day = utc_day("processed_timestamp")
@@ -93,9 +94,10 @@ def debit_features(settled: DataFrame) -> DataFrame:
         F.count(F.when(F.col("outcome") == F.lit(OUTCOME_INSUFFICIENT), 1)).alias("bounced")))
     w = Window.partitionBy("account_id").orderBy("day")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    history = daily.select(
+    stored = opening.select("account_id", F.col("current_balance").alias("stored"))
+    history = daily.join(stored, "account_id", "left").select(
         "account_id", "day",
-        F.coalesce(F.lag("close").over(w), F.lit(0)).cast("double").alias("prev_close"),
+        F.coalesce(F.lag("close").over(w), "stored", F.lit(0)).cast("double").alias("prev_close"),
         F.coalesce(F.sum("debits").over(before), F.lit(0)).alias("prior_debits"),
         F.coalesce(F.sum("bounced").over(before), F.lit(0)).alias("prior_bounced"))
     debits = settled.filter((F.col("transaction_type") == F.lit(DEBIT))
@@ -123,10 +125,12 @@ def overdraft_risk_model(spark: SparkSession, data_dir: str, train_share: float
     actual outcome.
     """
     checkpoint_root(spark)
-    settled = settle_with_internals(_txns(spark, data_dir), opening=_opening(spark, data_dir))
+    opening = _opening(spark, data_dir)
+    # read twice: for the debits and for what came before them
+    settled = settle_with_internals(_txns(spark, data_dir), opening=opening).checkpoint(eager=True)
     # Training reads the features many times: materialise them once in the
     # checkpoint folder, which also cuts the lineage back to the settlement.
-    feats = debit_features(settled).checkpoint(eager=True)
+    feats = debit_features(settled, opening).checkpoint(eager=True)
     days = feats.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     span = (days.hi - days.lo).days
     cutoff = F.date_add(F.lit(days.lo), int(span * train_share))

@@ -43,7 +43,7 @@ from kontor.schemas import (
     TRANSACTION_TYPES,
     VALUE_TYPE,
 )
-from kontor.session import new_work_dir
+from kontor.session import checkpoint_root, new_work_dir
 from kontor.sources.tables import (
     commit_version,
     committed_versions,
@@ -65,8 +65,9 @@ def _opening(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, OPENING)
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger, _ = settle(_txns(spark, data_dir))
+def _ledger(spark: SparkSession, data_dir: str, with_ids: bool = True) -> DataFrame:
+    """The settled transactions; reports that name no transaction leave their ids in the table."""
+    ledger, _ = settle(_txns(spark, data_dir), carry=["transaction_id"] if with_ids else [])
     return ledger
 
 
@@ -110,7 +111,8 @@ def settle_from_balances(spark: SparkSession, data_dir: str, out_dir: str | None
 def merged_balances(opening: DataFrame, ledger: DataFrame) -> DataFrame:
     """Balance table after a settled batch: settled accounts take their final state,
     untouched stored rows are kept exactly."""
-    final = final_states(ledger)
+    checkpoint_root(ledger.sparkSession)
+    final = final_states(ledger).checkpoint()  # one row per account, read twice below
     kept = opening.select(*BALANCE_FIELDS).join(final.select("account_id"), "account_id", "left_anti")
     return final.unionByName(kept)
 
@@ -143,7 +145,8 @@ def settle_daily_chain(spark: SparkSession, data_dir: str, work_dir: str | None
     balances_root, ledger_root, staged_root = f"{root}/balances", f"{root}/ledger", f"{root}/by_day"
     if not is_committed(spark, staged_root):
         by_day = _txns(spark, data_dir).withColumn("day", utc_day("record_ts"))
-        write_table(by_day.repartition("day"), staged_root, partition_by=["day"], replace=True)
+        # few files per day, and several tasks for a large one
+        write_table(by_day.hint("rebalance", "day"), staged_root, partition_by=["day"], replace=True)
     staged = spark.read.parquet(staged_root)
     days = [r.day for r in staged.select("day").distinct().orderBy("day").collect()]
     done = {v.removeprefix("v=") for v in committed_versions(spark, balances_root)}
@@ -223,7 +226,7 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per settled account with its final state, written as the balance table."""
-    table = final_states(_ledger(spark, data_dir))
+    table = final_states(_ledger(spark, data_dir, with_ids=False))
     return _write_and_read(table, f"{out_dir or new_work_dir(spark, 'current_balances')}/balances")
 
 
@@ -240,7 +243,7 @@ def coalesced_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_as_of(spark: SparkSession, data_dir: str, as_of: int = 1769904000000) -> DataFrame:
     """Every account's state after its last row that arrived at or before ``as_of`` (ms)."""
-    ledger = _ledger(spark, data_dir).filter(F.col("processed_timestamp") <= F.lit(as_of))
+    ledger = _ledger(spark, data_dir, with_ids=False).filter(F.col("processed_timestamp") <= F.lit(as_of))
     return (final_states(ledger, list(STATE_FIELDS) + ["seq"])
             .withColumnRenamed("seq", "as_of_seq"))
 
@@ -322,7 +325,7 @@ def new_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts ending below zero and the first row that took each below zero."""
-    ledger = _ledger(spark, data_dir)
+    ledger = _ledger(spark, data_dir, with_ids=False)
     below = F.col("current_balance") < F.lit(0)
     per = ledger.groupBy("account_id").agg(
         F.max_by("current_balance", "seq").alias("current_balance"),
@@ -335,7 +338,7 @@ def negative_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of settled rows per status."""
-    return _ledger(spark, data_dir).groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+    return _ledger(spark, data_dir, with_ids=False).groupBy("status").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _accepted(kind: str) -> Column:
@@ -345,7 +348,7 @@ def _accepted(kind: str) -> Column:
 def accepted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: accepted credits and debits (count and exact sum), rejections and failures."""
     zero = F.lit(0).cast(SUM_TYPE)
-    return _ledger(spark, data_dir).groupBy("account_id").agg(
+    return _ledger(spark, data_dir, with_ids=False).groupBy("account_id").agg(
         F.count(F.when(_accepted(CREDIT), 1)).alias("accepted_credits"),
         F.coalesce(F.sum(F.when(_accepted(CREDIT), F.col("value"))).cast(SUM_TYPE), zero).alias("credit_amount"),
         F.count(F.when(_accepted(DEBIT), 1)).alias("accepted_debits"),
@@ -363,7 +366,7 @@ def _net_amount() -> Column:
 
 def daily_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and UTC day: counts by status, net accepted amount and closing balance."""
-    ledger = _ledger(spark, data_dir).withColumn("day", utc_day("processed_timestamp"))
+    ledger = _ledger(spark, data_dir, with_ids=False).withColumn("day", utc_day("processed_timestamp"))
     return ledger.groupBy("account_id", "day").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("status") == F.lit(COMPLETED), 1)).alias("completed"),
@@ -382,7 +385,7 @@ def outcome_counts_by_day(ledger: DataFrame) -> DataFrame:
 
 def daily_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled rows per UTC day and status."""
-    return outcome_counts_by_day(_ledger(spark, data_dir))
+    return outcome_counts_by_day(_ledger(spark, data_dir, with_ids=False))
 
 
 def net_flow_by_hour(ledger: DataFrame) -> DataFrame:
@@ -398,7 +401,7 @@ def net_flow_by_hour(ledger: DataFrame) -> DataFrame:
 
 def hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money flow per UTC hour across all accounts."""
-    return net_flow_by_hour(_ledger(spark, data_dir))
+    return net_flow_by_hour(_ledger(spark, data_dir, with_ids=False))
 
 
 def stale_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,7 +422,7 @@ def overdraft_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed rows counted by their raw type text."""
-    return (_ledger(spark, data_dir).filter(F.col("status") == F.lit(FAILED))
+    return (_ledger(spark, data_dir, with_ids=False).filter(F.col("status") == F.lit(FAILED))
             .groupBy("transaction_type").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -506,7 +509,7 @@ def events_as_transactions(events: DataFrame) -> DataFrame:
     cents = F.round(F.col("value") * F.lit(100)).cast("long")
     return events.select(
         F.concat(F.lit("ACC_"), F.col("user_id").cast("string")).alias("account_id"),
-        F.concat(F.lit("TXN_"), F.lpad(F.col("event_id").cast("string"), 10, "0")).alias("transaction_id"),
+        F.when(F.col("event_id").isNotNull(), F.format_string("TXN_%010d", "event_id")).alias("transaction_id"),
         F.when(etype.isin("signup", "click"), F.lit(CREDIT))
          .when(etype.isin("purchase", "view"), F.lit(DEBIT)).alias("transaction_type"),
         cents.alias("cents"),

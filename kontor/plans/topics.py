@@ -18,7 +18,7 @@ from kontor.functions.money import balance_to_cents, cents_to_balance
 from kontor.functions.times import epoch_millis
 from kontor.operators.scan import exclusive_scan
 from kontor.operators.settle import ledger_columns, settle_rows
-from kontor.plans.settlement import _ledger, _opening, _txns, coalesced_updates
+from kontor.plans.settlement import _opening, _txns, coalesced_updates, settle_batch
 from kontor.schemas import (
     BALANCE_FIELDS,
     LEDGER_COLUMNS,
@@ -255,27 +255,30 @@ def reconcile_balance_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- end to end
 
 
-def settle_decoded(staged: DataFrame) -> DataFrame:
-    """Settle staged transaction records in record order; record ids replace seq."""
+def settle_decoded(staged: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+    """Settle staged transaction records in record order; record ids and time replace seq."""
     settled = settle_rows(staged.select("partition", "offset", "timestamp", "account_id", "transaction_id",
                                         "transaction_type", "value", "processed_timestamp", "record_ts"),
-                          order_by=RECORD_ORDER)
-    return settled.select("partition", "offset", *ledger_columns(settled, lead=("account_id",)))
+                          order_by=RECORD_ORDER, opening=opening)
+    return settled.select(*RECORD_ORDER, *ledger_columns(settled, lead=("account_id",)))
 
 
-def write_settlement_logs(ledger: DataFrame, work: str, batch_id: str, order: list[str]) -> None:
-    """Append ledger records and balance records, keyed by account, to their logs."""
-    keyed = ledger.withColumn("key", codec.utf8("account_id"))
-    renames = {"partition": "source_partition", "offset": "source_offset"}
-    order = [renames.get(c, c) for c in order]
-    keyed = keyed.withColumnsRenamed({k: v for k, v in renames.items() if k in keyed.columns})
+def write_settlement_logs(ledger: DataFrame, work: str, batch_id: str) -> None:
+    """Append ledger records and balance records, keyed by account, to their logs.
+
+    Records follow the order in which their transactions were settled and keep the
+    transaction's record time, so the newest balance record holds the final state.
+    """
+    order = [f"source_{c}" for c in RECORD_ORDER]
+    keyed = (ledger.withColumn("key", codec.utf8("account_id"))
+             .withColumnsRenamed({c: f"source_{c}" for c in RECORD_ORDER}))
     # both logs have the same keys and order, so one numbering serves both
     numbered = assign_offsets(keyed.select("key", codec.ledger_json().alias("_ledger"),
                                            codec.balance_json().alias("_balance"), *order), order)
     append_numbered(numbered.select("key", F.col("_ledger").alias("value"), *order, "partition", "offset"),
-                    f"{work}/{TOPIC_LEDGER}", batch_id, TOPIC_LEDGER)
+                    f"{work}/{TOPIC_LEDGER}", batch_id, TOPIC_LEDGER, F.col("source_timestamp"))
     append_numbered(numbered.select("key", F.col("_balance").alias("value"), *order, "partition", "offset"),
-                    f"{work}/{TOPIC_BALANCES}", batch_id, TOPIC_BALANCES)
+                    f"{work}/{TOPIC_BALANCES}", batch_id, TOPIC_BALANCES, F.col("source_timestamp"))
 
 
 def settle_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -292,23 +295,24 @@ def settle_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None
         *[c for c in DECODED_COLUMNS if c not in ("partition", "offset")])
     staged_path = f"{work}/{TOPIC_BY_ACCOUNT}"
     write_table(kept.withColumn("staged_partition", partition_for(codec.utf8("account_id")))
-                .repartition("staged_partition", "key_text"), staged_path, partition_by=["staged_partition"])
+                .hint("rebalance", "staged_partition"), staged_path, partition_by=["staged_partition"])
     staged = spark.read.parquet(staged_path)
     ledger = settle_decoded(staged)
     write_table(ledger, f"{work}/ledger")
     written = spark.read.parquet(f"{work}/ledger")
-    write_settlement_logs(written, work, "0", ["processed_timestamp", "partition", "offset"])
-    return written
+    write_settlement_logs(written, work, "0")
+    return written.drop("timestamp")
 
 
-def _encode_ledger_rows(ledger: DataFrame) -> DataFrame:
-    return ledger.withColumn("key", codec.utf8("account_id"))
+def _written_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settled ledger as a table with record keys; writing a log reads its input twice."""
+    return settle_batch(spark, data_dir).withColumn("key", codec.utf8("account_id"))
 
 
 def write_ledger(spark: SparkSession, data_dir: str, log_root: str | None = None,
                  batch_id: str | None = None) -> DataFrame:
     """Append one ledger record per settled row to the ledger log, keyed by account."""
-    records = _encode_ledger_rows(_ledger(spark, data_dir)).select("seq", "key", codec.ledger_json().alias("value"))
+    records = _written_ledger(spark, data_dir).select("seq", "key", codec.ledger_json().alias("value"))
     written = write_log(records, log_root or new_work_dir(spark, TOPIC_LEDGER), batch_id or uuid.uuid4().hex,
                         TOPIC_LEDGER, order=["seq"])
     return written.select("seq", "key", "value")
@@ -317,7 +321,7 @@ def write_ledger(spark: SparkSession, data_dir: str, log_root: str | None = None
 def write_balances(spark: SparkSession, data_dir: str, log_root: str | None = None,
                    batch_id: str | None = None) -> DataFrame:
     """Append one balance record per settled row, in seq order within each account."""
-    records = _encode_ledger_rows(_ledger(spark, data_dir)).select("seq", "key", codec.balance_json().alias("value"))
+    records = _written_ledger(spark, data_dir).select("seq", "key", codec.balance_json().alias("value"))
     written = write_log(records, log_root or new_work_dir(spark, TOPIC_BALANCES), batch_id or uuid.uuid4().hex,
                         TOPIC_BALANCES, order=["seq"])
     return written.select("seq", "key", "value")

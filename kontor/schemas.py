@@ -71,11 +71,6 @@ BALANCE = T.StructType([
 BALANCE_FIELDS = [f.name for f in BALANCE.fields]
 STATE_FIELDS = BALANCE_FIELDS[1:]
 
-PROCESSED = T.StructType([
-    T.StructField("transaction", TRANSACTION),
-    T.StructField("balance", BALANCE),
-])
-
 # Settlement input: a transaction plus its arrival order and arrival time.
 FOLD_INPUT = T.StructType(
     [T.StructField("seq", T.LongType())] + list(TRANSACTION.fields)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from kontor.operators.scan import exclusive_scan
 from kontor.schemas import TOPIC_PARTITIONS
-from kontor.sources.tables import list_names
+from kontor.sources.tables import committed_at, list_names
 
 
 def partition_for(key: Column | str, partitions: int = TOPIC_PARTITIONS) -> Column:
@@ -32,16 +32,6 @@ def partition_for(key: Column | str, partitions: int = TOPIC_PARTITIONS) -> Colu
     return F.pmod(F.xxhash64(k), F.lit(partitions)).cast("int")
 
 
-def kafka_available(spark: SparkSession) -> bool:
-    """Whether the Kafka data source is on the classpath."""
-    jvm = spark.sparkContext._jvm
-    try:
-        jvm.java.lang.Class.forName("org.apache.spark.sql.kafka010.KafkaSourceProvider")
-        return True
-    except Exception:
-        return False
-
-
 def write_kafka(records: DataFrame, servers: str, topic: str) -> None:
     """Publish ``key``/``value`` records with acknowledgement from all in-sync replicas.
 
@@ -110,7 +100,10 @@ def append_numbered(numbered: DataFrame, root: str, batch_id: str, topic: str,
     """
     spark = numbered.sparkSession
     root = root.rstrip("/")
-    prior = [b for b in _existing_batches(spark, root) if b != f"batch={batch_id}"]
+    # a batch that is written again keeps its place, so later ones do not count
+    written = {b: committed_at(spark, f"{root}/{b}") for b in _existing_batches(spark, root)}
+    own = written.pop(f"batch={batch_id}", None)
+    prior = [b for b, at in written.items() if own is None or at is not None and at < own]
     if prior:
         old = spark.read.parquet(*[f"{root}/{b}" for b in prior])
         base = old.groupBy("partition").agg((F.max("offset") + 1).alias("_base"))

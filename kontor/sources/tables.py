@@ -52,6 +52,14 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def committed_at(spark: SparkSession, path: str) -> int | None:
+    """When a table folder's write was finished (epoch ms), or None if it was not."""
+    if not is_committed(spark, path):
+        return None
+    fs, jpath = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return int(fs.getFileStatus(jpath).getModificationTime())
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed version folder names below ``root``, oldest first."""
     names = [n for n in list_names(spark, root) if n.startswith("v=")]

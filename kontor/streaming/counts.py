@@ -1,100 +1,67 @@
-"""Running aggregates over a stream of ledger rows.
-
-The aggregation itself is Structured Streaming state in ``update`` mode, with
-no watermark, so no late row is dropped; the state holds one row per group
-(status, or window and status), which stays small. Each micro-batch carries
-the new values of the groups it touched; the sink replaces those rows in a
-table committed as one version per batch, built from the version before it,
-so a retried batch rebuilds the same version and a restart from the
-checkpoint counts nothing twice.
+"""Reports kept up to date by a settlement stream.
+
+Every micro-batch writes its own share of a report: the counts, sums or latest rows of
+the groups it touched, and nothing else. The report is all shares merged. A retried
+batch replaces its share, so no row counts twice, and a batch costs as much as it
+changes, however large the report has become. Every so often the shares so far are
+merged into one, which keeps reading cheap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.functions.times import utc_day, utc_hour_start
-from kontor.schemas import COMPLETED, CREDIT, DEBIT, SUM_TYPE
-from kontor.sources.tables import commit_version, committed_versions, read_latest_version
-
-
-def upsert_groups(batch: DataFrame, batch_id: int, table_root: str, keys: Sequence[str]) -> None:
-    """Replace the groups ``keys`` of this micro-batch in the versioned table."""
-    spark = batch.sparkSession
-    tag = f"{batch_id:012d}"
-    earlier = [v for v in committed_versions(spark, table_root) if v < f"v={tag}"]
-    table = batch
-    if earlier:
-        prev = spark.read.parquet(f"{table_root.rstrip('/')}/{earlier[-1]}")
-        table = prev.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-    commit_version(table, table_root, tag)
-
-
-def _run_update(agg: DataFrame, keys: Sequence[str], checkpoint: str, table_root: str) -> None:
-    (agg.writeStream.outputMode("update")
-     .foreachBatch(lambda b, i: upsert_groups(b, i, table_root, keys))
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-     .start().awaitTermination())
+from kontor.functions.times import utc_day
+from kontor.plans.settlement import latest_rows, net_flow_by_hour, outcome_counts_by_day
+from kontor.schemas import SUM_TYPE
+from kontor.sources.tables import is_committed, list_names, write_table
 
+MERGE_EVERY = 100
 
-def status_counts(ledger_stream: DataFrame, checkpoint: str, table_root: str) -> None:
-    """Keep the number of ledger rows per status, updated every micro-batch."""
-    counts = ledger_stream.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
-    _run_update(counts, ["status"], checkpoint, table_root)
+Step = Callable[[DataFrame], DataFrame]
 
 
-def daily_outcome_counts(ledger_stream: DataFrame, checkpoint: str, table_root: str) -> None:
-    """Tumbling one-day windows of arrival time, counted per status."""
-    counts = (ledger_stream.groupBy(utc_day("processed_timestamp").alias("day"), "status")
-              .agg(F.count(F.lit(1)).alias("n")))
-    _run_update(counts, ["day", "status"], checkpoint, table_root)
+def write_share(share: DataFrame, batch_id: int, root: str, merge: Step, merge_every: int = MERGE_EVERY) -> None:
+    """Write a micro-batch's share; every ``merge_every`` batches merge all shares so far."""
+    root = root.rstrip("/")
+    write_table(share, f"{root}/batch={batch_id:012d}", replace=True)
+    if (batch_id + 1) % merge_every == 0:
+        write_table(read_report(share.sparkSession, root, merge, batch_id), f"{root}/upto={batch_id:012d}", replace=True)
 
 
-def hourly_net_flow(ledger_stream: DataFrame, checkpoint: str, table_root: str) -> None:
-    """Tumbling one-hour windows of accepted credits, debits and net."""
-    done = ledger_stream.filter(F.col("status") == F.lit(COMPLETED))
-    zero = F.lit(0).cast(SUM_TYPE)
-    sums = (done.groupBy(utc_hour_start("processed_timestamp").alias("hour")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.when(F.col("transaction_type") == F.lit(CREDIT), F.col("value"))).cast(SUM_TYPE),
-                   zero).alias("credits"),
-        F.coalesce(F.sum(F.when(F.col("transaction_type") == F.lit(DEBIT), F.col("value"))).cast(SUM_TYPE),
-                   zero).alias("debits"))
-        .withColumn("net", (F.col("credits") - F.col("debits")).cast(SUM_TYPE)))
-    _run_update(sums, ["hour"], checkpoint, table_root)
+def read_report(spark: SparkSession, root: str, merge: Step, upto: int | None = None) -> DataFrame:
+    """All shares merged, or those up to a batch."""
+    root = root.rstrip("/")
+    number = {n: int(n.partition("=")[2]) for n in list_names(spark, root) if n.startswith(("batch=", "upto="))}
+    merged = [n for n, i in number.items() if n.startswith("upto=") and (upto is None or i < upto)
+              and is_committed(spark, f"{root}/{n}")]
+    last = max(merged, key=number.get, default=None)
+    shares = [n for n, i in number.items() if n.startswith("batch=") and (last is None or i > number[last])
+              and (upto is None or i <= upto)]
+    return merge(spark.read.parquet(*[f"{root}/{n}" for n in ([last] if last else []) + shares]))
 
 
-def current_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    return read_latest_version(spark, table_root)
+def _sums(keys: list[str], types: dict[str, str | None]) -> Step:
+    """Merge shares by adding up their columns."""
+    def merge(shares: DataFrame) -> DataFrame:
+        return shares.groupBy(*keys).agg(*[(F.sum(c).cast(t) if t else F.sum(c)).alias(c) for c, t in types.items()])
 
+    return merge
 
-current_counts = current_table
 
+def _status_counts(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
 
-def upsert_latest(batch: DataFrame, batch_id: int, table_root: str, keys: Sequence[str]) -> None:
-    """Keep, per group ``keys``, the row with the greatest ``seq`` seen so far.
 
-    Each micro-batch is first reduced to its latest row per group, so only one
-    row per touched group reaches the table, as a coalescing update stream
-    emits it.
-    """
-    spark = batch.sparkSession
-    others = [c for c in batch.columns if c not in keys]
-    latest = batch.groupBy(*keys).agg(F.max_by(F.struct(*others), "seq").alias("_r")).select(*keys, "_r.*")
-    tag = f"{batch_id:012d}"
-    earlier = [v for v in committed_versions(spark, table_root) if v < f"v={tag}"]
-    if earlier:
-        prev = spark.read.parquet(f"{table_root.rstrip('/')}/{earlier[-1]}")
-        latest = (prev.unionByName(latest).groupBy(*keys)
-                  .agg(F.max_by(F.struct(*others), "seq").alias("_r")).select(*keys, "_r.*"))
-    commit_version(latest, table_root, tag)
+def _coalesced(ledger: DataFrame) -> DataFrame:
+    return latest_rows(ledger.withColumn("flush_day", utc_day("processed_timestamp")), ["account_id", "flush_day"])
 
 
-def coalesced_updates(ledger_stream: DataFrame, checkpoint: str, table_root: str) -> None:
-    """Latest settled row per account and UTC day of arrival, updated per micro-batch."""
-    flushed = ledger_stream.withColumn("flush_day", utc_day("processed_timestamp"))
-    (flushed.writeStream.foreachBatch(lambda b, i: upsert_latest(b, i, table_root, ["account_id", "flush_day"]))
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+#: For each report, what a batch of ledger rows adds to it and how shares are merged.
+STATUS_COUNTS = (_status_counts, _sums(["status"], {"n": None}))
+DAILY_OUTCOME_COUNTS = (outcome_counts_by_day, _sums(["day", "status"], {"n": None}))
+HOURLY_NET_FLOW = (net_flow_by_hour, _sums(["hour"], {"n": None, "credits": SUM_TYPE, "debits": SUM_TYPE, "net": SUM_TYPE}))
+COALESCED_UPDATES = (_coalesced, lambda shares: latest_rows(shares, ["account_id", "flush_day"]))

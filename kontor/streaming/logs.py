@@ -7,19 +7,23 @@
 * :func:`compact_balances` maintains the compacted current-balance table
   from the balance topic.
 
-All of them write each micro-batch into folders named after the batch id,
-so a retried batch replaces its own output, and all resume from their
-checkpoint after a stop.
+The streams come from files or from a topic (:func:`kontor.sources.logs.read_kafka_stream`).
+Each micro-batch is written into folders named after the batch id, so a
+retried batch replaces its own output, and all jobs resume from their
+checkpoint after a stop. With ``every`` they run until stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from kontor.schemas import TOPIC_BALANCES, TOPIC_LEDGER
 from kontor.sources import codec
-from kontor.sources.tables import commit_version, committed_versions, read_latest_version
-from kontor.streaming.settle import decisions, run_available, settle_stream, write_micro_batch
+from kontor.sources.logs import write_kafka
+from kontor.streaming.counts import read_report, write_share
+from kontor.streaming.settle import decisions, run_stream, settle_stream, write_micro_batch
 
 RECORD_ORDER = ["timestamp", "partition", "offset"]
 DECODED = ["partition", "offset", "account_id", "transaction_id", "transaction_type", "value", "status",
@@ -31,7 +35,8 @@ def _quarantine(df: DataFrame) -> DataFrame:
     return df.filter(F.col("cause").isNotNull()).select("partition", "offset", "cause", text.alias("payload"))
 
 
-def ingest_transactions(stream: DataFrame, checkpoint: str, table_root: str, quarantine_root: str) -> None:
+def ingest_transactions(stream: DataFrame, checkpoint: str, table_root: str, quarantine_root: str,
+                        every: str | None = None) -> StreamingQuery:
     """Decode a transaction topic stream into typed rows and quarantined records."""
     decoded = codec.decode_transactions(stream)
     outputs = {
@@ -39,22 +44,28 @@ def ingest_transactions(stream: DataFrame, checkpoint: str, table_root: str, qua
         "quarantine": _quarantine,
     }
     roots = {"typed": table_root, "quarantine": quarantine_root}
-    run_available(decoded, checkpoint, lambda b, i: write_micro_batch(b, i, outputs, roots))
+    return run_stream(decoded, checkpoint, lambda b, i: write_micro_batch(b, i, outputs, roots), every)
 
 
-def settle_topic(stream: DataFrame, checkpoint: str, roots: dict[str, str]) -> None:
+def settle_topic(stream: DataFrame, checkpoint: str, roots: dict[str, str], opening: DataFrame | None = None,
+                 every: str | None = None, servers: str | None = None) -> StreamingQuery:
     """Settle a transaction topic stream; ``roots`` names the folders of
-    'ledger', 'quarantine', 'ledger_log' and 'balance_log'."""
+    'ledger', 'quarantine', 'ledger_log' and 'balance_log'.
+
+    Accounts start from ``opening``, a stream of stored balances, if given. The
+    records of both logs keep the time and position of their transaction, so the
+    newest balance record of an account holds its state. With ``servers`` they are
+    also sent to the ledger and balance topics of that Kafka cluster.
+    """
     decoded = codec.decode_transactions(stream)
-    settled = settle_stream(decoded, order_by=RECORD_ORDER, carry=["payload"])
+    settled = settle_stream(decoded, order_by=RECORD_ORDER, carry=["payload"], opening=opening)
 
     def ledger(b: DataFrame) -> DataFrame:
         return decisions(b, lead=("partition", "offset", "account_id"))
 
     def records(b: DataFrame, encode) -> DataFrame:
-        rows = ledger(b)
-        return rows.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-                           codec.utf8("account_id").alias("key"), encode().alias("value"))
+        return decisions(b, lead=(*RECORD_ORDER, "account_id")).select(
+            codec.utf8("account_id").alias("key"), encode().alias("value"), *RECORD_ORDER)
 
     outputs = {
         "ledger": ledger,
@@ -62,7 +73,16 @@ def settle_topic(stream: DataFrame, checkpoint: str, roots: dict[str, str]) -> N
         "ledger_log": lambda b: records(b, codec.ledger_json),
         "balance_log": lambda b: records(b, codec.balance_json),
     }
-    run_available(settled, checkpoint, lambda b, i: write_micro_batch(b, i, outputs, roots))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_micro_batch(batch, batch_id, outputs, roots)
+        if servers:
+            for name, topic in (("ledger_log", TOPIC_LEDGER), ("balance_log", TOPIC_BALANCES)):
+                written = batch.sparkSession.read.parquet(f"{roots[name]}/batch={batch_id}")
+                # one account's records reach its topic partition in the order of settlement
+                write_kafka(written.repartition("key").sortWithinPartitions("key", *RECORD_ORDER), servers, topic)
+
+    return run_stream(settled, checkpoint, write, every)
 
 
 def _newest_per_key(records: DataFrame) -> DataFrame:
@@ -72,42 +92,32 @@ def _newest_per_key(records: DataFrame) -> DataFrame:
 
 
 def upsert_balances(batch: DataFrame, batch_id: int, table_root: str, quarantine_root: str) -> None:
-    """Fold one micro-batch of balance records into the compacted table.
+    """Write what one micro-batch of balance records changes in the compacted table.
 
     The batch's newest record per key is decoded. A tombstone or an
     undecodable newest record removes the key (the latter also goes to
     quarantine); otherwise the record replaces the key's row. Rows keep their
-    record position, so an older record arriving later never wins. The new
-    table is committed as version ``batch_id``, built from the newest version
-    before it, so a retried batch rebuilds the same version.
+    record position, so an older record arriving later never wins.
     """
-    spark = batch.sparkSession
     newest = codec.decode_balances(_newest_per_key(batch.select("key", "value", *RECORD_ORDER)))
     newest.filter(F.col("cause").isNotNull()).select(
         "partition", "offset", "cause", F.make_valid_utf8(F.col("value").cast("string")).alias("payload")
     ).write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/batch={batch_id}")
     changes = newest.select(
-        "key", F.col("key_text").alias("key_text"), "account_id", "current_balance", "last_update_timestamp",
+        "key", "key_text", "account_id", "current_balance", "last_update_timestamp",
         "last_transaction_update_id", *RECORD_ORDER,
         (F.col("tombstone") | F.col("cause").isNotNull()).alias("deleted"))
-    tag = f"{batch_id:012d}"
-    earlier = [v for v in committed_versions(spark, table_root) if v < f"v={tag}"]
-    if earlier:
-        prev = spark.read.parquet(f"{table_root.rstrip('/')}/{earlier[-1]}")
-        changes = _newest_per_key(prev.unionByName(changes))
-    commit_version(changes, table_root, tag)
+    write_share(changes, batch_id, table_root, _newest_per_key)
 
 
-def compact_balances(stream: DataFrame, checkpoint: str, table_root: str, quarantine_root: str) -> None:
+def compact_balances(stream: DataFrame, checkpoint: str, table_root: str, quarantine_root: str,
+                     every: str | None = None) -> StreamingQuery:
     """Maintain the compacted balance table from a balance topic stream."""
-    run_available(stream, checkpoint, lambda b, i: upsert_balances(b, i, table_root, quarantine_root))
+    return run_stream(stream, checkpoint, lambda b, i: upsert_balances(b, i, table_root, quarantine_root), every)
 
 
-def current_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """Rows of the newest committed compacted balance table."""
-    latest = read_latest_version(spark, table_root)
-    if latest is None:
-        return None
-    return latest.filter(~F.col("deleted")).select(
+def current_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The compacted balance table as of the last micro-batch."""
+    return read_report(spark, table_root, _newest_per_key).filter(~F.col("deleted")).select(
         F.col("key_text").alias("key"), "account_id", "current_balance", "last_update_timestamp",
         "last_transaction_update_id")

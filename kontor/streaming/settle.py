@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from kontor.functions.money import to_micros
+from kontor.functions.money import balance_to_cents, to_micros
 from kontor.operators.fold import fold_rows
 from kontor.operators.settle import _BAL, _MARK, _OUT, _UPD, invalid_cause, ledger_columns, type_code
 
@@ -40,9 +40,13 @@ STATE_SCHEMA = T.StructType([
     T.StructField("last_update_timestamp", T.LongType()),
 ])
 _TY, _V, _T, _C = "_ty", "_v", "_t", "_c"
+_OPENING, _SPREAD = "_opening", "_spread"
+#: Groups over which rows that cannot be settled are dealt, so that none gathers them all.
+SPREAD = 64
 
 
 def _stateful_fold(order_by: Sequence[str], names: list[str]):
+    """The fold of one group of a micro-batch, from the state that the group has kept."""
     order_by = list(order_by)
 
     def run(key, frames, state):
@@ -50,7 +54,15 @@ def _stateful_fold(order_by: Sequence[str], names: list[str]):
         if not frames:
             return
         rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        stored = rows[_OPENING].to_numpy()
+        if stored.any():
+            # a stored balance opens an account; from then on only the stream's own state counts
+            if not state.exists:
+                state.update(tuple(int(rows[c].to_numpy()[stored][0]) for c in (_V, _T, _C)))
+            rows = rows[~stored].reset_index(drop=True)
         n = len(rows)
+        if not n:
+            return
         if len(order_by) == 1:
             order = np.argsort(rows[order_by[0]].to_numpy(), kind="stable")
         else:
@@ -76,9 +88,14 @@ def _stateful_fold(order_by: Sequence[str], names: list[str]):
 
 
 def settle_stream(stream: DataFrame, order_by: Sequence[str] = ("seq",), key: str = "account_id",
-                  clock: str = "record_ts", carry: Sequence[str] | None = None) -> DataFrame:
+                  clock: str = "record_ts", carry: Sequence[str] | None = None,
+                  opening: DataFrame | None = None) -> DataFrame:
     """Settle a streaming frame of transactions; emits decisions and quarantined rows.
 
+    ``opening``, a stream of stored balances, gives the state that an account starts
+    from. It is read with the first micro-batch; without a row there, or when the
+    account is known already, nothing changes.
+
     ``stream`` has the transaction columns, ``clock`` and the ``order_by``
     columns; it may already hold a ``cause`` column (decoding problems). The
     result carries ``cause`` (null for decisions), the ``carry`` columns and
@@ -97,13 +114,23 @@ def settle_stream(stream: DataFrame, order_by: Sequence[str] = ("seq",), key: st
         F.coalesce(to_micros("value"), F.lit(0).cast("long")).alias(_V),
         F.coalesce(F.col("processed_timestamp"), F.lit(0).cast("long")).alias(_T),
         F.coalesce(F.col(clock).cast("long"), F.lit(0).cast("long")).alias(_C),
+        F.lit(False).alias(_OPENING),
+        F.when(F.col("cause").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64(*order_by), F.lit(SPREAD)))
+         .cast("int").alias(_SPREAD),
     )
+    if opening is not None:
+        zero = F.lit(0).cast("long")
+        known = {key: F.col(key), _TY: F.lit(0).cast("byte"), _OPENING: F.lit(True), _SPREAD: F.lit(0),
+                 _V: F.coalesce(balance_to_cents("current_balance"), zero),
+                 _T: F.coalesce("last_transaction_update_id", zero), _C: F.coalesce("last_update_timestamp", zero)}
+        prepared = prepared.union(opening.select(
+            *[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in prepared.schema.fields]))
     fields = {f.name: f for f in prepared.schema.fields}
     out_schema = T.StructType(
         [fields[n] for n in names]
         + [T.StructField(_OUT, T.ByteType()), T.StructField(_BAL, T.LongType()),
            T.StructField(_MARK, T.LongType()), T.StructField(_UPD, T.LongType())])
-    return prepared.groupBy(key).applyInPandasWithState(
+    return prepared.groupBy(key, _SPREAD).applyInPandasWithState(
         _stateful_fold(order_by, names), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
@@ -128,12 +155,17 @@ def write_micro_batch(batch: DataFrame, batch_id: int, outputs: dict[str, Callab
         batch.unpersist()
 
 
-def run_available(query_df: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
-                  name: str | None = None) -> StreamingQuery:
-    """Process everything the source holds now, in micro-batches, then stop."""
+def run_stream(query_df: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
+               every: str | None = None) -> StreamingQuery:
+    """Hand the stream's micro-batches to ``on_batch``.
+
+    By default everything the source holds now is processed before this returns.
+    With ``every``, an interval such as "10 seconds", the query runs on in the
+    background until it is stopped.
+    """
     writer = query_df.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
+    if every:
+        return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
@@ -148,7 +180,8 @@ def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Per-account balances held in a settlement query's checkpointed state."""
     raw = spark.read.format("statestore").load(checkpoint)
     value = "value.groupState" if "groupState" in raw.schema["value"].dataType.fieldNames() else "value"
-    return raw.select(
+    # rows that cannot be settled have groups of their own, which keep no state
+    return raw.filter(F.col(f"key.{_SPREAD}") == 0).select(
         F.col("key.account_id").alias("account_id"),
         (F.col(f"{value}.current_balance_cents").cast("decimal(20,0)") * F.lit(0.01).cast("decimal(3,2)"))
         .cast("decimal(18,2)").alias("current_balance"),

@@ -79,20 +79,19 @@ def _decode_balance(value):
     return (obj.get("account_id"), None if b is None else Decimal(str(b)).quantize(Decimal("0.01")))
 
 
-def test_latest_balances_brute_force(spark, d):
+def _newest_balances(d):
     newest = {}
     for r in _rows(d, "balance_log"):
         if r["key"] not in newest or _order(r) > _order(newest[r["key"]]):
             newest[r["key"]] = r
-    want = {}
-    for k, r in newest.items():
-        dec = _decode_balance(r["value"])
-        if dec not in ("tomb", None):
-            want[k.decode("utf-8")] = dec
-    got = {r.key: (r.account_id, r.current_balance) for r in topics.latest_balances(spark, d).collect()}
-    assert set(got) >= set(want)
-    for k, v in want.items():
-        assert got[k] == v, k
+    decoded = {k.decode("utf-8"): _decode_balance(r["value"]) for k, r in newest.items()}
+    return {k: v for k, v in decoded.items() if v not in ("tomb", None)}
+
+
+def test_latest_balances_brute_force(spark, d):
+    got = topics.latest_balances(spark, d).collect()
+    assert {r.key: (r.account_id, r.current_balance) for r in got} == _newest_balances(d)
+    assert len(got) == len({r.key for r in got})
 
 
 def test_enforce_topic_policies_brute_force(spark, d):
@@ -145,19 +144,28 @@ def test_verify_ledger_chain_brute_force(spark, d):
     assert got == want
 
 
-def test_reconcile_states(spark, d):
+def _newest_ledger_balances(d):
+    newest = {}
+    for r in _rows(d, "ledger_log"):
+        try:
+            balance = json.loads(r["value"])["balance"]["current_balance"]
+        except (TypeError, ValueError, KeyError):
+            continue
+        if balance is not None and (r["key"] not in newest or _order(r) > newest[r["key"]][0]):
+            newest[r["key"]] = (_order(r), Decimal(str(balance)).quantize(Decimal("0.01")))
+    return {k.decode("utf-8"): v for k, (_, v) in newest.items()}
+
+
+def test_reconcile_brute_force(spark, d):
+    topic = {k: balance for k, (_, balance) in _newest_balances(d).items()}
+    ledger = _newest_ledger_balances(d)
+    want = {}
+    for key in topic.keys() | ledger.keys():
+        state = ("only_topic" if key not in ledger else "only_ledger" if key not in topic
+                 else "match" if topic[key] == ledger[key] else "mismatch")
+        want[key] = (ledger.get(key), topic.get(key), state)
     rows = topics.reconcile_balance_topics(spark, d).collect()
-    keys = [r.key for r in rows]
-    assert len(keys) == len(set(keys))
-    for r in rows:
-        if r.state == "match":
-            assert r.ledger_balance == r.topic_balance
-        elif r.state == "only_topic":
-            assert r.ledger_balance is None
-        elif r.state == "only_ledger":
-            assert r.ledger_balance is not None
-        else:
-            assert r.state == "mismatch" and r.ledger_balance != r.topic_balance
+    assert {r.key: (r.ledger_balance, r.topic_balance, r.state) for r in rows} == want and len(rows) == len(want)
 
 
 def _ulid(ms, account):

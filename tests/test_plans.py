@@ -53,6 +53,22 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(S.status_counts(spark, d))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "reason" not in scan and "status" not in scan.split("ReadSchema")[1]
+    assert "transaction_id" not in plan
+
+
+def test_merging_balances_settles_once(spark, data_dir):
+    d = os.path.join(data_dir, "sf0.001")
+    opening = spark.read.parquet(f"{d}/opening_balances.parquet")
+    ledger, _ = settle(spark.read.parquet(f"{d}/account_txns.parquet"), opening=opening)
+    assert "MapInArrow" not in _plan(S.merged_balances(opening, ledger))
+
+
+def test_long_event_ids_stay_whole(spark):
+    events = spark.createDataFrame([(12345678901, 1, "signup", 1.0), (12345678902, 1, "signup", 1.0), (7, 1, "click", 1.0)],
+                                   "event_id long, user_id long, event_type string, value double").withColumn(
+        "ts", F.lit("2026-01-05 00:00:00").cast("timestamp_ntz"))
+    ids = [r[0] for r in S.events_as_transactions(events).select("transaction_id").collect()]
+    assert ids == ["TXN_12345678901", "TXN_12345678902", "TXN_0000000007"]
 
 
 def test_results_ignore_partitioning(spark, data_dir):
@@ -76,5 +92,4 @@ def test_decode_parses_each_payload_once(spark, data_dir):
 
     d = os.path.join(data_dir, "sf0.01")
     kept = topics.decoded_transactions(spark, d).filter(F.col("cause").isNull()).select(*topics.DECODED_COLUMNS)
-    # one parse with the text schema and one with the exact-number schema
-    assert _plan(kept).count("from_json") == 2
+    assert _plan(kept).count("from_json") == 1

@@ -3,18 +3,22 @@
 import os
 import time
 
-from pyspark.sql import functions as F
-
+import pytest
 from helpers import txn_frame
+from oracle import assert_same
+from pyspark.sql import functions as F
 from test_rules import EDGE_CASES
 
 from kontor.operators.settle import settle
+from kontor.plans import settlement, settlement_sql, topics
+from kontor.sources.logs import read_log
+from kontor.streaming import counts, logs, replay
 from kontor.streaming.settle import (
     decisions,
     quarantined,
     read_batches,
     read_state,
-    run_available,
+    run_stream,
     settle_stream,
     write_micro_batch,
 )
@@ -50,7 +54,7 @@ def _run(spark, landing, schema, work):
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/s*")
     outputs = {"ledger": decisions, "quarantine": lambda b: quarantined(b, ["seq", "account_id"])}
     roots = {"ledger": f"{work}/ledger", "quarantine": f"{work}/quarantine"}
-    run_available(settle_stream(stream), f"{work}/checkpoint",
+    run_stream(settle_stream(stream), f"{work}/checkpoint",
                   lambda b, i: write_micro_batch(b, i, outputs, roots))
 
 
@@ -87,3 +91,96 @@ def test_replayed_micro_batch_writes_nothing_twice(spark, scratch_dir):
     write_micro_batch(batch, 7, outputs, roots)
     write_micro_batch(batch, 7, outputs, roots)  # the same batch id, as after a failure
     assert read_batches(spark, roots["rows"]).count() == 1
+
+
+PAIRS = [
+    (replay.settle_stream, settlement.settle_batch),
+    (replay.read_stream_state, settlement.current_balances),
+    (replay.status_counts_stream, settlement.status_counts),
+    (replay.daily_outcome_counts_stream, settlement.daily_outcome_counts),
+    (replay.hourly_net_flow_stream, settlement.hourly_net_flow),
+    (replay.coalesced_updates_stream, settlement.coalesced_updates),
+    (replay.ingest_transactions, topics.decode_transactions),
+    (replay.settle_topic_stream, topics.settle_topic),
+    (replay.latest_balances_stream, topics.latest_balances),
+]
+
+
+@pytest.mark.parametrize("streamed,batch", PAIRS, ids=[p[0].__name__ for p in PAIRS])
+def test_stream_equals_batch(spark, data_dir, streamed, batch):
+    folder = os.path.join(data_dir, "odd")
+    expected = batch(spark, folder)
+    found = streamed(spark, folder).select(*expected.columns)
+    assert found.exceptAll(expected).count() == 0
+    assert expected.exceptAll(found).count() == 0
+
+
+def test_streamed_ledger_matches_its_sql(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    assert_same(replay.settle_stream(spark, folder), folder, settlement_sql.SETTLE_BATCH_SQL)
+
+
+def test_a_retried_batch_counts_no_row_twice(spark, scratch_dir):
+    ledgers = [settle(txn_frame(spark, [(f"A{i}", 10 * k + i, "CREDIT", "5.00", 86_400_000 * k + i) for i in range(3)]))[0]
+               for k in range(5)]
+    for name, (add, merge) in {"status": counts.STATUS_COUNTS, "day": counts.DAILY_OUTCOME_COUNTS,
+                               "flow": counts.HOURLY_NET_FLOW, "latest": counts.COALESCED_UPDATES}.items():
+        root = os.path.join(scratch_dir, name)
+        for batch_id in (0, 1, 1, 2, 3, 3, 4):
+            counts.write_share(add(ledgers[batch_id]), batch_id, root, merge, merge_every=2)
+            counts.read_report(spark, root, merge).count()
+        every = ledgers[0]
+        for ledger in ledgers[1:]:
+            every = every.unionByName(ledger)
+        found, expected = counts.read_report(spark, root, merge), add(every)
+        assert sorted(map(tuple, found.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def _log_rows(spark):
+    """Made-up records of one account, two of them in the same millisecond."""
+    rows = [("A", "CREDIT", 10, 1_000_000), ("A", "DEBIT", 3, 2_000_400), ("A", "CREDIT", 4, 2_000_100), ("B", "CREDIT", 1, 5)]
+    payload = '{"account_id":"%s","transaction_id":"T%d","transaction_type":"%s","value":%d,"processed_timestamp":7}'
+    return spark.createDataFrame([(payload % (a, i, kind, value), i, t) for i, (a, kind, value, t) in enumerate(rows)],
+                                 "value string, offset long, t long").selectExpr(
+        "cast('k' as binary) as key", "cast(value as binary) as value", "'account-transactions' as topic",
+        "cast(9 - offset as int) as partition", "offset", "timestamp_micros(t) as timestamp")
+
+
+def test_newest_balance_record_holds_the_final_state(spark, scratch_dir):
+    data, work = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "work")
+    _log_rows(spark).write.parquet(f"{data}/txn_log.parquet")
+    topics.settle_topic(spark, data, work_dir=work)
+    replayed = {k: f"{work}/stream/{k}" for k in ("ledger", "quarantine", "ledger_log", "balance_log")}
+    logs.settle_topic(spark.readStream.schema(_log_rows(spark).schema).parquet(f"{data}/txn_log.parquet"),
+                      f"{work}/checkpoint", replayed)
+    for log in (read_log(spark, f"{work}/account-balance"), read_batches(spark, replayed["balance_log"])):
+        newest = topics.latest_per_key(log).select(F.col("value").cast("string").alias("v")).collect()
+        assert {(r.v.split('"')[3], float(r.v.split('current_balance":')[1].split(",")[0])) for r in newest} == \
+            {("A", 11.0), ("B", 1.0)}
+
+
+def test_accounts_open_from_stored_balances(spark, scratch_dir):
+    txns = txn_frame(spark, _rows())
+    ids = [r[0] for r in txns.select("account_id").filter("account_id is not null").distinct().collect()]
+    stored = spark.createDataFrame([(a, 100 * i, 5, 10 * i) for i, a in enumerate(sorted(ids)[::2])],
+                                   "account_id string, cents long, last_update_timestamp long, last_transaction_update_id long"
+                                   ).selectExpr("account_id", "cast(cents / 100 as decimal(18,2)) as current_balance",
+                                                "last_update_timestamp", "last_transaction_update_id")
+    stored.write.parquet(f"{scratch_dir}/stored")
+    opening = spark.readStream.schema(stored.schema).parquet(f"{scratch_dir}/stored")
+    replay.replay(txns, F.col("seq"), f"{scratch_dir}/landing", lambda rows: run_stream(
+        settle_stream(rows, opening=opening), f"{scratch_dir}/checkpoint",
+        lambda b, i: write_micro_batch(b, i, {"ledger": decisions}, {"ledger": f"{scratch_dir}/ledger"})))
+    expected, _ = settle(txns, opening=stored)
+    found = read_batches(spark, f"{scratch_dir}/ledger").select(*expected.columns)
+    assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+
+
+def test_a_stream_can_run_until_stopped(spark, scratch_dir):
+    txns = txn_frame(spark, _rows())
+    txns.write.parquet(f"{scratch_dir}/landing")
+    query = run_stream(settle_stream(spark.readStream.schema(txns.schema).parquet(f"{scratch_dir}/landing")),
+                       f"{scratch_dir}/checkpoint", lambda b, i: b.write.format("noop").mode("append").save(), every="1 second")
+    assert query.isActive
+    query.processAllAvailable()
+    query.stop()
