@@ -132,13 +132,15 @@ def learn(texts: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 def score(spark: SparkSession, model: NeighbourVote, text: Column) -> Column:
     """The model's score of each text as a column."""
-    shared = spark.sparkContext.broadcast(model)
+    # arrays, as workers need no installed copy of this package
+    shared = spark.sparkContext.broadcast((model.basis, model.vectors, model.labels))
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        vote = NeighbourVote(*shared.value)
         for texts in batches:
             rows = [patterns(t) for t in texts]
-            yield pd.Series(shared.value.score(np.stack(rows)) if rows else [], dtype="float64")
+            yield pd.Series(vote.score(np.stack(rows)) if rows else [], dtype="float64")
 
     return scored(text)
 

@@ -185,10 +185,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with the row of the smallest id of each near-duplicate group; same columns."""
-    found = near_duplicates(docs, id_col, text_col, shingle, radius)
-    named = found.filter(F.col(id_col).eqNullSafe(F.col("component_id")))
-    return retain(docs, named, {id_col: F.col(id_col)})
+    """``docs`` with the row of the smallest id of each near-duplicate group; same columns.
+
+    Null ids come last. Rows that share an id but not the text are told apart.
+    """
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    found = near_duplicates(docs.select(place.alias("_place"), F.col(text_col).alias("_text")), "_place", "_text", shingle, radius)
+    return retain(docs, found.filter(F.col("_place") == F.col("component_id")), {"_place": place})
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

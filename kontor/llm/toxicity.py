@@ -1,10 +1,10 @@
 """Toxicity scores by a chain of linear classifiers.
 
-Categories are predicted one after the other. Each classifier reads how much of a
-text its telling marks make up, and what the classifiers before it said, so that a category
-which often goes with an earlier one profits from it. What the earlier ones said of a
-text in training comes from models that had not seen that text (out-of-fold), as they
-would otherwise look more reliable than they are.
+Categories are predicted one after the other. Each classifier reads how much of a text
+its telling marks make up, and what the classifiers before it said, so that a category
+which often goes with an earlier one profits from it. In training, what the earlier ones
+said of a text comes from models that had not seen it (out-of-fold), as they would
+otherwise look more reliable than they are.
 
 Marks are words, their first letters (which catch inflected and compound forms) and
 runs of symbols. The telling ones are chosen by how surely their share differs
@@ -156,12 +156,14 @@ def learn(texts: DataFrame, labels: DataFrame, categories: Sequence[str], id_col
 
 def score(spark: SparkSession, chain: Chain, text: Column) -> Column:
     """An array with the probability of each of the chain's categories."""
-    shared = spark.sparkContext.broadcast(chain)
+    # plain values, as workers need no installed copy of this package
+    shared = spark.sparkContext.broadcast((chain.categories, chain.columns, chain.weights))
 
     @F.pandas_udf("array<double>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = Chain(*shared.value)
         for texts in batches:
-            yield pd.Series(list(shared.value.score(texts.tolist())), dtype="object")
+            yield pd.Series(list(known.score(texts.tolist())), dtype="object")
 
     return scored(text)
 
@@ -182,7 +184,7 @@ def toxicity(docs: DataFrame, chain: Chain, id_col: str = "doc_id", text_col: st
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its scores: first for being junk, then for being toxic."""
+    """Every document with its toxicity, predicted after and with the help of its being junk."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
-    return toxicity(docs, learn(docs, labels, ["junk", "toxic"]))
+    return toxicity(docs, learn(docs, labels, ["junk", "toxic"])).select("doc_id", "toxic", "toxic_score", "junk_score")

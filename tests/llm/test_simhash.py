@@ -76,4 +76,6 @@ def test_odd_rows(documents):
     left = simhash.drop_near_duplicates(docs)
     assert left.schema == docs.schema
     assert sorted(r.doc_id for r in left.collect()) == [2, 3, 7, 11]
+    same_id = simhash.drop_near_duplicates(documents([(1, "one text about ships"), (1, "another text on trees"), (None, None)]))
+    assert same_id.count() == 3
     assert simhash.near_duplicates(documents([])).count() == 0
