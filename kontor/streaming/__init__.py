@@ -1,3 +1,3 @@
 """Structured Streaming jobs: settlement with per-account state (``settle``),
-ingest, end-to-end topic settlement and compaction (``logs``), and running
-aggregates over the settled ledger stream (``counts``)."""
+ingest, end-to-end topic settlement and compaction (``logs``), reports kept per
+micro-batch (``counts``), and stored tables replayed as streams (``replay``)."""
