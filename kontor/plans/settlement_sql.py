@@ -257,7 +257,7 @@ FROM account_txns
 SETTLE_EVENTS_SQL = """
 WITH RECURSIVE mapped AS (
   SELECT 'ACC_' || CAST(user_id AS VARCHAR) AS account_id,
-         'TXN_' || lpad(CAST(event_id AS VARCHAR), greatest(10, length(CAST(event_id AS VARCHAR))), '0') AS transaction_id,
+         'TXN_' || lpad(CAST(event_id AS VARCHAR), CAST(greatest(10, length(CAST(event_id AS VARCHAR))) AS INTEGER), '0') AS transaction_id,
          CASE WHEN event_type IN ('signup', 'click') THEN 'CREDIT'
               WHEN event_type IN ('purchase', 'view') THEN 'DEBIT' END AS transaction_type,
          CAST(round(value * 100) AS BIGINT) AS cents,
