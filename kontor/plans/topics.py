@@ -198,19 +198,15 @@ def enforce_topic_policies(spark: SparkSession, data_dir: str, as_of: dt.datetim
     policies = F.broadcast(read_table(spark, data_dir, POLICIES).select("topic", "cleanup_policy", "retention_ms"))
     tagged = logs.join(policies, "topic", "left")
     cutoff = F.timestamp_micros(F.lit(_micros(as_of)) - F.col("retention_ms") * F.lit(1000))
-    kept_delete = tagged.filter(
-        (F.col("cleanup_policy") == F.lit("delete"))
-        & (F.col("retention_ms").isNull() | (F.col("timestamp") >= cutoff)))
-    kept_other = tagged.filter(F.col("cleanup_policy").isNull()
-                               | ~F.col("cleanup_policy").isin("delete", "compact"))
+    policy = F.coalesce("cleanup_policy", F.lit("none"))
+    expired = (policy == "delete") & F.coalesce(F.col("timestamp") < cutoff, F.lit(False))
+    kept = tagged.filter((policy != "compact") & ~expired).select("topic", "partition", "offset")
     compact = tagged.filter(F.col("cleanup_policy") == F.lit("compact"))
     newest = (compact.groupBy("topic", "key")
               .agg(F.max_by(F.struct("partition", "offset", "tomb"), F.struct(*RECORD_ORDER)).alias("_r"))
               .filter(~F.col("_r.tomb"))
               .select("topic", "_r.partition", "_r.offset"))
-    return (kept_delete.select("topic", "partition", "offset")
-            .unionByName(kept_other.select("topic", "partition", "offset"))
-            .unionByName(newest))
+    return kept.unionByName(newest)
 
 
 # ---------------------------------------------------------------- audits
