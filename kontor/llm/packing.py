@@ -86,13 +86,13 @@ def encoder(ranks_path: str) -> tiktoken.Encoding:
 
 def _tokenized(ranks_path: str):
     def run(batches):
-        encode = encoder(ranks_path).encode_to_numpy
+        encode = encoder(ranks_path).encode_ordinary
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
-                tokens = [np.append(encode(text or "", disallowed_special=()), END).astype("<u4")
-                          for text in part.column(1).to_pylist()]
-                counts = np.stack([np.bincount(t % BUCKETS, minlength=BUCKETS) for t in tokens])
+                tokens = [np.array([*encode(text or ""), END], "<u4") for text in part.column(1).to_pylist()]
+                # the lowest byte of an id is its bucket
+                counts = np.stack([np.bincount(t.view(np.uint8)[::4], minlength=BUCKETS) for t in tokens])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([t.tobytes() for t in tokens], pa.binary()),
                      pa.array(curve_position(counts), pa.int64())], names=["_id", "_tokens", "_curve"])
