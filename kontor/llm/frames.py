@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kontor.session import checkpoint_root, new_work_dir
-from kontor.sources.tables import write_table
 
 SLOTS = 1 << 20
 SALTS = 16
@@ -31,8 +30,9 @@ def pin(df: DataFrame) -> DataFrame:
 
 def store(df: DataFrame, name: str) -> DataFrame:
     """:func:`pin` for large rows: a compressed table below the shared folder."""
-    spark = df.sparkSession
-    return spark.read.parquet(write_table(df, new_work_dir(spark, name), replace=True))
+    path = new_work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def slot(*keys: str) -> Column:
