@@ -5,8 +5,9 @@ large part of a host's pages belongs to the site's template and not to the artic
 What differs from page to page and is still no article (menus, adverts, forms, reader
 comments) is known by its tag or by the words of its class, id and role.
 
-Hashes are counted per host in Spark. A host's template holds few subtrees by its
-definition, so pages meet it without being shuffled.
+Copies of a page repeat its article as well, so pages with the same text count as one.
+Hashes are counted per host in Spark. Each page is parsed once; only those that hold a
+part of a template are read again, with the hashes of the parts to leave out.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm.frames import join_few, pin
+from kontor.llm.frames import join_few, pin, split_by_keys, store
 from kontor.sources.tables import read_table
 
-#: A subtree is a template's if it stands in this share of a host's pages, and in this many pages.
+#: A subtree is a template's if it stands in this share of a host's different pages, and in this many.
 SHARE = 0.5
 PAGES = 10
 
@@ -31,6 +32,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split())
+#: Elements that hold the article. They are never part of a template.
+WHOLE = frozenset("html body main article".split())
 #: Elements that never hold article text.
 ASIDE = frozenset("""head title nav footer aside form script style noscript template iframe object svg math canvas
     audio video map button select textarea input dialog menu""".split())
@@ -135,16 +138,19 @@ def _walk(root: Element, skip) -> list[Element | str | None]:
     return found
 
 
-def subtrees(html: str | None) -> set[bytes]:
+def subtrees(root: Element) -> set[bytes]:
     """Hashes of a page's elements that hold text and may belong to a template."""
-    return {n.digest for n in _walk(parse(html), lambda n: n.beside)
-            if isinstance(n, Element) and len(n.digest) == 16 and any(n.children)}
+    return {n.digest for n in _walk(root, lambda n: n.beside)
+            if isinstance(n, Element) and len(n.digest) == 16 and any(n.children) and n.tag not in WHOLE}
 
 
 def main_text(html: str | None, template: frozenset[bytes]) -> str:
     """The article's text: one line per block, white space within it made one space."""
-    skip = lambda n: n.beside or n.digest in template
-    root = parse(html)
+    return _article(parse(html), template)
+
+
+def _article(root: Element, template: frozenset[bytes]) -> str:
+    skip = lambda n: n.beside or n.digest in template and n.tag not in WHOLE
     elements = [n for n in _walk(root, skip) if isinstance(n, Element)]
     for tag in ("article", "main"):
         if parts := [n for n in elements if n.tag == tag]:
@@ -169,18 +175,24 @@ def host(url: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
 
 
-def _page_subtrees(batches):
+def _parsed(batches):
     for batch in batches:
-        for where, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            if found := subtrees(html):
-                yield pa.RecordBatch.from_arrays([pa.array([where] * len(found)), pa.array(list(found), pa.binary())],
-                                                 names=["_host", "_subtree"])
-
-
-def _page_texts(batches):
+        *kept, pages = batch.columns
+        texts, contents, found = [], [], []
+        for html in pages.to_pylist():
+            root = parse(html)
+            texts.append(_article(root, frozenset()))
+            contents.append(xxhash.xxh3_128_digest(texts[-1].encode("utf-8", "surrogatepass")))
+            found.append(list(subtrees(root)))
+        yield pa.RecordBatch.from_arrays(
+            [*kept, pa.array(texts, pa.string()), pa.array(contents, pa.binary()), pa.array(found, pa.list_(pa.binary()))],
+            names=[*batch.schema.names[:-1], "_text", "_content", "_subtrees"])
+
+
+def _without_template(batches):
     for batch in batches:
         *kept, pages, templates = batch.columns
-        texts = [main_text(h, frozenset(t)) for h, t in zip(pages.to_pylist(), templates.to_pylist())]
+        texts = [main_text(h, frozenset(t or ())) for h, t in zip(pages.to_pylist(), templates.to_pylist())]
         yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string())],
                                          names=[*batch.schema.names[:-2], "_text"])
 
@@ -190,24 +202,30 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
 
     Returns one row per input row: ``id_col``, ``url_col``, ``text`` (empty if the page
     has none or its html is null) and ``n_chars``. Pages without a host count as one
-    host. Repeated rows count as pages of their own. Other columns are not read; an
-    empty table gives an empty result.
+    host. Pages of a host with the same text count as one page of its template. Other
+    columns are not read; an empty table gives an empty result.
     """
     hosted = pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("_url"), host(url_col).alias("_host"),
-                          F.col(html_col).alias("_html"))
-    sizes = hosted.groupBy("_host").agg(F.count(F.lit(1)).alias("_pages"))
-    counts = (hosted.select("_host", "_html").mapInArrow(_page_subtrees, "_host string, _subtree binary")
-              .groupBy("_host", "_subtree").count())
-    repeated = (counts.filter(F.col("count") >= PAGES).join(sizes, "_host")
-                .filter(F.col("count") >= SHARE * F.col("_pages"))
-                .groupBy("_host").agg(F.collect_list("_subtree").alias("_template")))
-    templates = pin(sizes.join(repeated, "_host", "left")
-                    .select("_host", F.coalesce("_template", F.array().cast("array<binary>")).alias("_template")))
+                          F.xxhash64(host(url_col), html_col).alias("_page"), F.col(html_col).alias("_html"))
     id_type, url_type = (pages.schema[c].dataType.simpleString() for c in (id_col, url_col))
-    texts = (join_few(hosted, templates, "_host", "_id").select("_id", "_url", "_html", "_template")
-             .mapInArrow(_page_texts, f"_id {id_type}, _url {url_type}, _text string"))
-    return texts.select(F.col("_id").alias(id_col), F.col("_url").alias(url_col), F.col("_text").alias("text"),
-                        F.length("_text").cast("long").alias("n_chars"))
+    row = f"_id {id_type}, _url {url_type}"
+    parsed = store(hosted.mapInArrow(_parsed, f"{row}, _host string, _page long, _text string, _content binary, "
+                                              "_subtrees array<binary>"), "pages")
+    sizes = parsed.select("_host", "_content").distinct().groupBy("_host").agg(F.count(F.lit(1)).alias("_pages"))
+    parts = parsed.select("_host", "_page", "_content", F.explode("_subtrees").alias("_subtree")).withColumn(
+        "_part", F.xxhash64("_host", "_subtree"))
+    counts = (parts.select("_host", "_part", "_content").distinct().groupBy("_host", "_part")
+              .agg(F.count(F.lit(1)).alias("_times")).filter(F.col("_times") >= PAGES))
+    template = pin(counts.join(sizes, "_host").filter(F.col("_times") >= SHARE * F.col("_pages")).select("_part"))
+    touched = pin(join_few(parts.select("_page", "_part", "_subtree"), template, "_part", "_page")
+                  .groupBy("_page").agg(F.collect_set("_subtree").alias("_template")))
+    again, _ = split_by_keys(hosted, touched, "_page")
+    _, done = split_by_keys(parsed, touched, "_page")
+    cleaned = (again.join(touched, "_page", "left").select("_id", "_url", "_html", "_template")
+               .mapInArrow(_without_template, f"{row}, _text string"))
+    return done.select("_id", "_url", "_text").union(cleaned).select(
+        F.col("_id").alias(id_col), F.col("_url").alias(url_col), F.col("_text").alias("text"),
+        F.length("_text").cast("long").alias("n_chars"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

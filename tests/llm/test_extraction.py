@@ -40,6 +40,14 @@ def test_what_a_site_repeats_is_removed(spark):
     assert found[101] == "Welcome to our site\nOther 1"
 
 
+def test_copies_of_a_page_keep_their_article(spark):
+    story = "<div><p>The same story.</p><p>Told at many addresses.</p></div>"
+    rows = [(i, f"http://h/?v={i}", f"<body><script>track({i})</script><div class=ad>{i}</div>{story}</body>") for i in range(12)]
+    rows += [(100 + i, f"http://g/{i}", f"<body><nav>{i}</nav><article>{story}</article></body>") for i in range(12)]
+    found = extraction.extract(pages(spark, rows)).collect()
+    assert len(found) == 24 and {r.text for r in found} == {"The same story.\nTold at many addresses."}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "no url", ""), (2, "no url", ""), (None, "//h/x", ARTICLE), (5, "http://h/", "<p>" + "w " * 200_000)]
     found = extraction.extract(pages(spark, rows)).collect()
