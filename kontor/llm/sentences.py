@@ -3,6 +3,9 @@
 Every run of ``run`` sentences in a row is hashed. Where a run stands more than once in
 the corpus, its first place stays and the sentences of all other places are removed.
 Single sentences may repeat freely, so headings and set phrases survive.
+
+Long sentences count as several: they are split before words that the text around them
+chooses, so a passage is split alike wherever it stands, whatever it is joined to.
 """
 
 from __future__ import annotations
@@ -15,13 +18,20 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm.frames import join_groups, pin
+from kontor.llm.frames import join_groups, pin, split_by_keys, store
 from kontor.sources.tables import read_table
 
 RUN = 2
 #: Shorter runs, such as two exclamations, may repeat by chance and are left alone.
 RUN_CHARS = 40
 
+#: Sentences of more words are split. In any ``WINDOW`` words of them one is chosen to start a part, so that every
+#: passage of over 50 words holds two whole parts or sentences.
+LONG = 16
+WINDOW = 8
+#: A text of more words that has no place to split at is a run by itself.
+PASSAGE = 50
+
 #: White space after a sentence's last mark, or any that holds a line break.
 _GAP = re.compile(r"(\s*\n\s*|(?<=[.!?…])\s+|(?<=[。！？])\s*)")
 
@@ -32,15 +42,71 @@ def split_sentences(text: str) -> tuple[list[str], list[str]]:
     return parts[::2], [*parts[1::2], ""]
 
 
-def run_hashes(sentences: list[str], run: int, run_chars: int = RUN_CHARS) -> tuple[list[int], list[bytes]]:
-    """Place and hash of each run of sentences that is long enough."""
-    places, hashes = [], []
-    for i in range(len(sentences) - run + 1):
-        span = "\n".join(sentences[i:i + run])
-        if len(span) >= run_chars:
-            places.append(i)
-            hashes.append(xxhash.xxh3_64_digest(span.encode("utf-8", "surrogatepass")))
-    return places, hashes
+def _word_starts(codes: np.ndarray) -> np.ndarray:
+    """Where words start. Every Chinese or Japanese character is one."""
+    space = (codes <= 32) | (codes == 0xA0) | (codes == 0x3000)
+    after_space = np.concatenate([[True], space[:-1]])
+    return np.flatnonzero(~space & (after_space | (codes >= 0x3040) & (codes <= 0x9FFF)))
+
+
+def _cuts(text: str, starts: np.ndarray) -> np.ndarray:
+    """Positions within long sentences at which a part starts; ``starts`` has those of the sentences."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    words = _word_starts(codes)
+    sentence = np.searchsorted(starts, words, "right") - 1
+    long = np.bincount(sentence, minlength=len(starts)) > LONG
+    words, sentence = words[long[sentence]], sentence[long[sentence]]
+    if not len(words):
+        return words
+    padded = np.concatenate([codes, np.zeros(8, np.uint32)]).astype(np.uint64)
+    value = np.zeros(len(words), np.uint64)
+    for k in range(8):
+        value = (value ^ padded[words + k]) * np.uint64(0x9E3779B97F4A7C15)
+        value ^= value >> np.uint64(29)
+    windows = np.lib.stride_tricks.sliding_window_view(value, WINDOW)
+    lowest = WINDOW - 1 - windows[:, ::-1].argmin(axis=1)
+    first = np.arange(len(windows))
+    # one word said over and over gives no place to choose
+    inside = (sentence[first] == sentence[first + WINDOW - 1]) & (windows.min(axis=1) < windows.max(axis=1))
+    chosen = np.unique((first + lowest)[inside])
+    return words[chosen[(chosen > 0) & (sentence[chosen] == sentence[chosen - 1])]]
+
+
+def split_parts(text: str) -> tuple[list[str], list[str], list[int]]:
+    """Sentences, long ones in parts; the white space after each; and the number of the sentence it is from."""
+    sentences, gaps = split_sentences(text)
+    if max(map(len, sentences)) <= 2 * LONG:
+        return sentences, gaps, list(range(len(sentences)))
+    ends = np.cumsum([len(s) + len(g) for s, g in zip(sentences, gaps)])
+    cuts = _cuts(text, np.concatenate([[0], ends[:-1]])).tolist()
+    parts, spaces, numbers, at, k = [], [], [], 0, 0
+    for i, (sentence, gap) in enumerate(zip(sentences, gaps)):
+        end = at + len(sentence)
+        while k < len(cuts) and cuts[k] < end:
+            piece = text[at:cuts[k]]
+            parts.append(piece.rstrip())
+            spaces.append(piece[len(parts[-1]):])
+            numbers.append(i)
+            at, k = cuts[k], k + 1
+        parts.append(text[at:end])
+        spaces.append(gap)
+        numbers.append(i)
+        at = end + len(gap)
+    return parts, spaces, numbers
+
+
+def runs_of(parts: list[str], run: int, run_chars: int = RUN_CHARS) -> list[tuple[int, int]]:
+    """First and last place (exclusive) of each run of parts that is long enough."""
+    n = len(parts)
+    if n < run:
+        return [(0, n)] if len(" ".join(parts).split()) > PASSAGE else []
+    return [(i, i + run) for i in range(n - run + 1) if len("\n".join(parts[i:i + run])) >= run_chars]
+
+
+def run_hashes(parts: list[str], run: int, run_chars: int = RUN_CHARS) -> list[bytes]:
+    """The hash of each of :func:`runs_of`."""
+    return [xxhash.xxh3_64_digest("\n".join(parts[i:end]).encode("utf-8", "surrogatepass"))
+            for i, end in runs_of(parts, run, run_chars)]
 
 
 def _runs(run: int, run_chars: int):
@@ -48,10 +114,10 @@ def _runs(run: int, run_chars: int):
         for batch in batches:
             places, hashes, rows = [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                place, digest = run_hashes(split_sentences(text)[0], run, run_chars)
-                places += place
-                hashes += digest
-                rows += [row] * len(place)
+                digests = run_hashes(split_parts(text)[0], run, run_chars)
+                places += range(len(digests))
+                hashes += digests
+                rows += [row] * len(digests)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()),
                  pa.array(np.frombuffer(b"".join(hashes), np.int64))], names=["_doc", "_place", "_run"])
@@ -59,20 +125,21 @@ def _runs(run: int, run_chars: int):
     return found
 
 
-def without_runs(text: str, places: list[int] | None, run: int) -> tuple[str, int, int]:
-    """The text without the sentences of the runs at ``places``, all its sentences, and those removed."""
-    sentences, gaps = split_sentences(text)
-    gone = {i + k for i in places or () for k in range(run)}
-    if not gone:
-        return text, len(sentences), 0
-    left = "".join(s + g for i, (s, g) in enumerate(zip(sentences, gaps)) if i not in gone)
-    return left.strip(), len(sentences), len(gone)
+def without_runs(text: str, places: list[int] | None, run: int, run_chars: int = RUN_CHARS) -> tuple[str, int, int]:
+    """The text without the runs numbered ``places``, all its sentences, and those that lost text."""
+    if not places:
+        return text, len(split_sentences(text)[0]), 0
+    parts, gaps, numbers = split_parts(text)
+    runs = runs_of(parts, run, run_chars)
+    gone = {k for place in places for k in range(*runs[place])}
+    left = "".join(p + g for i, (p, g) in enumerate(zip(parts, gaps)) if i not in gone)
+    return left.strip(), numbers[-1] + 1, len({numbers[k] for k in gone})
 
 
-def _cut(run: int):
+def _cut(run: int, run_chars: int):
     def cut(batches):
         for batch in batches:
-            done = [without_runs(t, p, run) for t, p in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            done = [without_runs(t, p, run, run_chars) for t, p in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
             text, total, gone = zip(*done)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(text, pa.string()), pa.array(total, pa.int64()), pa.array(gone, pa.int64())],
@@ -87,8 +154,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     The first place of a run is the one in the document with the smallest id (null
     comes first), then the earliest in the text. Returns one row per input row:
-    ``id_col``, ``text`` (what is left), ``n_sentences`` and ``n_removed``. Null
-    counts as empty. Rows that repeat both id and text are one document: they keep
+    ``id_col``, ``text`` (what is left), ``n_sentences`` and ``n_removed`` (sentences
+    removed whole or in part). Null counts as empty. Rows that repeat both id and text are one document: they keep
     the same sentences. Other columns are not read; an empty table gives an empty
     result.
     """
@@ -96,15 +163,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).alias("_id"), text.alias("_text"),
                         F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text")).alias("_doc"))
-    runs = pin(texts.select("_doc", "_text").mapInArrow(
-        _runs(run, run_chars), f"_doc struct<id: {id_type}, text: bigint>, _place int, _run long"))
-    repeated = runs.groupBy("_run").agg(F.count(F.lit(1)).alias("_times")).filter("_times > 1").select("_run")
-    again = pin(runs.join(repeated, "_run"))
+    runs = store(texts.select("_doc", "_text").mapInArrow(
+        _runs(run, run_chars), f"_doc struct<id: {id_type}, text: bigint>, _place int, _run long"), "runs")
+    repeated = pin(runs.groupBy("_run").agg(F.count(F.lit(1)).alias("_times")).filter("_times > 1").select("_run"))
+    again = store(split_by_keys(runs, repeated, "_run")[0].join(repeated, "_run"), "repeated_runs")
     first = again.groupBy("_run").agg(F.min(F.struct("_doc", "_place")).alias("_first"))
-    later = (join_groups(again, first, "_run", "_doc").filter(F.struct("_doc", "_place") != F.col("_first"))
-             .groupBy("_doc").agg(F.collect_set("_place").alias("_places")))
-    return (texts.join(later, "_doc", "left").select("_id", "_text", "_places")
-            .mapInArrow(_cut(run), f"_id {id_type}, text string, n_sentences long, n_removed long")
+    later = pin(join_groups(again, first, "_run", "_doc").filter(F.struct("_doc", "_place") != F.col("_first"))
+                .groupBy("_doc").agg(F.collect_set("_place").alias("_places")))
+    cut, whole = split_by_keys(texts, later, "_doc")
+    return (cut.join(later, "_doc", "left").select("_id", "_text", "_places")
+            .union(whole.select("_id", "_text", F.lit(None).cast("array<int>")))
+            .mapInArrow(_cut(run, run_chars), f"_id {id_type}, text string, n_sentences long, n_removed long")
             .withColumnRenamed("_id", id_col))
 
 
