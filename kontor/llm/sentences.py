@@ -11,6 +11,7 @@ chooses, so a passage is split alike wherever it stands, whatever it is joined t
 from __future__ import annotations
 
 import re
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from kontor.llm.frames import join_groups, pin, split_by_keys, store
 from kontor.sources.tables import read_table
 
 RUN = 2
-#: Shorter runs, such as two exclamations, may repeat by chance and are left alone.
+#: Shorter runs, such as two exclamations, may repeat by chance. They are extended by what follows.
 RUN_CHARS = 40
 
 #: Sentences of more words are split. In any ``WINDOW`` words of them one is chosen to start a part, so that every
@@ -96,11 +97,23 @@ def split_parts(text: str) -> tuple[list[str], list[str], list[int]]:
 
 
 def runs_of(parts: list[str], run: int, run_chars: int = RUN_CHARS) -> list[tuple[int, int]]:
-    """First and last place (exclusive) of each run of parts that is long enough."""
+    """First and last place (exclusive) of each run: ``run`` parts, and more until it has ``run_chars`` characters."""
     n = len(parts)
     if n < run:
         return [(0, n)] if len(" ".join(parts).split()) > PASSAGE else []
-    return [(i, i + run) for i in range(n - run + 1) if len("\n".join(parts[i:i + run])) >= run_chars]
+    at = [0, *accumulate(len(p) + 1 for p in parts)]
+    found, end = [], run
+    for i in range(n - run + 1):
+        end = max(end, i + run)
+        while end <= n and at[end] - at[i] - 1 < run_chars:
+            end += 1
+        if end > n:
+            break
+        found.append((i, end))
+    if found and found[-1][1] < n:
+        # the last parts are too short for a run of their own, so one reaches back from the end
+        found.append((found[-1][0], n))
+    return found
 
 
 def run_hashes(parts: list[str], run: int, run_chars: int = RUN_CHARS) -> list[bytes]:

@@ -97,6 +97,14 @@ def test_passages_of_odd_tables(documents):
     assert sentences.remove_repeated_passages(documents([])).count() == 0
 
 
+def test_passages_of_short_sentences_are_found(documents):
+    verse = "\n".join(f"Line {i}." for i in range(30))
+    signs = "".join(f"{c}山{c}水。" for c in "春夏秋冬日月星雨雪花鳥風雲石木火土金田川")
+    rows = [(1, verse), (2, f"Something of its own.\n{verse}"), (3, signs), (4, signs), (5, "No. No. No.")]
+    found = {r.doc_id: r.text for r in sentences.remove_repeated_passages(documents(rows)).collect()}
+    assert found == {1: verse, 2: "Something of its own.", 3: signs, 4: "", 5: "No. No. No."}
+
+
 def words(seed, n):
     pick = random.Random(seed)
     return " ".join("".join(pick.choice(LETTERS[:-1]) for _ in range(pick.randrange(2, 9))) for _ in range(n))
@@ -106,7 +114,7 @@ def test_passages_without_sentence_marks_are_found(documents):
     whole, part = words(1, 2000), words(2, 60)
     rows = [(1, whole), (2, whole), (3, f"{words(3, 30)} {part} {words(4, 25)}"), (4, f"{words(5, 7)} {part} {words(6, 40)}")]
     found = {r.doc_id: r for r in sentences.remove_repeated_passages(documents(rows)).collect()}
-    assert (found[1].text, found[3].text) == (whole, rows[2][1]) and len(found[2].text) < len(whole) / 2
+    assert (found[1].text, found[2].text, found[3].text) == (whole, "", rows[2][1])
     middle = " ".join(part.split()[20:40])
     assert middle not in found[4].text and (found[4].n_sentences, found[4].n_removed) == (1, 1)
     assert found[4].text.startswith(words(5, 7)) and found[4].text.endswith(words(6, 40))
