@@ -43,6 +43,18 @@ BESIDE = frozenset("""ad ads adbox advert adverts advertisement advertising spon
     header masthead topbar contentinfo footer notice notices cookie cookies consent gdpr popup modal overlay
     newsletter subscribe subscription signup login search share sharing social related recommended comment comments
     respond replies disqus discussion skip copyright""".split())
+#: Roles that say the same as the tags above.
+_ROLES = frozenset("navigation complementary contentinfo search form dialog alertdialog menu".split())
+#: Whole names that mark reader comments, and adverts, forms, notices and share buttons, within an article. Single
+#: words do not: "related-work" and "entry-header" belong to the text.
+_COMMENTS = re.compile(r"(?:(?:post|entry|article|user|reader|fb|wp|block)-)*(?:comments?|commentlist|disqus|respond)"
+                       r"(?:-(?:list|area|section|thread|form|box|body|wrapper|container|respond|content|author|meta|reply))*")
+_INSERTED = re.compile(r"(?:(?:google|gpt|dfp|js|inline|article|post|entry|top|bottom)-)*(?:ads?|adbox|adsbygoogle|adverts?|"
+                       r"advertisement|sponsored|promo)(?:-(?:box|slot|unit|banner|container|wrapper|block|label|content))*"
+                       r"|(?:newsletter|subscribe|signup)(?:-(?:form|box|signup|banner|container|wrapper|block))*"
+                       r"|(?:cookies?|gdpr)-(?:notice|consent|banner|bar|popup)"
+                       r"|(?:(?:social|post|entry|article)-)*(?:share|sharing)(?:-(?:buttons?|bar|links?|box|icons?))*")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A start tag of one of these ends an open paragraph.
 _ENDS_PARAGRAPH = BLOCKS - {"html", "body", "caption", "tbody", "td", "tfoot", "th", "thead", "tr", "legend", "summary"}
 #: A start tag ends an open element of its own kind, up to the container on the right.
@@ -54,10 +66,30 @@ _SIBLINGS = {"li": ("li", {"ul", "ol", "menu"}), "dt": ("dt dd", {"dl"}), "dd":
 class Element:
     """An element with its children, which are elements and texts in page order."""
 
-    __slots__ = ("tag", "beside", "children", "digest")
+    __slots__ = ("tag", "beside", "inside", "children", "digest")
 
-    def __init__(self, tag: str, beside: bool = False):
-        self.tag, self.beside, self.children, self.digest = tag, beside, [], b""
+    def __init__(self, tag: str, beside: bool = False, inside: bool = False):
+        self.tag, self.beside, self.inside, self.children, self.digest = tag, beside, inside, [], b""
+
+
+def _is_beside(tag: str, given: dict[str, str], inside: bool) -> bool:
+    """Whether an element is no part of the text; ``inside`` says that it stands in an article or main element."""
+    if tag in ASIDE or tag == "header" and not inside or "hidden" in given:
+        return True
+    if not given or tag in ("html", "body", "main"):
+        return False
+    names = [re.sub(r"[^a-z]+", "-", n).strip("-") for n in f"{given.get('class', '')} {given.get('role', '')}".lower().split()]
+    anchor = re.sub(r"[^a-z]+", "-", given.get("id", "").lower()).strip("-")
+    # headings and sections carry ids made from their titles
+    if tag not in _HEADINGS and (tag != "section" and "section" not in names or _COMMENTS.fullmatch(anchor)):
+        names.append(anchor)
+    words = {w for n in names for w in n.split("-")}
+    if tag == "article":
+        return bool(words & {"comment", "comments"})
+    if not inside:
+        return bool(words & BESIDE)
+    return given.get("role", "").lower() in _ROLES or any(
+        _INSERTED.fullmatch(n) or tag in BLOCKS and _COMMENTS.fullmatch(n) for n in names)
 
 
 class _Tree(HTMLParser):
@@ -75,11 +107,8 @@ class _Tree(HTMLParser):
             kinds, within = _SIBLINGS[tag]
             self._end(set(kinds.split()), within)
         given = {k: v or "" for k, v in attrs}
-        words = set(re.split(r"[^a-z]+", " ".join(given.get(k, "") for k in ("class", "id", "role")).lower()))
-        in_article = tag == "header" and any(e.tag in ("article", "main") for e in self.open)
-        element = Element(tag, tag in ASIDE or tag == "header" and not in_article or "hidden" in given
-                          or tag not in ("html", "body", "article", "main") and bool(words & BESIDE)
-                          or tag == "article" and bool(words & {"comment", "comments"}))
+        inside = self.open[-1].inside or self.open[-1].tag in ("article", "main")
+        element = Element(tag, _is_beside(tag, given, inside), inside)
         self.open[-1].children.append(element)
         if tag in VOID:
             element.digest = tag.encode()

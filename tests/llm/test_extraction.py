@@ -24,6 +24,13 @@ def test_broken_and_odd_pages():
     assert main_text("<article>a<article>b</article></article><article class=comment>c</article>", frozenset()) == "a\nb"
 
 
+def test_names_inside_an_article_do_not_drop_its_text():
+    page = ("<article><div class='entry-header'><h1>Title</h1></div><h2 id='related-work'>Related work</h2><p>Text"
+            "<section id='discussion'><p>We discuss</section><pre><span class='hljs-comment'># code</span></pre>"
+            "<div class='comment-list'>Nice!</div><div id='ad-slot-3'>Buy</div></article>")
+    assert main_text(page, frozenset()).split("\n") == ["Title", "Related work", "Text", "We discuss", "# code"]
+
+
 def pages(spark, rows):
     schema = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
                            T.StructField("html", T.StringType()), T.StructField("text", T.StringType())])
