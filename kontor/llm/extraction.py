@@ -180,13 +180,36 @@ def main_text(html: str | None, template: frozenset[bytes]) -> str:
 
 def _article(root: Element, template: frozenset[bytes]) -> str:
     skip = lambda n: n.beside or n.digest in template and n.tag not in WHOLE
-    elements = [n for n in _walk(root, skip) if isinstance(n, Element)]
-    for tag in ("article", "main"):
-        if parts := [n for n in elements if n.tag == tag]:
-            inner = {id(c) for p in parts for c in _walk(p, skip)[1:] if isinstance(c, Element)}
-            root = Element("")
-            root.children = [p for p in parts if id(p) not in inner]
-            break
+    if text := _text(main := _outermost(root, ("main",), skip), skip):
+        root = main
+    else:
+        text = _text(root, skip)
+    articles = _outermost(root, ("article",), skip)
+    if 2 * len(_text(articles, skip)) <= len(text):
+        return text
+    if not _outermost(articles, ("h1",), skip).children:
+        # the title stands above the article
+        parts = _outermost(root, ("article", "h1"), skip).children
+        above = next(i for i, p in enumerate(parts) if p.tag == "article")
+        articles.children = parts[:above] + articles.children
+    return _text(articles, skip)
+
+
+def _outermost(root: Element, tags: tuple[str, ...], skip) -> Element:
+    """An element that holds those with one of the tags, without the ones that lie in another."""
+    found, waiting = Element(""), [root]
+    while waiting:
+        node = waiting.pop()
+        if not isinstance(node, Element) or skip(node):
+            continue
+        if node.tag in tags:
+            found.children.append(node)
+        else:
+            waiting.extend(reversed(node.children))
+    return found
+
+
+def _text(root: Element, skip) -> str:
     lines, line = [], []
     for node in [*_walk(root, skip), None]:
         if isinstance(node, str):

@@ -31,6 +31,14 @@ def test_names_inside_an_article_do_not_drop_its_text():
     assert main_text(page, frozenset()).split("\n") == ["Title", "Related work", "Text", "We discuss", "# code"]
 
 
+def test_a_teaser_does_not_replace_the_text():
+    teaser = "<article><h3>Read next</h3></article>"
+    assert main_text(f"<main><h1>Title</h1><div>A long text of its own.</div>{teaser}</main>", frozenset()) == (
+        "Title\nA long text of its own.\nRead next")
+    assert main_text("<main><h1>Title</h1><article><p>The whole text.</article><p>More</main>", frozenset()) == (
+        "Title\nThe whole text.")
+
+
 def pages(spark, rows):
     schema = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
                            T.StructField("html", T.StringType()), T.StructField("text", T.StringType())])
