@@ -1,7 +1,7 @@
 """Main text of web pages, by removing what a site repeats.
 
 Every element of a page is hashed with all it holds. A subtree whose hash stands in a
-large part of a host's pages belongs to the site's template and not to the article.
+number of a host's pages belongs to the site's template and not to the article.
 What differs from page to page and is still no article (menus, adverts, forms, reader
 comments) is known by its tag or by the words of its class, id and role.
 
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from kontor.llm.frames import join_few, pin, split_by_keys, store
 from kontor.sources.tables import read_table
 
-#: A subtree is a template's if it stands in this share of a host's different pages, and in this many.
+#: A subtree is a template's if it stands in this many different pages of a host. Within article and main elements,
+#: where stock paragraphs recur, it must stand in this share of them too.
 SHARE = 0.5
 PAGES = 10
 
@@ -68,6 +69,11 @@ class Element:
 
     __slots__ = ("tag", "beside", "inside", "children", "digest")
 
+    @property
+    def mark(self) -> bytes:
+        """The hash, with a byte more within an article or main element, where text may recur."""
+        return self.digest + b"+" if self.inside else self.digest
+
     def __init__(self, tag: str, beside: bool = False, inside: bool = False):
         self.tag, self.beside, self.inside, self.children, self.digest = tag, beside, inside, [], b""
 
@@ -169,7 +175,7 @@ def _walk(root: Element, skip) -> list[Element | str | None]:
 
 def subtrees(root: Element) -> set[bytes]:
     """Hashes of a page's elements that hold text and may belong to a template."""
-    return {n.digest for n in _walk(root, lambda n: n.beside)
+    return {n.mark for n in _walk(root, lambda n: n.beside)
             if isinstance(n, Element) and len(n.digest) == 16 and any(n.children) and n.tag not in WHOLE}
 
 
@@ -179,7 +185,7 @@ def main_text(html: str | None, template: frozenset[bytes]) -> str:
 
 
 def _article(root: Element, template: frozenset[bytes]) -> str:
-    skip = lambda n: n.beside or n.digest in template and n.tag not in WHOLE
+    skip = lambda n: n.beside or template and n.mark in template and n.tag not in WHOLE
     if text := _text(main := _outermost(root, ("main",), skip), skip):
         root = main
     else:
@@ -265,10 +271,10 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
                                               "_subtrees array<binary>"), "pages")
     sizes = parsed.select("_host", "_content").distinct().groupBy("_host").agg(F.count(F.lit(1)).alias("_pages"))
     parts = parsed.select("_host", "_page", "_content", F.explode("_subtrees").alias("_subtree")).withColumn(
-        "_part", F.xxhash64("_host", "_subtree"))
-    counts = (parts.select("_host", "_part", "_content").distinct().groupBy("_host", "_part")
+        "_part", F.xxhash64("_host", "_subtree")).withColumn("_inside", F.length("_subtree") > 16)
+    counts = (parts.select("_host", "_part", "_inside", "_content").distinct().groupBy("_host", "_part", "_inside")
               .agg(F.count(F.lit(1)).alias("_times")).filter(F.col("_times") >= PAGES))
-    template = pin(counts.join(sizes, "_host").filter(F.col("_times") >= SHARE * F.col("_pages")).select("_part"))
+    template = pin(counts.join(sizes, "_host").filter(~F.col("_inside") | (F.col("_times") >= SHARE * F.col("_pages"))).select("_part"))
     touched = pin(join_few(parts.select("_page", "_part", "_subtree"), template, "_part", "_page")
                   .groupBy("_page").agg(F.collect_set("_subtree").alias("_template")))
     again, _ = split_by_keys(hosted, touched, "_page")

@@ -63,6 +63,14 @@ def test_copies_of_a_page_keep_their_article(spark):
     assert len(found) == 24 and {r.text for r in found} == {"The same story.\nTold at many addresses."}
 
 
+def test_a_notice_on_some_pages_of_a_large_host_is_removed(spark):
+    notice, stock = "<div>Closed on Sunday</div>", "<p>All rights are hers.</p>"
+    rows = [(i, f"http://h/{i}", f"<body><main><p>Story {i}</p>{stock if i % 4 == 0 else ''}</main></body>") for i in range(48)]
+    rows += [(100 + i, f"http://g/{i}", f"<body>{notice if i % 4 == 0 else ''}<p>Story {i}</p></body>") for i in range(48)]
+    found = {r.page_id: r.text for r in extraction.extract(pages(spark, rows)).collect()}
+    assert found[4] == "Story 4\nAll rights are hers." and found[104] == "Story 4" and found[105] == "Story 5"
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "no url", ""), (2, "no url", ""), (None, "//h/x", ARTICLE), (5, "http://h/", "<p>" + "w " * 200_000)]
     found = extraction.extract(pages(spark, rows)).collect()
