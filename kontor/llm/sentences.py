@@ -32,6 +32,8 @@ LONG = 16
 WINDOW = 8
 #: A text of more words that has no place to split at is a run by itself.
 PASSAGE = 50
+#: A run that stands at more places is dealt over several tasks.
+MANY = 1000
 
 #: White space after a sentence's last mark, or any that holds a line break.
 _GAP = re.compile(r"(\s*\n\s*|(?<=[.!?…])\s+|(?<=[。！？])\s*)")
@@ -178,10 +180,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                         F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text")).alias("_doc"))
     runs = store(texts.select("_doc", "_text").mapInArrow(
         _runs(run, run_chars), f"_doc struct<id: {id_type}, text: bigint>, _place int, _run long"), "runs")
-    repeated = pin(runs.groupBy("_run").agg(F.count(F.lit(1)).alias("_times")).filter("_times > 1").select("_run"))
+    repeated = pin(runs.groupBy("_run").agg(F.count(F.lit(1)).alias("_times")).filter("_times > 1")
+                   .select("_run", (F.col("_times") > MANY).alias("_many")))
     again = store(split_by_keys(runs, repeated, "_run")[0].join(repeated, "_run"), "repeated_runs")
-    first = again.groupBy("_run").agg(F.min(F.struct("_doc", "_place")).alias("_first"))
-    later = pin(join_groups(again, first, "_run", "_doc").filter(F.struct("_doc", "_place") != F.col("_first"))
+    few, many = again.filter("not _many").drop("_many"), again.filter("_many").drop("_many")
+    first = lambda runs: runs.groupBy("_run").agg(F.min(F.struct("_doc", "_place")).alias("_first"))
+    placed = few.join(first(few), "_run").select("_doc", "_place", "_first").union(
+        join_groups(many, first(many), "_run", "_doc").select("_doc", "_place", "_first"))
+    later = pin(placed.filter(F.struct("_doc", "_place") != F.col("_first"))
                 .groupBy("_doc").agg(F.collect_set("_place").alias("_places")))
     cut, whole = split_by_keys(texts, later, "_doc")
     return (cut.join(later, "_doc", "left").select("_id", "_text", "_places")
