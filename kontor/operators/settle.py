@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from kontor.functions.money import balance_to_cents, cents_to_balance
 from kontor.operators.fold import TYPE_CREDIT, TYPE_DEBIT, TYPE_OTHER, fold_arrays
-from kontor.operators.split import PART, RICH, UNMARKED, State, Watch, settle_ranges
+from kontor.operators.split import LANES, PART, SUMMARY, UNMARKED, Lane, State, large_accounts, settle_ranges
 from kontor.schemas import (
     CREDIT,
     DEBIT,
@@ -40,8 +40,8 @@ from kontor.schemas import (
     VALUE_TYPE,
 )
 
-#: Rows above which an account is split over several tasks. One task settles as many in about a second.
-LARGE_ACCOUNT = 250_000
+#: Rows above which an account is split over several tasks. One task settles as many in about ten seconds.
+LARGE_ACCOUNT = 2_000_000
 
 # Internal columns: stored-balance rows and their state, and the step's outputs.
 _INIT, _B0, _M0, _U0 = "_init", "_b0", "_m0", "_u0"
@@ -101,56 +101,63 @@ def _micros(arr: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(low)
 
 
-def _step_partition(key: str, names: list[str], stamp: str, clock: str, with_opening: bool,
-                    starts_at: dict[int, State] | None = None, summarise: bool = False):
+def _account_starts(keys: pa.Array, last_key: str | None) -> np.ndarray:
+    """Which rows of a sorted batch begin another account; ``last_key`` is that of the row before."""
+    starts = np.empty(len(keys), dtype=bool)
+    starts[0] = keys[0].as_py() != last_key
+    if len(keys) > 1:
+        starts[1:] = pc.not_equal(keys.slice(1), keys.slice(0, len(keys) - 1)).to_numpy(zero_copy_only=False)
+    return starts
+
+
+class _Columns:
+    """Reads what the fold needs from the Arrow batches of a prepared frame."""
+
+    def __init__(self, names: list[str], stamp: str, clock: str):
+        self.at = {n: i for i, n in enumerate(names)}
+        self.stamp, self.clock = stamp, clock
+
+    def rows(self, batch: pa.RecordBatch) -> list[np.ndarray]:
+        """Types, values, producer times and clock."""
+        column = lambda name: batch.column(self.at[name])
+        return [_type_codes(column("transaction_type")), _micros(column("value")), _ints(column(self.stamp)),
+                _ints(column(self.clock))]
+
+    def stored(self, batch: pa.RecordBatch) -> tuple[np.ndarray | None, list[np.ndarray] | None]:
+        """Which rows are stored balances, and the states these hold; None without any."""
+        if _INIT not in self.at:
+            return None, None
+        inits = pc.equal(batch.column(self.at[_INIT]), 1)
+        if not pc.any(inits).as_py():
+            return None, None
+        return inits.to_numpy(zero_copy_only=False), [_ints(batch.column(self.at[c])) for c in (_B0, _M0, _U0)]
+
+
+def _step_partition(key: str, names: list[str], stamp: str, clock: str, starts_at: dict[int, State] | None = None):
     """Build the ``mapInArrow`` function for a partition sorted by (key, order).
 
     ``starts_at`` gives the state of a partition's first account where earlier
-    partitions hold its first rows. With ``summarise`` the function returns one
-    row per partition for :mod:`kontor.operators.split` instead of settled rows.
+    partitions hold its first rows.
     """
-    starts_at = starts_at or {}
-    idx = {n: i for i, n in enumerate(names)}
+    columns = _Columns(names, stamp, clock)
     passthrough = [n for n in names if n not in _INPUTS_ONLY]
     out_names = passthrough + [_OUT, _BAL, _MARK, _UPD]
 
     def run(batches):
-        part = first_key = last_key = None
-        state, watch = (0, 0, 0), None
+        last_key, state = None, (0, 0, 0)
         for batch in batches:
-            n = batch.num_rows
-            if n == 0:
+            if not batch.num_rows:
                 continue
-            keys = batch.column(idx[key])
-            if first_key is None:
-                first_key = keys[0].as_py()
-                part = batch.column(idx[PART])[0].as_py() if PART in idx else None
-                watch = Watch(certain=part in starts_at)
-                if summarise or part in starts_at:
-                    last_key, state = first_key, starts_at.get(part, (RICH, UNMARKED, 0))
-            starts = np.empty(n, dtype=bool)
-            starts[0] = keys[0].as_py() != last_key
-            if n > 1:
-                starts[1:] = pc.not_equal(keys.slice(1), keys.slice(0, n - 1)).to_numpy(zero_copy_only=False)
-            last_key = keys[n - 1].as_py()
-            inits = opening = None
-            if with_opening:
-                init_col = batch.column(idx[_INIT])
-                if pc.any(pc.equal(init_col, 1)).as_py():
-                    inits = pc.equal(init_col, 1).to_numpy(zero_copy_only=False)
-                    opening = tuple(_ints(batch.column(idx[c])) for c in (_B0, _M0, _U0))
-            out_o, out_b, out_m, out_u, state = fold_arrays(
-                _type_codes(batch.column(idx["transaction_type"])), _micros(batch.column(idx["value"])),
-                _ints(batch.column(idx[stamp])), _ints(batch.column(idx[clock])), state,
-                starts=starts, inits=inits, opening=opening)
-            if summarise:
-                others = starts if inits is None else starts | inits
-                same = int(np.argmax(others)) if others.any() else n
-                watch.see(out_o[:same], out_b[:same], out_m[:same], out_u[:same],
-                          _micros(batch.column(idx["value"]))[:same], _ints(batch.column(idx[stamp]))[:same])
-                watch.certain |= same < n
-                continue
-            arrays = [batch.column(idx[p]) for p in passthrough]
+            keys = batch.column(columns.at[key])
+            if last_key is None and starts_at:
+                part = batch.column(columns.at[PART])[0].as_py()
+                if part in starts_at:
+                    last_key, state = keys[0].as_py(), starts_at[part]
+            starts, (inits, opening) = _account_starts(keys, last_key), columns.stored(batch)
+            last_key = keys[-1].as_py()
+            out_o, out_b, out_m, out_u, state = fold_arrays(*columns.rows(batch), state, starts=starts, inits=inits,
+                                                            opening=opening)
+            arrays = [batch.column(columns.at[p]) for p in passthrough]
             arrays += [pa.array(out_o, pa.int8()), pa.array(out_b, pa.int64()),
                        pa.array(out_m, pa.int64()), pa.array(out_u, pa.int64())]
             out = pa.RecordBatch.from_arrays(arrays, names=out_names)
@@ -158,12 +165,51 @@ def _step_partition(key: str, names: list[str], stamp: str, clock: str, with_ope
                 out = out.filter(pc.not_equal(out.column(len(passthrough)), 0))
             if out.num_rows:
                 yield out
-        if summarise and first_key is not None:
-            yield watch.summary(part, first_key, last_key, state)
 
     return run, passthrough
 
 
+def _summarise_range(key: str, names: list[str], stamp: str, clock: str, start: State | None):
+    """Build the ``mapInArrow`` function that sums up a sorted range for :mod:`kontor.operators.split`.
+
+    The first account is followed from each assumed start balance, or from ``start``. The
+    end is certain once another account or a stored balance was met.
+    """
+    columns = _Columns(names, stamp, clock)
+
+    def run(batches):
+        first_key = last_key = part = end = None
+        lanes = [Lane(start)] if start else [Lane((balance, UNMARKED, 0)) for balance in LANES]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch.column(columns.at[key])
+            if first_key is None:
+                first_key = last_key = keys[0].as_py()
+                part = batch.column(columns.at[PART])[0].as_py()
+            starts, (inits, opening) = _account_starts(keys, last_key), columns.stored(batch)
+            last_key, rows, own = keys[-1].as_py(), columns.rows(batch), 0
+            if end is None:
+                others = starts if inits is None else starts | inits
+                own = int(np.argmax(others)) if others.any() else len(others)
+                for lane in lanes:
+                    lane.see(*[c[:own] for c in rows])
+            if own < len(starts):
+                rest = [c[own:] for c in rows]
+                *_, end = fold_arrays(*rest, end or (0, 0, 0), starts=starts[own:],
+                                      inits=None if inits is None else inits[own:],
+                                      opening=None if inits is None else [c[own:] for c in opening])
+        if first_key is not None:
+            found = ([(True, None, None, None, None, *end)] if end else
+                     [(False, lane.start, lane.need, lane.below, lane.earliest, *lane.state) for lane in lanes])
+            rows = [(part, first_key, last_key, *row) for row in found]
+            types = [pa.int32(), pa.string(), pa.string(), pa.bool_(), *[pa.int64()] * 7]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                             names=[c.split()[0] for c in SUMMARY.split(", ")])
+
+    return run
+
+
 def settle_rows(valid: DataFrame, order_by: Sequence[str] = ("seq",), key: str = "account_id",
                 opening: DataFrame | None = None, clock: str = "record_ts",
                 num_partitions: int | None = None, large_account: int = LARGE_ACCOUNT) -> DataFrame:
@@ -195,24 +241,23 @@ def settle_rows(valid: DataFrame, order_by: Sequence[str] = ("seq",), key: str =
         tx = tx.unionByName(op)
     in_order = ([F.col(_INIT).desc()] if opening is not None else []) + [F.col(c) for c in order_by]
 
-    def fold(starts: dict[int, State], summarise: bool):
-        return _step_partition(key, [*tx.columns, PART], "processed_timestamp", clock, opening is not None, starts,
-                               summarise)[0]
-
-    step, passthrough = _step_partition(key, tx.columns, "processed_timestamp", clock, opening is not None)
+    times = "processed_timestamp", clock
+    step, passthrough = _step_partition(key, tx.columns, *times)
     fields = {f.name: f for f in tx.schema.fields}
     out_schema = T.StructType(
         [fields[p] for p in passthrough]
         + [T.StructField(_OUT, T.ByteType()), T.StructField(_BAL, T.LongType()),
            T.StructField(_MARK, T.LongType()), T.StructField(_UPD, T.LongType())])
-    # at most one account per ``large_account`` rows of input
-    large = [r[0] for r in valid.groupBy(key).count().filter(F.col("count") > large_account).select(key).collect()]
-    small = tx.filter(~F.col(key).isin(large)) if large else tx
+    large = large_accounts(valid, key, large_account)
+    small = tx if large is None else tx.join(large, key, "left_anti").select(*tx.columns)
     dealt = small.repartition(num_partitions, key) if num_partitions else small.repartition(key)
     settled = dealt.sortWithinPartitions(key, *in_order).mapInArrow(step, out_schema)
-    if large:
-        settled = settled.union(settle_ranges(tx.filter(F.col(key).isin(large)), key, in_order, fold, out_schema,
-                                              num_partitions))
+    if large is not None:
+        names = [*tx.columns, PART]
+        settled = settled.union(settle_ranges(
+            tx.join(large, key, "left_semi").select(*tx.columns), key, in_order,
+            lambda start: _summarise_range(key, names, *times, start),
+            lambda starts: _step_partition(key, names, *times, starts)[0], out_schema, num_partitions))
     return settled
 
 

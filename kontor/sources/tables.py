@@ -31,6 +31,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of a plan's size, from file sizes; very large where it knows nothing."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _fs(spark: SparkSession, path: str):
     """Hadoop file system and path object for ``path`` (local, HDFS, object stores)."""
     jvm = spark.sparkContext._jvm

@@ -2,11 +2,15 @@
 
 import random
 
+import numpy as np
 import pytest
 from helpers import txn_frame
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from kontor.operators.fold import fold_rows
 from kontor.operators.settle import settle_rows
+from kontor.operators.split import UNMARKED, Lane, state_after
 from kontor.schemas import BALANCE_TYPE
 
 STATE = ["account_id", "seq", "_outcome", "_bal", "_mark", "_upd"]
@@ -39,3 +43,42 @@ def test_split_accounts_equal_one_sequence(spark, debits, with_opening):
     expected = sorted(tuple(r) for r in whole.select(*STATE).collect())
     assert sorted(tuple(r) for r in split.select(*STATE).collect()) == expected
     assert len(expected) == 1500 and tasks > 2
+
+
+def test_lanes_foretell_the_end_of_every_start_within_their_bounds():
+    pick = np.random.default_rng(3)
+    held = 0
+    for _ in range(300):
+        n = int(pick.integers(1, 12))
+        columns = [pick.integers(0, 3, n), pick.choice([5_000, 1_234_567, 40_000_000, -7_000], n),
+                   1000 * np.arange(n) - pick.choice([0, 0, 5000], n), np.arange(n)]
+        lane = Lane((10 ** 4, UNMARKED, 0))
+        for part in (slice(0, n // 2), slice(n // 2, n)):
+            lane.see(*[c[part] for c in columns])
+        found = Row("certain", "start", "need", "below", "earliest", "balance", "mark", "updated")(
+            False, lane.start, lane.need, lane.below, lane.earliest, *lane.state)
+        for balance in pick.integers(-500, 30_000, 20).tolist():
+            start = (balance, int(pick.choice([0, -6000, 9000])), 5)
+            end = state_after([found], start)
+            held += end is not None
+            assert end in (None, fold_rows(*[c.tolist() for c in columns], start)[4])
+    assert held > 500
+
+
+def test_ranges_full_of_refusals_are_read_a_fixed_number_of_times(spark):
+    """Twice the ranges may cost twice the tasks, although each is folded again after the one before."""
+    context, tasks = spark.sparkContext, []
+    for parts in (6, 12):
+        txns = txn_frame(spark, [("HOT", i, *(("DEBIT", 90 + i % 7) if i % 3 else ("CREDIT", 100)), i) for i in range(200 * parts)])
+        group = f"refusals-{parts}"
+        context.setJobGroup(group, group)
+        settled = settle_rows(txns, large_account=5, num_partitions=parts)
+        tracker = context.statusTracker()
+        stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+        tasks.append(sum(info.numTasks for info in map(tracker.getStageInfo, stages) if info))
+        context.setJobGroup("other", "other")
+        expected = fold_rows(*zip(*[((2, 1)[i % 3 == 0], (90 + i % 7 if i % 3 else 100) * 10 ** 6, i, i + 1)
+                                    for i in range(200 * parts)]), (0, 0, 0))
+        assert [r._bal for r in settled.orderBy("seq").collect()] == expected[1]
+        assert expected[0].count(3) > 50 * parts
+    assert tasks[1] < 2.3 * tasks[0]
