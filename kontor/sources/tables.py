@@ -43,6 +43,15 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def hand_over(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a finished folder into another one, where readers find it complete."""
+    fs, jpath = _fs(spark, path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new_path)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(jpath, target):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty if it does not exist)."""
     fs, jpath = _fs(spark, path)

@@ -3,45 +3,103 @@
 Every micro-batch writes its own share of a report: the counts, sums or latest rows of
 the groups it touched, and nothing else. The report is all shares merged. A retried
 batch replaces its share, so no row counts twice, and a batch costs as much as it
-changes, however large the report has become. Every so often the shares so far are
-merged into one, which keeps reading cheap.
+changes, however large the report has become.
+
+Shares are merged in levels: ten of them into one, ten of those into the next larger one.
+So each row is written again once per level, and a report of n batches is read from a
+few shares per level.
+
+With :func:`keep_report` a batch also writes the groups it changed, as they stand after
+it: the running totals of the report.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.functions.times import utc_day
+from kontor.functions.times import utc_day, utc_hour_start
+from kontor.operators.settle import status_of
 from kontor.plans.settlement import latest_rows, net_flow_by_hour, outcome_counts_by_day
-from kontor.schemas import SUM_TYPE
+from kontor.schemas import COMPLETED, FAILED, REJECTED, SUM_TYPE
 from kontor.sources.tables import is_committed, list_names, write_table
 
-MERGE_EVERY = 100
+#: Shares of one level that are merged into one of the next.
+FAN = 10
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def write_share(share: DataFrame, batch_id: int, root: str, merge: Step, merge_every: int = MERGE_EVERY) -> None:
-    """Write a micro-batch's share; every ``merge_every`` batches merge all shares so far."""
-    root = root.rstrip("/")
-    write_table(share, f"{root}/batch={batch_id:012d}", replace=True)
-    if (batch_id + 1) % merge_every == 0:
-        write_table(read_report(share.sparkSession, root, merge, batch_id), f"{root}/upto={batch_id:012d}", replace=True)
+@dataclass(frozen=True)
+class Report:
+    """What a batch of rows adds to a report, how shares are merged, and the columns that name a group."""
+
+    add: Step
+    merge: Step
+    keys: tuple[str, ...]
+
+
+def _span(first: int, last: int) -> str:
+    return f"batches={first:012d}-{last:012d}"
+
+
+def _shares(spark: SparkSession, root: str, first: int = 0, last: int | None = None,
+            below: int | None = None) -> list[str]:
+    """Paths of the fewest finished shares for the batches from ``first`` to ``last``.
 
+    With ``below``, only shares of fewer batches are taken.
+    """
+    spans = []
+    for name in list_names(spark, root):
+        if name.startswith("batches="):
+            start, end = map(int, name.removeprefix("batches=").split("-"))
+            if first <= start and (last is None or end <= last) and (below is None or end - start + 1 < below):
+                spans.append((start, -end, name))
+    chosen, covered = [], first - 1
+    for start, end, name in sorted(spans):
+        if start > covered and is_committed(spark, f"{root}/{name}"):
+            chosen.append(f"{root}/{name}")
+            covered = -end
+    return chosen
 
-def read_report(spark: SparkSession, root: str, merge: Step, upto: int | None = None) -> DataFrame:
+
+def write_share(share: DataFrame, batch_id: int, root: str, merge: Step, fan: int = FAN) -> None:
+    """Write a micro-batch's share, and merge the levels that it completes."""
+    spark, root, size = share.sparkSession, root.rstrip("/"), fan
+    write_table(share, f"{root}/{_span(batch_id, batch_id)}", replace=True)
+    while (batch_id + 1) % size == 0:
+        first = batch_id + 1 - size
+        parts = spark.read.parquet(*_shares(spark, root, first, batch_id, below=size))
+        write_table(merge(parts), f"{root}/{_span(first, batch_id)}", replace=True)
+        size *= fan
+
+
+def read_shares(spark: SparkSession, root: str, merge: Step, upto: int | None = None) -> DataFrame:
     """All shares merged, or those up to a batch."""
-    root = root.rstrip("/")
-    number = {n: int(n.partition("=")[2]) for n in list_names(spark, root) if n.startswith(("batch=", "upto="))}
-    merged = [n for n, i in number.items() if n.startswith("upto=") and (upto is None or i < upto)
-              and is_committed(spark, f"{root}/{n}")]
-    last = max(merged, key=number.get, default=None)
-    shares = [n for n, i in number.items() if n.startswith("batch=") and (last is None or i > number[last])
-              and (upto is None or i <= upto)]
-    return merge(spark.read.parquet(*[f"{root}/{n}" for n in ([last] if last else []) + shares]))
+    return merge(spark.read.parquet(*_shares(spark, root.rstrip("/"), last=upto)))
+
+
+def keep_report(report: Report, rows: DataFrame, batch_id: int, root: str, fan: int = FAN) -> None:
+    """Add a micro-batch's rows to a report and write the totals of the groups they touched."""
+    spark = rows.sparkSession
+    write_share(report.add(rows), batch_id, f"{root}/shares", report.merge, fan)
+    touched = spark.read.parquet(f"{root}/shares/{_span(batch_id, batch_id)}").select(*report.keys).distinct()
+    totals = read_shares(spark, f"{root}/shares", lambda shares: report.merge(
+        shares.join(touched, list(report.keys), "left_semi")), upto=batch_id)
+    write_table(totals, f"{root}/totals/batch={batch_id}", replace=True)
+
+
+def read_totals(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The groups that a micro-batch changed, as they stood after it."""
+    return spark.read.parquet(f"{root}/totals/batch={batch_id}")
+
+
+def read_report(spark: SparkSession, root: str, report: Report) -> DataFrame:
+    """The whole report as of the last micro-batch."""
+    return read_shares(spark, f"{root}/shares", report.merge)
 
 
 def _sums(keys: list[str], types: dict[str, str | None]) -> Step:
@@ -60,8 +118,40 @@ def _coalesced(ledger: DataFrame) -> DataFrame:
     return latest_rows(ledger.withColumn("flush_day", utc_day("processed_timestamp")), ["account_id", "flush_day"])
 
 
-#: For each report, what a batch of ledger rows adds to it and how shares are merged.
-STATUS_COUNTS = (_status_counts, _sums(["status"], {"n": None}))
-DAILY_OUTCOME_COUNTS = (outcome_counts_by_day, _sums(["day", "status"], {"n": None}))
-HOURLY_NET_FLOW = (net_flow_by_hour, _sums(["hour"], {"n": None, "credits": SUM_TYPE, "debits": SUM_TYPE, "net": SUM_TYPE}))
-COALESCED_UPDATES = (_coalesced, lambda shares: latest_rows(shares, ["account_id", "flush_day"]))
+STATUS_COUNTS = Report(_status_counts, _sums(["status"], {"n": None}), ("status",))
+DAILY_OUTCOME_COUNTS = Report(outcome_counts_by_day, _sums(["day", "status"], {"n": None}), ("day", "status"))
+HOURLY_NET_FLOW = Report(net_flow_by_hour, _sums(["hour"], {"n": None, "credits": SUM_TYPE, "debits": SUM_TYPE, "net": SUM_TYPE}),
+                         ("hour",))
+COALESCED_UPDATES = Report(_coalesced, lambda shares: latest_rows(shares, ["account_id", "flush_day"]),
+                           ("account_id", "flush_day"))
+
+MONITORED = ["received", "quarantined", "opened", "completed", "rejected", "failed"]
+
+
+def _monitored(batch: DataFrame) -> DataFrame:
+    """Counts per UTC hour of a settled micro-batch, rows that could not be settled included."""
+    good = F.col("cause").isNull()
+    seen = {"received": F.lit(True), "quarantined": ~good, "opened": F.col("_opened")}
+    seen |= {name: good & (status_of() == status)
+             for name, status in (("completed", COMPLETED), ("rejected", REJECTED), ("failed", FAILED))}
+    return batch.groupBy(utc_hour_start("record_ts").alias("hour")).agg(*[F.count_if(seen[c]).alias(c) for c in MONITORED])
+
+
+SETTLEMENT_MONITOR = Report(_monitored, _sums(["hour"], dict.fromkeys(MONITORED)), ("hour",))
+
+_PLACE = ["timestamp", "partition", "offset"]
+
+
+def _last_decisions(rows: DataFrame) -> DataFrame:
+    """Newest decision by record place for each account and day, and how many there were."""
+    others = [c for c in rows.columns if c not in ("account_id", "flush_day", "settled")]
+    return rows.groupBy("account_id", "flush_day").agg(
+        F.max_by(F.struct(*others), F.struct(*_PLACE)).alias("_last"), F.sum("settled").alias("settled")).select(
+        "account_id", "flush_day", "_last.*", "settled")
+
+
+def _decided(ledger: DataFrame) -> DataFrame:
+    return _last_decisions(ledger.withColumns({"flush_day": utc_day(F.unix_millis("timestamp")), "settled": F.lit(1).cast("long")}))
+
+
+LATEST_RESULTS = Report(_decided, _last_decisions, ("account_id", "flush_day"))

@@ -4,6 +4,8 @@
   into a typed table and a quarantine table;
 * :func:`settle_topic` settles the transaction topic end to end and writes
   the ledger table plus ledger and balance records per micro-batch;
+* :func:`publish_latest` settles it too, but publishes only each account's
+  latest decision and balance of a day, once the day is over;
 * :func:`compact_balances` maintains the compacted current-balance table
   from the balance topic.
 
@@ -15,6 +17,8 @@ checkpoint after a stop. With ``every`` they run until stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kontor.schemas import TOPIC_BALANCES, TOPIC_LEDGER
 from kontor.sources import codec
 from kontor.sources.logs import write_kafka
-from kontor.streaming.counts import read_report, write_share
+from kontor.streaming.counts import LATEST_RESULTS, keep_report, read_shares, read_totals, write_share
 from kontor.streaming.settle import decisions, run_stream, settle_stream, write_micro_batch
 
 RECORD_ORDER = ["timestamp", "partition", "offset"]
@@ -48,10 +52,13 @@ def ingest_transactions(stream: DataFrame, checkpoint: str, table_root: str, qua
 
 
 def settle_topic(stream: DataFrame, checkpoint: str, roots: dict[str, str], opening: DataFrame | None = None,
-                 every: str | None = None, servers: str | None = None) -> StreamingQuery:
+                 every: str | None = None, servers: str | None = None,
+                 watch: Sequence[Callable[[DataFrame, int], None]] = ()) -> StreamingQuery:
     """Settle a transaction topic stream; ``roots`` names the folders of
     'ledger', 'quarantine', 'ledger_log' and 'balance_log'.
 
+    Functions in ``watch`` see each settled micro-batch after its outputs are written.
+
     Accounts start from ``opening``, a stream of stored balances, if given. The
     records of both logs keep the time and position of their transaction, so the
     newest balance record of an account holds its state. With ``servers`` they are
@@ -75,7 +82,7 @@ def settle_topic(stream: DataFrame, checkpoint: str, roots: dict[str, str], open
     }
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_micro_batch(batch, batch_id, outputs, roots)
+        write_micro_batch(batch, batch_id, outputs, roots, watch)
         if servers:
             for name, topic in (("ledger_log", TOPIC_LEDGER), ("balance_log", TOPIC_BALANCES)):
                 written = batch.sparkSession.read.parquet(f"{roots[name]}/batch={batch_id}")
@@ -85,6 +92,56 @@ def settle_topic(stream: DataFrame, checkpoint: str, roots: dict[str, str], open
     return run_stream(settled, checkpoint, write, every)
 
 
+def _newest_day(spark: SparkSession, work: str, upto: int):
+    """The newest day that holds a decision, as of a micro-batch; None before the first."""
+    if upto < 0:
+        return None
+    return read_shares(spark, f"{work}/results/shares", lambda shares: shares.agg(F.max("flush_day")), upto).first()[0]
+
+
+def _publish(results: DataFrame, path: str) -> None:
+    """Write results as a table and as keyed records: decisions without balances, and balances."""
+    results.write.mode("overwrite").parquet(f"{path}/results")
+    written = results.sparkSession.read.parquet(f"{path}/results")
+    for name, encode in (("decisions", codec.transaction_json), ("balances", codec.balance_json)):
+        (written.select(codec.utf8("account_id").alias("key"), encode().alias("value"), *RECORD_ORDER)
+         .write.mode("overwrite").parquet(f"{path}/{name}"))
+
+
+def publish_latest(stream: DataFrame, checkpoint: str, work: str, every: str | None = None) -> StreamingQuery:
+    """Settle a transaction topic stream and publish one result per account and UTC day.
+
+    A day is flushed below ``{work}/published`` with the first micro-batch that holds a
+    decision of a later day, whatever the micro-batches; :func:`publish_rest` flushes what
+    is open when the stream ends. Should records of a flushed day still come, their
+    accounts' results of that day are published again. A retried micro-batch replaces what
+    it published. Undecodable records go to ``{work}/quarantine``.
+    """
+    settled = settle_stream(codec.decode_transactions(stream), order_by=RECORD_ORDER, carry=["payload"])
+
+    def flush(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = _newest_day(spark, work, batch_id - 1)
+        keep_report(LATEST_RESULTS, decisions(batch, lead=(*RECORD_ORDER, "account_id")), batch_id, f"{work}/results")
+        now, day = _newest_day(spark, work, batch_id), F.col("flush_day")
+        if now is None:
+            return
+        late = read_totals(spark, f"{work}/results", batch_id).filter(day < F.lit(before))
+        over = read_shares(spark, f"{work}/results/shares", lambda shares: LATEST_RESULTS.merge(
+            shares.filter((day < F.lit(now)) & (F.lit(before).isNull() | (day >= F.lit(before))))), batch_id)
+        _publish(over.unionByName(late), f"{work}/published/batch={batch_id:012d}")
+
+    return run_stream(settled, checkpoint, lambda b, i: write_micro_batch(
+        b, i, {"quarantine": _quarantine}, {"quarantine": f"{work}/quarantine"}, [flush]), every)
+
+
+def publish_rest(spark: SparkSession, work: str) -> None:
+    """Publish the results of the day that was still open when the stream ended."""
+    newest = F.col("flush_day") == F.lit(_newest_day(spark, work, 1 << 39))
+    _publish(read_shares(spark, f"{work}/results/shares", lambda shares: LATEST_RESULTS.merge(shares.filter(newest))),
+             f"{work}/published/end")
+
+
 def _newest_per_key(records: DataFrame) -> DataFrame:
     cols = [c for c in records.columns if c != "key"]
     return (records.groupBy("key").agg(F.max_by(F.struct(*cols), F.struct(*RECORD_ORDER)).alias("_r"))
@@ -118,6 +175,6 @@ def compact_balances(stream: DataFrame, checkpoint: str, table_root: str, quaran
 
 def current_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The compacted balance table as of the last micro-batch."""
-    return read_report(spark, table_root, _newest_per_key).filter(~F.col("deleted")).select(
+    return read_shares(spark, table_root, _newest_per_key).filter(~F.col("deleted")).select(
         F.col("key_text").alias("key"), "account_id", "current_balance", "last_update_timestamp",
         "last_transaction_update_id")

@@ -1,46 +1,54 @@
 """Streaming jobs over stored tables.
 
-A table is replayed in arrival order: slice after slice is added to a landing folder,
-and the streaming job takes in what is new and stops. Every slice therefore also
-resumes the job from its checkpoint. Slices hold about ``SLICE_ROWS`` rows in any
-number of files; there are two at least.
+A table is replayed in arrival order: it is cut into slices by one job, which are handed
+over to a landing folder one after the other. The streaming job takes in what is new and
+stops, so every slice also resumes the job from its checkpoint. Slices hold about
+``SLICE_ROWS`` rows in a few files; there are two at least.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kontor.functions.times import utc_day
+from kontor.plans import topics
 from kontor.schemas import LEDGER_COLUMNS
 from kontor.session import new_work_dir
-from kontor.sources.tables import read_table
+from kontor.sources import codec
+from kontor.sources.tables import hand_over, list_names, read_table
 from kontor.streaming import counts, logs
 from kontor.streaming import settle as stream
 
 SLICE_ROWS = 1_000_000
+SLICE_FILES = 4
 
 
-def replay(table: DataFrame, order: Column, folder: str, take_in: Callable[[DataFrame], object],
-           slice_rows: int = SLICE_ROWS) -> None:
-    """Let ``take_in`` process ``table`` as a stream of slices in the order of a number."""
-    spark = table.sparkSession
+def replay(table: DataFrame, order: Sequence[str], folder: str, take_in: Callable[[DataFrame], object],
+           slice_rows: int = SLICE_ROWS, by: Column | None = None) -> None:
+    """Let ``take_in`` process ``table`` as a stream of slices in the order of some columns.
+
+    ``by`` gives the slice of each row as a whole number that rises with the order;
+    without it, slices are of similar size.
+    """
+    spark, cut = table.sparkSession, f"{folder.rstrip('/')}_slices"
     slices = max(2, math.ceil(table.count() / slice_rows))
-    numbered = table.withColumn("_order", order.cast("double"))
-    cuts = sorted(set(numbered.approxQuantile("_order", [i / slices for i in range(1, slices)], 0.1 / slices)))
-    for i, (low, high) in enumerate(zip([None, *cuts], [*cuts, None])):
-        part = numbered
-        if low is not None:
-            part = part.filter(F.col("_order") > low)
-        if high is not None:
-            part = part.filter(F.col("_order") <= high)
-        part.drop("_order").write.parquet(f"{folder}/slice{i:06d}")
+    number = F.floor(F.spark_partition_id() / SLICE_FILES) if by is None else by
+    (table.repartitionByRange(slices * SLICE_FILES, *order).withColumn("_slice", number.cast("long"))
+     .write.partitionBy("_slice").parquet(cut))
+    found = sorted(int(n.partition("=")[2]) for n in list_names(spark, cut) if n.startswith("_slice="))
+    if not found:
+        table.limit(0).write.parquet(f"{folder}/slice000000")
+        take_in(spark.readStream.schema(table.schema).parquet(f"{folder}/slice*"))
+    for i, name in enumerate(found):
+        hand_over(spark, f"{cut}/_slice={name}", f"{folder}/slice{i:06d}")
         take_in(spark.readStream.schema(table.schema).parquet(f"{folder}/slice*"))
 
 
-def _settled(spark: SparkSession, data_dir: str, name: str, report: tuple | None = None) -> str:
+def _settled(spark: SparkSession, data_dir: str, name: str, report: counts.Report | None = None) -> str:
     """Settle the transaction table as a stream; returns the folder of its outputs."""
     work = new_work_dir(spark, name)
     outputs = {"ledger": stream.decisions, "quarantine": lambda b: stream.quarantined(b, QUARANTINED)}
@@ -49,11 +57,10 @@ def _settled(spark: SparkSession, data_dir: str, name: str, report: tuple | None
     def write(batch: DataFrame, batch_id: int) -> None:
         stream.write_micro_batch(batch, batch_id, outputs, roots)
         if report:
-            add, merge = report
             written = spark.read.parquet(f"{roots['ledger']}/batch={batch_id}")
-            counts.write_share(add(written), batch_id, f"{work}/report", merge)
+            counts.keep_report(report, written, batch_id, f"{work}/report")
 
-    replay(read_table(spark, data_dir, "account_txns"), F.col("seq"), f"{work}/landing",
+    replay(read_table(spark, data_dir, "account_txns"), ["seq"], f"{work}/landing",
            lambda rows: stream.run_stream(stream.settle_stream(rows), f"{work}/checkpoint", write))
     return work
 
@@ -72,12 +79,12 @@ def read_stream_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.read_state(spark, f"{_settled(spark, data_dir, 'stream_state')}/checkpoint")
 
 
-def _report(spark: SparkSession, data_dir: str, name: str, report: tuple) -> DataFrame:
-    return counts.read_report(spark, f"{_settled(spark, data_dir, name, report)}/report", report[1])
+def _report(spark: SparkSession, data_dir: str, name: str, report: counts.Report) -> DataFrame:
+    return counts.read_report(spark, f"{_settled(spark, data_dir, name, report)}/report", report)
 
 
 def status_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running counts per status, kept by the settlement stream."""
+    """Running counts per status, written after every micro-batch of the settlement stream."""
     return _report(spark, data_dir, "status_counts_stream", counts.STATUS_COUNTS)
 
 
@@ -98,7 +105,7 @@ def coalesced_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_log(spark: SparkSession, data_dir: str, name: str, work: str, take_in) -> None:
-    replay(read_table(spark, data_dir, name), F.unix_micros("timestamp"), f"{work}/landing", take_in)
+    replay(read_table(spark, data_dir, name), logs.RECORD_ORDER, f"{work}/landing", take_in)
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +116,7 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.read_batches(spark, f"{work}/typed")
 
 
-def _settle_log(spark: SparkSession, data_dir: str, name: str, with_opening: bool) -> DataFrame:
-    work = new_work_dir(spark, name)
+def _settle_log(spark: SparkSession, data_dir: str, work: str, with_opening: bool = False, watch=()) -> DataFrame:
     roots = {k: f"{work}/{k}" for k in ("ledger", "quarantine", "ledger_log", "balance_log")}
     stored = None
     if with_opening:
@@ -118,18 +124,18 @@ def _settle_log(spark: SparkSession, data_dir: str, name: str, with_opening: boo
         table.write.parquet(f"{work}/opening")
         stored = spark.readStream.schema(table.schema).parquet(f"{work}/opening")
     _replay_log(spark, data_dir, "txn_log", work,
-                lambda rows: logs.settle_topic(rows, f"{work}/checkpoint", roots, opening=stored))
+                lambda rows: logs.settle_topic(rows, f"{work}/checkpoint", roots, opening=stored, watch=watch))
     return stream.read_batches(spark, roots["ledger"])
 
 
 def settle_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle the raw transaction log end to end as a stream, writing ledger and keyed logs."""
-    return _settle_log(spark, data_dir, "settle_topic_stream", with_opening=False)
+    return _settle_log(spark, data_dir, new_work_dir(spark, "settle_topic_stream"))
 
 
 def settlement_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same as a service that opens accounts from their stored balances."""
-    return _settle_log(spark, data_dir, "settlement_service", with_opening=True)
+    return _settle_log(spark, data_dir, new_work_dir(spark, "settlement_service"), with_opening=True)
 
 
 def latest_balances_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +144,57 @@ def latest_balances_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _replay_log(spark, data_dir, "balance_log", work, lambda rows: logs.compact_balances(
         rows, f"{work}/checkpoint", f"{work}/table", f"{work}/quarantine"))
     return logs.current_table(spark, f"{work}/table")
+
+
+def settlement_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a running settlement received, quarantined and decided in each UTC hour, silent hours included.
+
+    The counts are written after every micro-batch, beside the settlement's own outputs.
+    """
+    work = new_work_dir(spark, "settlement_monitor")
+    _settle_log(spark, data_dir, work, watch=[
+        lambda batch, batch_id: counts.keep_report(counts.SETTLEMENT_MONITOR, batch, batch_id, f"{work}/monitor")])
+    found = counts.read_report(spark, f"{work}/monitor", counts.SETTLEMENT_MONITOR)
+    hours = found.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).filter("first is not null").select(
+        F.explode(F.sequence("first", "last", F.expr("interval 1 hour"))).alias("hour"))
+    return hours.join(found, "hour", "left").na.fill(0, counts.MONITORED)
+
+
+def latest_result_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle the raw log as a service that publishes each touched account's latest result once a day."""
+    work = new_work_dir(spark, "latest_result_service")
+    _replay_log(spark, data_dir, "txn_log", work, lambda rows: logs.publish_latest(rows, f"{work}/checkpoint", work))
+    logs.publish_rest(spark, work)
+    return spark.read.parquet(f"{work}/published/*/results").select(
+        "account_id", "flush_day", "partition", "offset", *[c for c in LEDGER_COLUMNS if c not in ("account_id", "seq")],
+        "settled")
+
+
+def settlement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a streaming settlement that takes a day's records by partition with the batch run in order of time.
+
+    A topic keeps its order within a partition only, so a stream may apply records of one
+    account in another order than they were sent in, and accept others.
+    """
+    work = new_work_dir(spark, "settlement_drift")
+    table = read_table(spark, data_dir, "txn_log")
+    outputs = {"ledger": lambda b: stream.decisions(b, lead=("partition", "offset", "account_id")),
+               "quarantine": lambda b: stream.quarantined(b, ["partition", "offset"])}
+    day = F.unix_date(utc_day(F.unix_millis("timestamp")))
+    replay(table, logs.RECORD_ORDER, f"{work}/landing", lambda rows: stream.run_stream(
+        stream.settle_stream(codec.decode_transactions(rows), order_by=["partition", "offset"]), f"{work}/checkpoint",
+        lambda b, i: stream.write_micro_batch(b, i, outputs, {k: f"{work}/{k}" for k in outputs})), by=day)
+    topics.settle_topic(spark, data_dir, work_dir=f"{work}/batch")
+    batch = spark.read.parquet(f"{work}/batch/ledger").select(
+        *logs.RECORD_ORDER, "account_id", F.col("current_balance").alias("batch_then"))
+    streamed = stream.read_batches(spark, f"{work}/ledger").select(
+        "partition", "offset", F.col("current_balance").alias("stream_then"))
+    parted = F.col("batch_then") != F.col("stream_then")
+    place = F.struct(*logs.RECORD_ORDER)
+    first = F.struct("partition", "offset", "batch_then", "stream_then")
+    return batch.join(streamed, ["partition", "offset"]).groupBy("account_id").agg(
+        F.max_by("batch_then", place).alias("batch_balance"),
+        F.max_by("stream_then", F.struct(day, "partition", "offset")).alias("stream_balance"),
+        F.count_if(parted).alias("parted"), F.min_by(first, F.when(parted, place)).alias("_first")).select(
+        "account_id", "batch_balance", "stream_balance", "parted", F.col("_first.partition").alias("first_partition"),
+        F.col("_first.offset").alias("first_offset"), "_first.batch_then", "_first.stream_then")

@@ -41,6 +41,8 @@ STATE_SCHEMA = T.StructType([
 ])
 _TY, _V, _T, _C = "_ty", "_v", "_t", "_c"
 _OPENING, _SPREAD = "_opening", "_spread"
+#: Marks the row with which an account, unknown before, began.
+OPENED = "_opened"
 #: Groups over which rows that cannot be settled are dealt, so that none gathers them all.
 SPREAD = 64
 
@@ -74,14 +76,16 @@ def _stateful_fold(order_by: Sequence[str], names: list[str]):
         mark = np.full(n, start[1], dtype="int64")
         upd = np.full(n, start[2], dtype="int64")
         pick = order[valid]
+        opened = np.zeros(n, dtype=bool)
         if len(pick):
+            opened[np.argmax(valid)] = not state.exists
             o, b, m, u, final = fold_rows(
                 *[rows[c].to_numpy()[pick].astype("int64").tolist() for c in (_TY, _V, _T, _C)], start)
             at = np.flatnonzero(valid)
             outcome[at], bal[at], mark[at], upd[at] = o, b, m, u
             state.update(final)
         out = {c: rows[c].to_numpy()[order] for c in names}
-        out.update({_OUT: outcome, _BAL: bal, _MARK: mark, _UPD: upd})
+        out.update({_OUT: outcome, _BAL: bal, _MARK: mark, _UPD: upd, OPENED: opened})
         yield pd.DataFrame(out)
 
     return run
@@ -129,7 +133,7 @@ def settle_stream(stream: DataFrame, order_by: Sequence[str] = ("seq",), key: st
     out_schema = T.StructType(
         [fields[n] for n in names]
         + [T.StructField(_OUT, T.ByteType()), T.StructField(_BAL, T.LongType()),
-           T.StructField(_MARK, T.LongType()), T.StructField(_UPD, T.LongType())])
+           T.StructField(_MARK, T.LongType()), T.StructField(_UPD, T.LongType()), T.StructField(OPENED, T.BooleanType())])
     return prepared.groupBy(key, _SPREAD).applyInPandasWithState(
         _stateful_fold(order_by, names), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
@@ -145,12 +149,17 @@ def quarantined(settled: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def write_micro_batch(batch: DataFrame, batch_id: int, outputs: dict[str, Callable[[DataFrame], DataFrame]],
-                      roots: dict[str, str]) -> None:
-    """Write each output of a micro-batch into ``{root}/batch={batch_id}`` (idempotent)."""
+                      roots: dict[str, str], watch: Sequence[Callable[[DataFrame, int], None]] = ()) -> None:
+    """Write each output of a micro-batch into ``{root}/batch={batch_id}`` (idempotent).
+
+    Then each function in ``watch`` sees the batch, while it is still held.
+    """
     batch.persist()
     try:
         for name, make in outputs.items():
             make(batch).write.mode("overwrite").parquet(f"{roots[name].rstrip('/')}/batch={batch_id}")
+        for see in watch:
+            see(batch, batch_id)
     finally:
         batch.unpersist()
 

@@ -120,20 +120,32 @@ def test_streamed_ledger_matches_its_sql(spark, data_dir):
     assert_same(replay.settle_stream(spark, folder), folder, settlement_sql.SETTLE_BATCH_SQL)
 
 
-def test_a_retried_batch_counts_no_row_twice(spark, scratch_dir):
-    ledgers = [settle(txn_frame(spark, [(f"A{i}", 10 * k + i, "CREDIT", "5.00", 86_400_000 * k + i) for i in range(3)]))[0]
+def test_totals_follow_every_batch_and_a_retry_changes_nothing(spark, scratch_dir):
+    ledgers = [settle(txn_frame(spark, [(f"A{i}", 10 * k + i, "CREDIT", "5.00", 86_400_000 * (k // 2) + i) for i in range(3)]))[0]
                for k in range(5)]
-    for name, (add, merge) in {"status": counts.STATUS_COUNTS, "day": counts.DAILY_OUTCOME_COUNTS,
-                               "flow": counts.HOURLY_NET_FLOW, "latest": counts.COALESCED_UPDATES}.items():
-        root = os.path.join(scratch_dir, name)
+    sorted_rows = lambda df, columns: sorted(map(tuple, df.select(*columns).collect()))
+    for name, report in {"status": counts.STATUS_COUNTS, "day": counts.DAILY_OUTCOME_COUNTS,
+                         "flow": counts.HOURLY_NET_FLOW, "latest": counts.COALESCED_UPDATES}.items():
+        root, every = os.path.join(scratch_dir, name), None
         for batch_id in (0, 1, 1, 2, 3, 3, 4):
-            counts.write_share(add(ledgers[batch_id]), batch_id, root, merge, merge_every=2)
-            counts.read_report(spark, root, merge).count()
-        every = ledgers[0]
-        for ledger in ledgers[1:]:
-            every = every.unionByName(ledger)
-        found, expected = counts.read_report(spark, root, merge), add(every)
-        assert sorted(map(tuple, found.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+            counts.keep_report(report, ledgers[batch_id], batch_id, root, fan=2)
+            every = ledgers[0]
+            for ledger in ledgers[1:batch_id + 1]:
+                every = every.unionByName(ledger)
+            expected = report.add(every)
+            assert sorted_rows(counts.read_report(spark, root, report), expected.columns) == sorted_rows(expected, expected.columns)
+            touched = expected.join(report.add(ledgers[batch_id]).select(*report.keys), list(report.keys), "left_semi")
+            assert sorted_rows(counts.read_totals(spark, root, batch_id), expected.columns) == sorted_rows(touched, expected.columns)
+
+
+def test_shares_are_rewritten_once_per_level(spark, scratch_dir):
+    """Sixteen batches of one row each: every level holds all rows once."""
+    add = counts.STATUS_COUNTS.merge
+    for batch_id in range(16):
+        counts.write_share(spark.createDataFrame([(str(batch_id), 1)], "status string, n long"), batch_id, scratch_dir, add, fan=4)
+    assert spark.read.parquet(f"{scratch_dir}/batches=*").count() == 3 * 16
+    assert len(counts._shares(spark, scratch_dir)) == 1 and len(counts._shares(spark, scratch_dir, last=14)) == 3 + 3
+    assert counts.read_shares(spark, scratch_dir, add).count() == 16
 
 
 def _log_rows(spark):
@@ -168,7 +180,7 @@ def test_accounts_open_from_stored_balances(spark, scratch_dir):
                                                 "last_update_timestamp", "last_transaction_update_id")
     stored.write.parquet(f"{scratch_dir}/stored")
     opening = spark.readStream.schema(stored.schema).parquet(f"{scratch_dir}/stored")
-    replay.replay(txns, F.col("seq"), f"{scratch_dir}/landing", lambda rows: run_stream(
+    replay.replay(txns, ["seq"], f"{scratch_dir}/landing", lambda rows: run_stream(
         settle_stream(rows, opening=opening), f"{scratch_dir}/checkpoint",
         lambda b, i: write_micro_batch(b, i, {"ledger": decisions}, {"ledger": f"{scratch_dir}/ledger"})))
     expected, _ = settle(txns, opening=stored)
