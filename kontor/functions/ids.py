@@ -29,3 +29,9 @@ def ulid(millis: Column, account: Column) -> Column:
     high = _base32(F.conv(F.substring(digest, 1, 10), 16, 32), 8)
     low = _base32(F.conv(F.substring(digest, 11, 10), 16, 32), 8)
     return F.when(millis.isNotNull() & account.isNotNull(), F.concat(time_part, high, low))
+
+
+def ulid_millis(ulid: Column) -> Column:
+    """The millisecond time that a ULID begins with; null if the text is none."""
+    digits = F.translate(F.substring(ulid, 1, 10), CROCKFORD[10:], _CONV_DIGITS[10:])
+    return F.when(ulid.rlike(f"^[{CROCKFORD}]{{26}}$"), F.conv(digits, 32, 10).cast("long"))

@@ -18,8 +18,8 @@ The local results are checkpointed before step 3, which cuts lineage and pins
 each row to its partition id.
 
 Supported operations (all exclusive of the current row):
-``count`` (rows before it), ``max`` (largest earlier value, nulls ignored) and
-``last`` (value of the directly preceding row).
+``count`` (rows before it), ``max`` (largest earlier value, nulls ignored), ``sum``
+(nulls and no rows count as 0) and ``last`` (value of the directly preceding row).
 """
 
 from __future__ import annotations
@@ -80,6 +80,12 @@ def _local_scan(names: list[str], specs: Mapping[str, tuple[str, str | None]]):
                     tail = s[run_id == run_id[-1]].max()
                     prev = carry[out] if run_id[-1] == 0 else None
                     carry[out] = _combine_max(prev, None if pd.isna(tail) else int(tail))
+                elif op == "sum":
+                    s = s.fillna(0)
+                    excl = s.groupby(run_id).cumsum() - s
+                    excl.loc[cont] += carry[out] or 0
+                    tail = int(s[run_id == run_id[-1]].sum())
+                    carry[out] = tail + (carry[out] or 0 if run_id[-1] == 0 else 0)
                 else:
                     excl = grouped.shift(1)
                     if run_id[0] == 0 and n and not starts[0]:
@@ -116,8 +122,8 @@ def exclusive_scan(df: DataFrame, key: str | None, order: Sequence[str],
     """Add one column per spec: an aggregate over the earlier rows of the same key.
 
     ``order`` must be unique within a key. ``specs`` maps an output name to
-    ``("count", None)``, ``("max", column)`` or ``("last", column)``; the
-    columns of ``max`` and ``last`` are integral. ``key=None`` scans the whole
+    ``("count", None)``, ``("max", column)``, ``("sum", column)`` or ``("last", column)``;
+    the columns are integral. ``key=None`` scans the whole
     frame as one sequence.
     """
     spark = df.sparkSession
@@ -143,6 +149,8 @@ def exclusive_scan(df: DataFrame, key: str | None, order: Sequence[str],
     for out, (op, src) in specs.items():
         if op == "max":
             aggs.append(F.max(src).alias(f"_c_{out}"))
+        elif op == "sum":
+            aggs.append(F.sum(src).alias(f"_c_{out}"))
         elif op == "last":
             aggs.append(F.max_by(src, order_struct).alias(f"_c_{out}"))
     per_part = local.groupBy(_PID, _KEY).agg(*aggs)
@@ -151,6 +159,8 @@ def exclusive_scan(df: DataFrame, key: str | None, order: Sequence[str],
     for out, (op, _) in specs.items():
         if op == "max":
             carry_cols.append(F.max(f"_c_{out}").over(before).alias(f"_carry_{out}"))
+        elif op == "sum":
+            carry_cols.append(F.sum(f"_c_{out}").over(before).alias(f"_carry_{out}"))
         elif op == "last":
             carry_cols.append(F.last(f"_c_{out}").over(before).alias(f"_carry_{out}"))
     # At most one carried key per range partition, so this side is bounded by the partition count.
@@ -165,6 +175,8 @@ def exclusive_scan(df: DataFrame, key: str | None, order: Sequence[str],
             result_cols.append((F.col(out) + F.coalesce(F.col("_carry_cnt"), F.lit(0))).alias(out))
         elif op == "max":
             result_cols.append(F.greatest(F.col(out), F.col(f"_carry_{out}")).alias(out))
+        elif op == "sum":
+            result_cols.append((F.col(out) + F.coalesce(F.col(f"_carry_{out}"), F.lit(0))).alias(out))
         else:
             result_cols.append(F.when(F.col(_LCNT) == 0, F.col(f"_carry_{out}"))
                                .otherwise(F.col(out)).alias(out))

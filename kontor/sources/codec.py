@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kontor.functions.ids import ulid_millis
 from kontor.functions.times import epoch_millis
 from kontor.schemas import BALANCE_TYPE, STATUSES, TRANSACTION_TYPES, VALUE_TYPE
 
@@ -26,6 +27,11 @@ JSON_OPTIONS = {
 # JSON number grammar; a quoted amount must also look like this to be accepted.
 PLAIN_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 VALUE_LIMIT = 10 ** 12
+#: An amount with commas between groups of three digits.
+GROUPED_NUMBER = r"^-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?$"
+#: Field names that some producers write in camel case.
+CAMEL_NAMES = {"account_id": "accountId", "transaction_id": "transactionId", "transaction_type": "transactionType",
+               "processed_timestamp": "processedTimestamp"}
 
 _EXACT = "decimal(38,10)"
 #: Follows the payload in its array; text after the payload's object breaks the array or moves the marker.
@@ -85,16 +91,36 @@ def _enum(c: Column, allowed) -> Column:
     return F.when(c.isin(*allowed), c)
 
 
-def decode_transactions(log: DataFrame) -> DataFrame:
+def _repaired() -> Column:
+    """The parsed transaction with its fields mended where a usual fault of producers is plain."""
+    text = {name: F.coalesce(F.col(f"_txt.{name}"), F.col(f"_txt.{camel}")) for name, camel in CAMEL_NAMES.items()}
+    stamp = text["processed_timestamp"]
+    text["processed_timestamp"] = F.when(_try_long(stamp).isNotNull(), stamp).otherwise(
+        ulid_millis(text["transaction_id"]).cast("string"))
+    amount = F.try_variant_get(F.col("_txt.value"), "$", "string")
+    text["value"] = F.when(amount.rlike(GROUPED_NUMBER), F.parse_json(F.concat(F.lit('"'), F.replace(amount, F.lit(","), F.lit("")), F.lit('"')))
+                           ).otherwise(F.col("_txt.value"))
+    return F.when(F.col("_txt").isNotNull(), F.struct(*[text.get(f.name, F.col(f"_txt.{f.name}")).alias(f.name) for f in TXN_JSON.fields]))
+
+
+def decode_transactions(log: DataFrame, repair: bool = False) -> DataFrame:
     """Decode a transaction log into typed transactions with a quarantine ``cause``.
 
+    With ``repair``, fields in camel case count where the proper one is missing, amounts
+    lose the commas between groups of digits, and a missing time is taken from the
+    transaction id.
+
     Keeps the log's columns, with the raw ``value`` renamed ``payload``, and
     adds the transaction fields, ``record_ts`` (record time in epoch ms) and
     ``cause``: null for a usable record, else the first of 'empty',
     'malformed', 'no_account', 'no_timestamp', 'no_value', 'bad_value'.
     """
     carried = [c for c in log.columns if c != "value"]
-    staged = _parse_once(log, carried, TXN_JSON)
+    if repair:
+        camel = [T.StructField(name, T.StringType()) for name in CAMEL_NAMES.values()]
+        staged = _parse_once(log, carried, T.StructType([*TXN_JSON.fields, *camel])).withColumn("_txt", _repaired())
+    else:
+        staged = _parse_once(log, carried, TXN_JSON)
     raw_value = F.try_variant_get(F.col("_txt.value"), "$", "string")
     exact = _amount("_txt.value")
     typed_value = exact.try_cast(VALUE_TYPE)

@@ -20,11 +20,13 @@ from kontor.schemas import LEDGER_COLUMNS
 from kontor.session import new_work_dir
 from kontor.sources import codec
 from kontor.sources.tables import hand_over, list_names, read_table
-from kontor.streaming import counts, logs
+from kontor.streaming import counts, logs, waiting
 from kontor.streaming import settle as stream
 
 SLICE_ROWS = 1_000_000
 SLICE_FILES = 4
+#: How long transactions are held back for those made earlier: one day.
+WAIT_MS = 86_400_000
 
 
 def replay(table: DataFrame, order: Sequence[str], folder: str, take_in: Callable[[DataFrame], object],
@@ -198,3 +200,12 @@ def settlement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(parted).alias("parted"), F.min_by(first, F.when(parted, place)).alias("_first")).select(
         "account_id", "batch_balance", "stream_balance", "parted", F.col("_first.partition").alias("first_partition"),
         F.col("_first.offset").alias("first_offset"), "_first.batch_then", "_first.stream_then")
+
+
+def settle_after_wait(spark: SparkSession, data_dir: str, wait_ms: int = WAIT_MS) -> DataFrame:
+    """Settle the transactions as a stream that holds each back for a time, in the producer's order."""
+    work = new_work_dir(spark, "settle_after_wait")
+    replay(read_table(spark, data_dir, "account_txns"), ["seq"], f"{work}/landing",
+           lambda rows: waiting.settle_after_wait(rows, f"{work}/checkpoint", work, wait_ms))
+    waiting.settle_waiting(spark, work)
+    return waiting.read_ledger(spark, work)

@@ -13,7 +13,7 @@ def brute(rows):
     for k, o, v in sorted(rows, key=lambda r: (r[0], r[1])):
         prev = by_key.setdefault(k, [])
         vals = [p for p in prev if p is not None]
-        out[(k, o)] = (len(prev), max(vals) if vals else None, prev[-1] if prev else None)
+        out[(k, o)] = (len(prev), max(vals) if vals else None, prev[-1] if prev else None, sum(vals))
         prev.append(v)
     return out
 
@@ -28,13 +28,13 @@ def test_scan_matches_brute_force_with_hot_key(spark, parts):
         v = None if rnd.random() < 0.1 else rnd.randint(-50, 10_000)
         rows.append((k, i, v))
     df = spark.createDataFrame(rows, "k string, o long, v long").repartition(5)
-    got = exclusive_scan(df, "k", ["o"], {"n": ("count", None), "mx": ("max", "v"), "prev": ("last", "v")},
+    got = exclusive_scan(df, "k", ["o"], {"n": ("count", None), "mx": ("max", "v"), "prev": ("last", "v"), "s": ("sum", "v")},
                          num_partitions=parts)
     expect = brute(rows)
     result = got.collect()
     assert len(result) == len(rows)
     for r in result:
-        assert (r.n, r.mx, r.prev) == expect[(r.k, r.o)], r
+        assert (r.n, r.mx, r.prev, r.s) == expect[(r.k, r.o)], r
 
 
 def test_scan_global_sequence(spark):
