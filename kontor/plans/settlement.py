@@ -44,6 +44,7 @@ from kontor.schemas import (
     VALUE_TYPE,
 )
 from kontor.session import checkpoint_root, new_work_dir
+from kontor.sources.parts import BalanceTable
 from kontor.sources.tables import (
     commit_version,
     committed_versions,
@@ -109,22 +110,32 @@ def settle_from_balances(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def merged_balances(opening: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Balance table after a settled batch: settled accounts take their final state,
-    untouched stored rows are kept exactly."""
+    """The whole balance table after a settled batch: settled accounts take their final
+    state, untouched stored rows are kept exactly."""
     checkpoint_root(ledger.sparkSession)
     final = final_states(ledger).checkpoint()  # one row per account, read twice below
     kept = opening.select(*BALANCE_FIELDS).join(final.select("account_id"), "account_id", "left_anti")
     return final.unionByName(kept)
 
 
+def _stored_balances(spark: SparkSession, data_dir: str, root: str) -> BalanceTable:
+    """The balance table at ``root``, made from the stored balances if there is none yet."""
+    table = BalanceTable(spark, root)
+    if not table.versions():
+        table.upsert(_opening(spark, data_dir), "0000-opening")
+    return table
+
+
 def merge_balances(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """Upsert the balance table after settling a batch, committed as one new version."""
-    opening = _opening(spark, data_dir)
-    ledger, _ = settle(_txns(spark, data_dir), opening=opening)
-    root = table_root or new_work_dir(spark, "balances")
-    version = f"{len(committed_versions(spark, root)) + 1:06d}"
-    path = commit_version(merged_balances(opening, ledger), root, version)
-    return spark.read.parquet(path)
+    """Settle a batch from the balance table and commit the states it changed as one new version.
+
+    Only the buckets of accounts in the batch are read and written. Untouched accounts keep
+    their row exactly.
+    """
+    table, txns = _stored_balances(spark, data_dir, table_root or new_work_dir(spark, "balances")), _txns(spark, data_dir)
+    ledger, _ = settle(txns, opening=table.near(txns))
+    table.upsert(final_states(ledger), f"{len(table.versions()):06d}")
+    return table.read()
 
 
 def settle_daily_chain(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -255,17 +266,21 @@ def _busiest_and_quietest(txns: DataFrame) -> tuple[str | None, str | None]:
     return (busiest.account_id if busiest else None, quietest.account_id if quietest else None)
 
 
-def balance_lookup(spark: SparkSession, data_dir: str, accounts: Sequence[str | None] | None = None) -> DataFrame:
-    """Current state of the listed accounts; only those accounts are settled.
+def balance_lookup(spark: SparkSession, data_dir: str, accounts: Sequence[str | None] | None = None,
+                   table_root: str | None = None) -> DataFrame:
+    """Current state of the listed accounts.
 
-    Accounts are independent, so the account filter runs before settlement
-    and reaches the parquet scan. Default list: the busiest account, the
-    quietest, an unknown id and a null.
+    With ``table_root``, the balance table of :func:`merge_balances`, the states are read
+    from there and nothing is settled. Otherwise only the listed accounts are settled:
+    accounts are independent, so the account filter runs before settlement and reaches the
+    parquet scan. Default list: the busiest account, the quietest, an unknown id and a null.
     """
     txns = _txns(spark, data_dir)
     if accounts is None:
         busiest, quietest = _busiest_and_quietest(txns)
         accounts = [busiest, quietest, "ACC_UNKNOWN", None]
+    if table_root:
+        return BalanceTable(spark, table_root).lookup(accounts)
     wanted = sorted({a for a in accounts if a is not None})
     ledger, _ = settle(txns.filter(F.col("account_id").isin(wanted)))
     return final_states(ledger)
