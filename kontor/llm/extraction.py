@@ -36,14 +36,18 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 #: Elements that hold the article. They are never part of a template.
 WHOLE = frozenset("html body main article".split())
 #: Elements that never hold article text.
-ASIDE = frozenset("""head title nav footer aside form script style noscript template iframe object svg math canvas
+ASIDE = frozenset("""head title nav footer aside form script style noscript template iframe svg canvas
     audio video map button select textarea input dialog menu""".split())
-#: Words in a class, id or role that mark a part beside the article.
-BESIDE = frozenset("""ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion banner
-    nav navbar navigation menu breadcrumb breadcrumbs pagination pager sidebar aside complementary widget widgets
-    header masthead topbar contentinfo footer notice notices cookie cookies consent gdpr popup modal overlay
-    newsletter subscribe subscription signup login search share sharing social related recommended comment comments
-    respond replies disqus discussion skip copyright""".split())
+#: Whole names of a class, id or role that mark a part beside the article. What a name says of its element counts, not
+#: a single word: "has-sidebar" is no sidebar, and "page-header" may hold the title.
+_BESIDE = re.compile(
+    r"(?:(?:site|main|top|bottom|left|right|primary|secondary|global|mobile|sticky|js|wp|google|gpt|dfp|inline)-)*"
+    r"(?:ads?|adbox|adsbygoogle|adverts?|advertisement|advertising|sponsor|sponsored|promo|promotion|banner|nav|navbar|"
+    r"navigation|menu|breadcrumbs?|pagination|pager|sidebar|aside|complementary|widgets?|header|masthead|topbar|contentinfo|"
+    r"footer|notices?|cookies?|consent|gdpr|popup|modal|overlay|newsletter|subscribe|subscription|signup|login|search|share|"
+    r"sharing|social|related|recommended|disqus|skip|copyright)"
+    r"(?:-(?:nav|menu|bar|box|slot|unit|list|links?|buttons?|icons?|form|banner|notice|consent|popup|widgets?|area|top|bottom|"
+    r"left|right|container|wrapper|block|inner|label|posts?|articles?))*")
 #: Roles that say the same as the tags above.
 _ROLES = frozenset("navigation complementary contentinfo search form dialog alertdialog menu".split())
 #: Whole names that mark reader comments, and adverts, forms, notices and share buttons, within an article. Single
@@ -55,6 +59,8 @@ _INSERTED = re.compile(r"(?:(?:google|gpt|dfp|js|inline|article|post|entry|top|b
                        r"|(?:newsletter|subscribe|signup)(?:-(?:form|box|signup|banner|container|wrapper|block))*"
                        r"|(?:cookies?|gdpr)-(?:notice|consent|banner|bar|popup)"
                        r"|(?:(?:social|post|entry|article)-)*(?:share|sharing)(?:-(?:buttons?|bar|links?|box|icons?))*")
+#: Articles in these are teasers or no text at all.
+_NEVER_WRAP = ASIDE - {"form", "dialog"}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A start tag of one of these ends an open paragraph.
 _ENDS_PARAGRAPH = BLOCKS - {"html", "body", "caption", "tbody", "td", "tfoot", "th", "thead", "tr", "legend", "summary"}
@@ -67,7 +73,7 @@ _SIBLINGS = {"li": ("li", {"ul", "ol", "menu"}), "dt": ("dt dd", {"dl"}), "dd":
 class Element:
     """An element with its children, which are elements and texts in page order."""
 
-    __slots__ = ("tag", "beside", "inside", "children", "digest")
+    __slots__ = ("tag", "beside", "inside", "children", "digest", "wraps")
 
     @property
     def mark(self) -> bytes:
@@ -76,6 +82,8 @@ class Element:
 
     def __init__(self, tag: str, beside: bool = False, inside: bool = False):
         self.tag, self.beside, self.inside, self.children, self.digest = tag, beside, inside, [], b""
+        #: Whether an article or main element stands in this one.
+        self.wraps = False
 
 
 def _is_beside(tag: str, given: dict[str, str], inside: bool) -> bool:
@@ -89,11 +97,10 @@ def _is_beside(tag: str, given: dict[str, str], inside: bool) -> bool:
     # headings and sections carry ids made from their titles
     if tag not in _HEADINGS and (tag != "section" and "section" not in names or _COMMENTS.fullmatch(anchor)):
         names.append(anchor)
-    words = {w for n in names for w in n.split("-")}
     if tag == "article":
-        return bool(words & {"comment", "comments"})
+        return any({"comment", "comments"} & set(n.split("-")) for n in names)
     if not inside:
-        return bool(words & BESIDE)
+        return any(_BESIDE.fullmatch(n) or _COMMENTS.fullmatch(n) for n in names)
     return given.get("role", "").lower() in _ROLES or any(
         _INSERTED.fullmatch(n) or tag in BLOCKS and _COMMENTS.fullmatch(n) for n in names)
 
@@ -142,6 +149,10 @@ class _Tree(HTMLParser):
     def _close_to(self, depth: int) -> None:
         while len(self.open) > depth:
             element = self.open.pop()
+            if element.wraps and not element.inside and element.tag not in _NEVER_WRAP:
+                # a form or a "modal" around the whole page
+                element.beside = False
+            self.open[-1].wraps |= not element.beside and (element.wraps or element.tag in ("article", "main"))
             content = b"".join(c.digest if isinstance(c, Element) else c.encode("utf-8", "surrogatepass")
                                for c in element.children)
             element.digest = xxhash.xxh3_128_digest(element.tag.encode() + b"\0" + content)

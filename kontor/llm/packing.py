@@ -10,6 +10,8 @@ range of the curve is left over; it is cut into lengths that need no padding.
 from __future__ import annotations
 
 import base64
+import functools
+import json
 import os
 from collections.abc import Iterator
 
@@ -77,16 +79,19 @@ def curve_position(counts: np.ndarray) -> np.ndarray:
 def encoder(ranks_path: str) -> tiktoken.Encoding:
     """The byte-pair encoder of a rank file: a token in base 64 and its id per line.
 
-    Strings that name special tokens are ordinary text to it.
+    The vocabulary's JSON file beside it names the tokens that are whole strings, such as
+    an end-of-text mark.
     """
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as vocabulary:
+        added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(ranks_path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(ranks_path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens=added)
 
 
 def _tokenized(ranks_path: str):
     def run(batches):
-        encode = encoder(ranks_path).encode_ordinary
+        encode = functools.partial(encoder(ranks_path).encode, allowed_special="all")
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)

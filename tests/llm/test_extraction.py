@@ -31,6 +31,18 @@ def test_names_inside_an_article_do_not_drop_its_text():
     assert main_text(page, frozenset()).split("\n") == ["Title", "Related work", "Text", "We discuss", "# code"]
 
 
+def test_names_of_a_wrapper_do_not_drop_the_page():
+    text = "<h1>Title</h1><p>Text"
+    for name in ("layout has-sidebar", "no-sidebar", "search-results-page", "page-header", "with-ads", "menu-open"):
+        assert main_text(f"<body><div class='{name}'>{text}</div></body>", frozenset()) == "Title\nText", name
+    for wrapper in ("<form id=aspnetForm>", "<div class=modal>", "<div id=sidebar-wrapper>"):
+        assert main_text(f"<body>{wrapper}<main>{text}</main>", frozenset()) == "Title\nText", wrapper
+    for name in ("site-header", "sidebar", "left-sidebar-widget", "cookie-notice", "ad_slot_3", "main-menu", "comment-list"):
+        assert main_text(f"<body><div id='{name}'>Other</div>{text}</body>", frozenset()) == "Title\nText", name
+    assert main_text("<aside><article>Teaser</article></aside><div id=comments><article class=comment>Nice</article></div>", frozenset()) == ""
+    assert main_text("<article><p>Let <math><mi>x</mi></math> be <object>one</object>.</article>", frozenset()) == "Let x be one."
+
+
 def test_a_teaser_does_not_replace_the_text():
     teaser = "<article><h3>Read next</h3></article>"
     assert main_text(f"<main><h1>Title</h1><div>A long text of its own.</div>{teaser}</main>", frozenset()) == (

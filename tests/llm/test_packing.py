@@ -20,7 +20,6 @@ def test_curve_visits_every_cell_by_single_steps():
 
 def tokens_of(text):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 
