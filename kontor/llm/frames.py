@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from kontor.session import checkpoint_root, new_work_dir
 
 SLOTS = 1 << 20
+#: Slots per key in the filter of :func:`split_by_keys`: one unrelated row in as many passes it.
+SPREAD = 16
+#: Keys up to which each has a slot of its own there. With more, as many slots are shared and more rows pass.
+MOST_KEYS = 1 << 21
 SALTS = 16
 #: A table of groups with more rows is joined by key instead of being broadcast.
 BROADCAST_ROWS = 100_000
@@ -35,19 +39,22 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def slot(*keys: str) -> Column:
-    """One of ``SLOTS`` numbers for the keys. Tables of slots are small enough to broadcast."""
-    return F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
+def slot(*keys: str, slots: int | None = None) -> Column:
+    """One of ``slots`` numbers for the keys. Tables of ``SLOTS`` are small enough to broadcast."""
+    return F.pmod(F.xxhash64(*keys), F.lit(slots or SLOTS))
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Rows whose ``key`` may occur in ``keys``, and rows whose key does not.
 
     Decided where the rows are read, so the second part needs no shuffle. Two keys may
-    share a slot, so the first part can hold other rows too.
+    share a slot, so the first part can hold other rows too. ``keys`` is a stored table;
+    it is counted to find how many slots keep them apart.
     """
-    slots = F.broadcast(keys.select(slot(key).alias("_slot")).distinct())
-    dealt = rows.withColumn("_slot", slot(key))
+    count = keys.count()
+    size = max(SLOTS, SPREAD * count) if count <= MOST_KEYS else MOST_KEYS
+    slots = F.broadcast(keys.select(slot(key, slots=size).alias("_slot")).distinct())
+    dealt = rows.withColumn("_slot", slot(key, slots=size))
     return (dealt.join(slots, "_slot", "left_semi").drop("_slot"),
             dealt.join(slots, "_slot", "left_anti").drop("_slot"))
 
