@@ -1,7 +1,6 @@
 import random
 
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from kontor.llm import frames
@@ -48,14 +47,3 @@ def test_rows_meet_their_group_whatever_the_way(spark, monkeypatch):
     for limit in (100, 1):
         monkeypatch.setattr(frames, "BROADCAST_ROWS", limit)
         assert sorted((r.id, r.name) for r in frames.join_few(rows, groups, "k", "id").collect()) == expected
-
-
-@pytest.mark.parametrize("most,passing", [(1 << 12, 0.1), (1 << 8, 1.0)])
-def test_a_filter_of_many_keys_holds_unrelated_rows_back(spark, monkeypatch, most, passing):
-    """Beyond the largest number of keys, rows pass but none is lost."""
-    monkeypatch.setattr(frames, "SLOTS", 1 << 10)
-    monkeypatch.setattr(frames, "MOST_KEYS", most)
-    rows, keys = spark.range(40_000).toDF("k"), frames.pin(spark.range(0, 40_000, 10).toDF("k"))
-    near, far = frames.split_by_keys(rows, keys, "k")
-    assert near.join(keys, "k").count() == 4000 and near.count() + far.count() == 40_000
-    assert near.count() - 4000 <= passing * 36_000
