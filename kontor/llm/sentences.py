@@ -16,15 +16,16 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kontor.llm.frames import join_groups, pin, split_by_keys, store
+from kontor.llm.frames import pin, split_by_keys, store
 from kontor.sources.tables import read_table
 
 RUN = 2
-#: Shorter runs, such as two exclamations, may repeat by chance. They are extended by what follows.
-RUN_CHARS = 40
+#: Shorter runs may repeat by chance, as set phrases do. They are extended by what follows. In UTF-8 these are about
+#: 20 English words or 40 Chinese signs, so a passage of over 50 words holds such a run whatever it is joined to.
+RUN_BYTES = 120
 
 #: Sentences of more words are split. In any ``WINDOW`` words of them one is chosen to start a part, so that every
 #: passage of over 50 words holds two whole parts or sentences.
@@ -32,8 +33,10 @@ LONG = 16
 WINDOW = 8
 #: A text of more words that has no place to split at is a run by itself.
 PASSAGE = 50
-#: A run that stands at more places is dealt over several tasks.
-MANY = 1000
+#: A run is frequent if it stands at more than one in ``SHARE`` of all places, so there are fewer than ``SHARE`` of them.
+SHARE = 10_000
+#: Runs are first counted by groups of runs, so that few need a count of their own.
+SIEVE = 1 << 16
 
 #: White space after a sentence's last mark, or any that holds a line break.
 _GAP = re.compile(r"(\s*\n\s*|(?<=[.!?…])\s+|(?<=[。！？])\s*)")
@@ -98,16 +101,17 @@ def split_parts(text: str) -> tuple[list[str], list[str], list[int]]:
     return parts, spaces, numbers
 
 
-def runs_of(parts: list[str], run: int, run_chars: int = RUN_CHARS) -> list[tuple[int, int]]:
-    """First and last place (exclusive) of each run: ``run`` parts, and more until it has ``run_chars`` characters."""
+def runs_of(parts: list[str], run: int, run_bytes: int = RUN_BYTES) -> list[tuple[int, int]]:
+    """First and last place (exclusive) of each run: ``run`` parts, and more until it has ``run_bytes`` bytes."""
     n = len(parts)
     if n < run:
         return [(0, n)] if len(" ".join(parts).split()) > PASSAGE else []
-    at = [0, *accumulate(len(p) + 1 for p in parts)]
+    size = lambda part: len(part) if part.isascii() else len(part.encode("utf-8", "surrogatepass"))
+    at = [0, *accumulate(size(p) + 1 for p in parts)]
     found, end = [], run
     for i in range(n - run + 1):
         end = max(end, i + run)
-        while end <= n and at[end] - at[i] - 1 < run_chars:
+        while end <= n and at[end] - at[i] - 1 < run_bytes:
             end += 1
         if end > n:
             break
@@ -118,18 +122,18 @@ def runs_of(parts: list[str], run: int, run_chars: int = RUN_CHARS) -> list[tupl
     return found
 
 
-def run_hashes(parts: list[str], run: int, run_chars: int = RUN_CHARS) -> list[bytes]:
+def run_hashes(parts: list[str], run: int, run_bytes: int = RUN_BYTES) -> list[bytes]:
     """The hash of each of :func:`runs_of`."""
     return [xxhash.xxh3_64_digest("\n".join(parts[i:end]).encode("utf-8", "surrogatepass"))
-            for i, end in runs_of(parts, run, run_chars)]
+            for i, end in runs_of(parts, run, run_bytes)]
 
 
-def _runs(run: int, run_chars: int):
+def _runs(run: int, run_bytes: int):
     def found(batches):
         for batch in batches:
             places, hashes, rows = [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                digests = run_hashes(split_parts(text)[0], run, run_chars)
+                digests = run_hashes(split_parts(text)[0], run, run_bytes)
                 places += range(len(digests))
                 hashes += digests
                 rows += [row] * len(digests)
@@ -140,21 +144,21 @@ def _runs(run: int, run_chars: int):
     return found
 
 
-def without_runs(text: str, places: list[int] | None, run: int, run_chars: int = RUN_CHARS) -> tuple[str, int, int]:
+def without_runs(text: str, places: list[int] | None, run: int, run_bytes: int = RUN_BYTES) -> tuple[str, int, int]:
     """The text without the runs numbered ``places``, all its sentences, and those that lost text."""
     if not places:
         return text, len(split_sentences(text)[0]), 0
     parts, gaps, numbers = split_parts(text)
-    runs = runs_of(parts, run, run_chars)
+    runs = runs_of(parts, run, run_bytes)
     gone = {k for place in places for k in range(*runs[place])}
     left = "".join(p + g for i, (p, g) in enumerate(zip(parts, gaps)) if i not in gone)
     return left.strip(), numbers[-1] + 1, len({numbers[k] for k in gone})
 
 
-def _cut(run: int, run_chars: int):
+def _cut(run: int, run_bytes: int):
     def cut(batches):
         for batch in batches:
-            done = [without_runs(t, p, run, run_chars) for t, p in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            done = [without_runs(t, p, run, run_bytes) for t, p in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
             text, total, gone = zip(*done)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(text, pa.string()), pa.array(total, pa.int64()), pa.array(gone, pa.int64())],
@@ -163,10 +167,36 @@ def _cut(run: int, run_chars: int):
     return cut
 
 
+def _first_places(runs: DataFrame) -> DataFrame:
+    """The first place of every frequent run. A run that holds most of the corpus is met by partial aggregates only."""
+    sieve = F.pmod("_run", F.lit(SIEVE))
+    bar = runs.count() / SHARE
+    full = runs.groupBy(sieve.alias("_sieve")).count().filter(F.col("count") > bar).select("_sieve")
+    return pin(runs.join(F.broadcast(full), sieve == F.col("_sieve"), "left_semi").groupBy("_run")
+               .agg(F.count(F.lit(1)).alias("_times"), F.min(F.struct("_doc", "_place")).alias("_first"))
+               .filter(F.col("_times") > bar).drop("_times"))
+
+
+def _later_places(runs: DataFrame) -> DataFrame:
+    """All places of runs but the first of each.
+
+    Places of one run meet in one task and are ranked in order. Those of frequent runs
+    are dealt over all tasks, since each can be compared with the run's first place.
+    """
+    place = F.struct("_doc", "_place")
+    looked_up = runs.join(F.broadcast(_first_places(runs)), "_run", "left")
+    deal = F.when(F.col("_first").isNotNull(), F.xxhash64("_doc", "_place"))
+    rank = F.rank().over(Window.partitionBy("_run", "_deal").orderBy("_doc", "_place"))
+    return (looked_up.withColumn("_deal", deal).withColumn("_rank", rank)
+            .filter(F.when(F.col("_first").isNull(), F.col("_rank") > 1).otherwise(place != F.col("_first")))
+            .select("_doc", "_place"))
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = RUN,
-                             run_chars: int = RUN_CHARS) -> DataFrame:
+                             run_bytes: int = RUN_BYTES) -> DataFrame:
     """Remove sentences that belong to a run of ``run`` sentences seen before.
 
+    Runs of fewer than ``run_bytes`` bytes are extended, and a text shorter than that stays.
     The first place of a run is the one in the document with the smallest id (null
     comes first), then the earliest in the text. Returns one row per input row:
     ``id_col``, ``text`` (what is left), ``n_sentences`` and ``n_removed`` (sentences
@@ -179,20 +209,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).alias("_id"), text.alias("_text"),
                         F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text")).alias("_doc"))
     runs = store(texts.select("_doc", "_text").mapInArrow(
-        _runs(run, run_chars), f"_doc struct<id: {id_type}, text: bigint>, _place int, _run long"), "runs")
-    repeated = pin(runs.groupBy("_run").agg(F.count(F.lit(1)).alias("_times")).filter("_times > 1")
-                   .select("_run", (F.col("_times") > MANY).alias("_many")))
-    again = store(split_by_keys(runs, repeated, "_run")[0].join(repeated, "_run"), "repeated_runs")
-    few, many = again.filter("not _many").drop("_many"), again.filter("_many").drop("_many")
-    first = lambda runs: runs.groupBy("_run").agg(F.min(F.struct("_doc", "_place")).alias("_first"))
-    placed = few.join(first(few), "_run").select("_doc", "_place", "_first").union(
-        join_groups(many, first(many), "_run", "_doc").select("_doc", "_place", "_first"))
-    later = pin(placed.filter(F.struct("_doc", "_place") != F.col("_first"))
-                .groupBy("_doc").agg(F.collect_set("_place").alias("_places")))
+        _runs(run, run_bytes), f"_doc struct<id: {id_type}, text: bigint>, _place int, _run long"), "runs")
+    later = pin(_later_places(runs).groupBy("_doc").agg(F.collect_set("_place").alias("_places")))
     cut, whole = split_by_keys(texts, later, "_doc")
     return (cut.join(later, "_doc", "left").select("_id", "_text", "_places")
             .union(whole.select("_id", "_text", F.lit(None).cast("array<int>")))
-            .mapInArrow(_cut(run, run_chars), f"_id {id_type}, text string, n_sentences long, n_removed long")
+            .mapInArrow(_cut(run, run_bytes), f"_id {id_type}, text string, n_sentences long, n_removed long")
             .withColumnRenamed("_id", id_col))
 
 

@@ -61,21 +61,25 @@ def test_a_repeated_row_is_cut_with_its_copy(documents):
 
 
 def slow_passages(rows, run):
-    seen = set()
+    seen = {}
     for i, text in sorted(rows, key=lambda r: (r[0] is not None, r[0])):
         parts, gaps = sentences.split_sentences(text or "")
         gone = set()
-        for k in range(len(parts) - run + 1):
-            span = "\n".join(parts[k:k + run])
-            if len(span) >= sentences.RUN_CHARS:
-                gone |= set(range(k, k + run)) if span in seen else set()
-                seen.add(span)
+        long = lambda k, end: len("\n".join(parts[k:end]).encode()) >= sentences.RUN_BYTES
+        spans = [next(((k, end) for end in range(k + run, len(parts) + 1) if long(k, end)), None) for k in range(len(parts))]
+        spans = [span for span in spans if span]
+        for k, end in spans + [(spans[-1][0], len(parts))] if spans else []:
+            span = "\n".join(parts[k:end])
+            gone |= set(range(k, end)) if seen.get(span, (i, k)) != (i, k) else set()
+            seen.setdefault(span, (i, k))
         left = "".join(p + g for k, (p, g) in enumerate(zip(parts, gaps)) if k not in gone)
         yield i, left.strip() if gone else text or "", len(gone)
 
 
-@pytest.mark.parametrize("run", [2, 3])
-def test_repeated_passages_equal_brute_force(documents, run):
+@pytest.mark.parametrize("run, share", [(2, sentences.SHARE), (2, 40), (4, 1)])
+def test_repeated_passages_equal_brute_force(documents, monkeypatch, run, share):
+    # the shares make all runs frequent, some, and none
+    monkeypatch.setattr(sentences, "SHARE", share)
     rows = shared_texts(2, "sentences")
     found = sentences.remove_repeated_passages(documents(rows), run=run).collect()
     expected = sorted(slow_passages(rows, run))
@@ -91,12 +95,18 @@ def test_sentences_and_gaps_give_the_text_back():
 
 
 def test_passages_of_odd_tables(documents):
-    again = "The first sentence of two. The second sentence of two."
+    again = " ".join(f"The {n} sentence of two says a little more than it would have to." for n in ("first", "second"))
     found = sentences.remove_repeated_passages(documents([(1, again), (1, again), (None, again), (2, None)])).collect()
     assert sorted(r.n_removed for r in found) == [0, 0, 2, 2]
     assert sentences.remove_repeated_passages(documents([])).count() == 0
 
 
+def test_set_phrases_may_repeat(documents):
+    rows = [(i, f"{words(i, 12)}. All rights reserved. Read more on the next page. {words(i + 9, 12)}.") for i in range(4)]
+    found = sentences.remove_repeated_passages(documents(rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == rows
+
+
 def test_passages_of_short_sentences_are_found(documents):
     verse = "\n".join(f"Line {i}." for i in range(30))
     signs = "".join(f"{c}山{c}水。" for c in "春夏秋冬日月星雨雪花鳥風雲石木火土金田川")
