@@ -171,8 +171,9 @@ def _first_places(runs: DataFrame) -> DataFrame:
     """The first place of every frequent run. A run that holds most of the corpus is met by partial aggregates only."""
     sieve = F.pmod("_run", F.lit(SIEVE))
     bar = runs.count() / SHARE
-    full = runs.groupBy(sieve.alias("_sieve")).count().filter(F.col("count") > bar).select("_sieve")
-    return pin(runs.join(F.broadcast(full), sieve == F.col("_sieve"), "left_semi").groupBy("_run")
+    # fewer than SHARE numbers, as each stands for more than one in SHARE of all places
+    full = [row["_sieve"] for row in runs.groupBy(sieve.alias("_sieve")).count().filter(F.col("count") > bar).collect()]
+    return pin(runs.filter(sieve.isin(full)).groupBy("_run")
                .agg(F.count(F.lit(1)).alias("_times"), F.min(F.struct("_doc", "_place")).alias("_first"))
                .filter(F.col("_times") > bar).drop("_times"))
 
