@@ -24,7 +24,7 @@ from kontor.sources.tables import read_table
 
 RUN = 2
 #: Shorter runs may repeat by chance, as set phrases do. They are extended by what follows. In UTF-8 these are about
-#: 20 English words or 40 Chinese signs, so a passage of over 50 words holds such a run whatever it is joined to.
+#: 20 English words or 40 Chinese signs, so a passage of over 50 words normally holds such a run, even between other words.
 RUN_BYTES = 120
 
 #: Sentences of more words are split. In any ``WINDOW`` words of them one is chosen to start a part, so that every
