@@ -24,7 +24,7 @@ from kontor.streaming import counts, logs, waiting
 from kontor.streaming import settle as stream
 
 SLICE_ROWS = 1_000_000
-SLICE_FILES = 4
+SLICE_FILES = 16
 #: How long transactions are held back for those made earlier: one day.
 WAIT_MS = 86_400_000
 
@@ -176,16 +176,17 @@ def settlement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a streaming settlement that takes a day's records by partition with the batch run in order of time.
 
     A topic keeps its order within a partition only, so a stream may apply records of one
-    account in another order than they were sent in, and accept others.
+    account in another order than they were sent in, and accept others. Slices follow that
+    order: they hold several days, or a part of one, by the number of records alone.
     """
     work = new_work_dir(spark, "settlement_drift")
-    table = read_table(spark, data_dir, "txn_log")
+    day = F.unix_date(utc_day(F.unix_millis("timestamp")))
+    table, order = read_table(spark, data_dir, "txn_log").withColumn("_day", day), ["_day", "partition", "offset"]
     outputs = {"ledger": lambda b: stream.decisions(b, lead=("partition", "offset", "account_id")),
                "quarantine": lambda b: stream.quarantined(b, ["partition", "offset"])}
-    day = F.unix_date(utc_day(F.unix_millis("timestamp")))
-    replay(table, logs.RECORD_ORDER, f"{work}/landing", lambda rows: stream.run_stream(
-        stream.settle_stream(codec.decode_transactions(rows), order_by=["partition", "offset"]), f"{work}/checkpoint",
-        lambda b, i: stream.write_micro_batch(b, i, outputs, {k: f"{work}/{k}" for k in outputs})), by=day)
+    replay(table, order, f"{work}/landing", lambda rows: stream.run_stream(
+        stream.settle_stream(codec.decode_transactions(rows), order_by=order), f"{work}/checkpoint",
+        lambda b, i: stream.write_micro_batch(b, i, outputs, {k: f"{work}/{k}" for k in outputs})))
     topics.settle_topic(spark, data_dir, work_dir=f"{work}/batch")
     batch = spark.read.parquet(f"{work}/batch/ledger").select(
         *logs.RECORD_ORDER, "account_id", F.col("current_balance").alias("batch_then"))

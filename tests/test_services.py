@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kontor.plans import topics
 from kontor.streaming import logs, replay
+from kontor.streaming import settle as stream
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +100,17 @@ def test_drift_names_the_first_record_that_parts_the_runs(spark, folder, ledger)
         first = parted[0] if parted else None
         assert row[4:] == ((first.partition, first.offset, first.current_balance, balance[first.partition, first.offset])
                            if first else (None,) * 4)
+
+
+def test_drift_takes_quiet_days_together(spark, scratch_dir, monkeypatch):
+    """Made-up records, one a day for each of two accounts: the stream stops once, not after every day."""
+    payload = '{"account_id":"%s","transaction_id":"T","transaction_type":"CREDIT","value":1,"processed_timestamp":7}'
+    (spark.createDataFrame([(payload % a, day, p, day * 86_400_000_000) for day in range(12) for p, a in enumerate("AB")],
+                           "v string, offset long, partition int, t long")
+     .selectExpr("cast('k' as binary) as key", "cast(v as binary) as value", "'t' as topic", "partition", "offset",
+                 "timestamp_micros(t) as timestamp").write.parquet(f"{scratch_dir}/txn_log.parquet"))
+    runs, run_stream = [], stream.run_stream
+    monkeypatch.setattr(stream, "run_stream", lambda *args: runs.append(run_stream(*args)))
+    found = replay.settlement_drift(spark, scratch_dir).collect()
+    assert sorted((r.account_id, r.batch_balance, r.stream_balance, r.parted) for r in found) == [("A", 12, 12, 0), ("B", 12, 12, 0)]
+    assert len(runs) == 2
