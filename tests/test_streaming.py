@@ -14,6 +14,7 @@ from kontor.plans import settlement, settlement_sql, topics
 from kontor.sources.logs import read_log
 from kontor.streaming import counts, logs, replay
 from kontor.streaming.settle import (
+    BUCKETS,
     decisions,
     quarantined,
     read_batches,
@@ -196,3 +197,14 @@ def test_a_stream_can_run_until_stopped(spark, scratch_dir):
     assert query.isActive
     query.processAllAvailable()
     query.stop()
+
+
+def test_state_is_kept_by_buckets_of_accounts(spark, scratch_dir):
+    """Three accounts for every bucket, seen twice: as many states, but no more groups than buckets."""
+    accounts = [f"A{i}" for i in range(3 * BUCKETS)]
+    txns = txn_frame(spark, [(a, 2 * i + k, "CREDIT", i + k, k) for i, a in enumerate(accounts) for k in range(2)])
+    replay.replay(txns, ["processed_timestamp", "seq"], f"{scratch_dir}/landing", lambda rows: run_stream(
+        settle_stream(rows), f"{scratch_dir}/checkpoint", lambda b, i: b.write.format("noop").mode("append").save()))
+    assert spark.read.format("statestore").load(f"{scratch_dir}/checkpoint").count() <= BUCKETS
+    found = {r.account_id: r.current_balance for r in read_state(spark, f"{scratch_dir}/checkpoint").collect()}
+    assert found == {a: 2 * i + 1 for i, a in enumerate(accounts)}
