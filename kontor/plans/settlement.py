@@ -72,6 +72,11 @@ def _ledger(spark: SparkSession, data_dir: str, with_ids: bool = True) -> DataFr
     return ledger
 
 
+def _latest(txns: DataFrame, with_ids: bool = True) -> DataFrame:
+    """The latest settled row of every account, and some earlier ones."""
+    return settle(txns, carry=["transaction_id"] if with_ids else [], latest_per=["account_id"])[0]
+
+
 def final_states(ledger: DataFrame, cols: Sequence[str] = STATE_FIELDS) -> DataFrame:
     """State after each account's highest-seq row (partial aggregation, no window)."""
     last = F.max_by(F.struct(*cols), "seq").alias("_last")
@@ -237,18 +242,20 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per settled account with its final state, written as the balance table."""
-    table = final_states(_ledger(spark, data_dir, with_ids=False))
+    table = final_states(_latest(_txns(spark, data_dir), with_ids=False))
     return _write_and_read(table, f"{out_dir or new_work_dir(spark, 'current_balances')}/balances")
 
 
 def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's last decision (which may be a rejection) and its final state."""
-    return latest_rows(_ledger(spark, data_dir), ["account_id"]).select(*LEDGER_COLUMNS)
+    return latest_rows(_latest(_txns(spark, data_dir)), ["account_id"]).select(*LEDGER_COLUMNS)
 
 
 def coalesced_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest settled row per account and UTC day of arrival (one flush per day)."""
-    ledger = _ledger(spark, data_dir).withColumn("flush_day", utc_day("processed_timestamp"))
+    ledger, _ = settle(_txns(spark, data_dir).withColumn("flush_day", utc_day("record_ts")),
+                       carry=["transaction_id", "flush_day"], latest_per=["account_id", "flush_day"])
+    ledger = ledger.withColumn("flush_day", utc_day("processed_timestamp"))
     return latest_rows(ledger, ["account_id", "flush_day"]).select("flush_day", *LEDGER_COLUMNS)
 
 
@@ -282,8 +289,7 @@ def balance_lookup(spark: SparkSession, data_dir: str, accounts: Sequence[str |
     if table_root:
         return BalanceTable(spark, table_root).lookup(accounts)
     wanted = sorted({a for a in accounts if a is not None})
-    ledger, _ = settle(txns.filter(F.col("account_id").isin(wanted)))
-    return final_states(ledger)
+    return final_states(_latest(txns.filter(F.col("account_id").isin(wanted)), with_ids=False))
 
 
 def account_statement(spark: SparkSession, data_dir: str, account: str | None = None) -> DataFrame:

@@ -82,3 +82,14 @@ def test_ranges_full_of_refusals_are_read_a_fixed_number_of_times(spark):
         assert [r._bal for r in settled.orderBy("seq").collect()] == expected[1]
         assert expected[0].count(3) > 50 * parts
     assert tasks[1] < 2.3 * tasks[0]
+
+
+@pytest.mark.parametrize("ways", [{}, {"large_account": 5, "num_partitions": 9}], ids=["whole", "split"])
+def test_few_rows_are_returned_where_only_the_latest_count(spark, ways):
+    txns = txn_frame(spark, rows(0.9, 7))
+    expected = {}
+    for row in sorted(settle_rows(txns).select(*STATE).collect(), key=lambda r: r.seq):
+        expected[row.account_id] = row
+    found = settle_rows(txns, latest_per=["account_id"], **ways).select(*STATE).collect()
+    latest = {r.account_id: r for r in sorted(found, key=lambda r: r.seq)}
+    assert latest == expected and len(found) <= len(expected) + 9
