@@ -10,7 +10,8 @@ So each row is written again once per level, and a report of n batches is read f
 few shares per level.
 
 With :func:`keep_report` a batch also writes the groups it changed, as they stand after
-it: the running totals of the report.
+it: the running totals of the report. Where groups are named by a day, shares are sorted by
+it, and a batch reads only the days it touched, however many the report holds.
 """
 
 from __future__ import annotations
@@ -29,17 +30,32 @@ from kontor.sources.tables import is_committed, list_names, write_table
 
 #: Shares of one level that are merged into one of the next.
 FAN = 10
+#: Days up to which a batch looks for its groups day by day; with more it reads whole shares.
+DAYS = 1000
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Report:
-    """What a batch of rows adds to a report, how shares are merged, and the columns that name a group."""
+    """What a batch of rows adds to a report, how shares are merged, and the columns that name a group.
+
+    ``day`` is the one of them, if any, of which a batch holds few values and the report many.
+    """
 
     add: Step
     merge: Step
     keys: tuple[str, ...]
+    day: str | None = None
+
+    def in_place(self, share: DataFrame) -> DataFrame:
+        """Sort a share so that the rows of a day are read without the others."""
+        return share.sortWithinPartitions(self.day) if self.day else share
+
+    def near(self, shares: DataFrame, touched: DataFrame) -> DataFrame:
+        """Leave out the days that no touched group has."""
+        days = touched.select(self.day).distinct().limit(DAYS + 1).collect() if self.day else []
+        return shares.filter(F.col(self.day).isin([d for d, in days])) if 0 < len(days) <= DAYS else shares
 
 
 def _span(first: int, last: int) -> str:
@@ -85,10 +101,11 @@ def read_shares(spark: SparkSession, root: str, merge: Step, upto: int | None =
 def keep_report(report: Report, rows: DataFrame, batch_id: int, root: str, fan: int = FAN) -> None:
     """Add a micro-batch's rows to a report and write the totals of the groups they touched."""
     spark = rows.sparkSession
-    write_share(report.add(rows), batch_id, f"{root}/shares", report.merge, fan)
+    write_share(report.in_place(report.add(rows)), batch_id, f"{root}/shares",
+                lambda shares: report.in_place(report.merge(shares)), fan)
     touched = spark.read.parquet(f"{root}/shares/{_span(batch_id, batch_id)}").select(*report.keys).distinct()
     totals = read_shares(spark, f"{root}/shares", lambda shares: report.merge(
-        shares.join(touched, list(report.keys), "left_semi")), upto=batch_id)
+        report.near(shares, touched).join(touched, list(report.keys), "left_semi")), upto=batch_id)
     write_table(totals, f"{root}/totals/batch={batch_id}", replace=True)
 
 
@@ -123,7 +140,7 @@ DAILY_OUTCOME_COUNTS = Report(outcome_counts_by_day, _sums(["day", "status"], {"
 HOURLY_NET_FLOW = Report(net_flow_by_hour, _sums(["hour"], {"n": None, "credits": SUM_TYPE, "debits": SUM_TYPE, "net": SUM_TYPE}),
                          ("hour",))
 COALESCED_UPDATES = Report(_coalesced, lambda shares: latest_rows(shares, ["account_id", "flush_day"]),
-                           ("account_id", "flush_day"))
+                           ("account_id", "flush_day"), day="flush_day")
 
 MONITORED = ["received", "quarantined", "opened", "completed", "rejected", "failed"]
 

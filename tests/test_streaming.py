@@ -2,6 +2,7 @@
 
 import os
 import time
+from dataclasses import replace
 
 import pytest
 from helpers import txn_frame
@@ -139,6 +140,22 @@ def test_totals_follow_every_batch_and_a_retry_changes_nothing(spark, scratch_di
             assert sorted_rows(counts.read_totals(spark, root, batch_id), expected.columns) == sorted_rows(touched, expected.columns)
 
 
+def test_totals_are_read_from_the_touched_days_only(spark, scratch_dir):
+    """Three days, then a batch for the last of them: its totals pass over the rows of the others."""
+    read = []
+
+    def merge(shares):
+        read.append(shares)
+        return counts.COALESCED_UPDATES.merge(shares)
+
+    report = replace(counts.COALESCED_UPDATES, merge=merge)
+    for batch_id, days in enumerate([(0, 1, 2), (2,)]):
+        rows = [(f"A{d}", 10 * batch_id + d, "CREDIT", "5.00", 86_400_000 * d + batch_id) for d in days]
+        counts.keep_report(report, settle(txn_frame(spark, rows))[0], batch_id, scratch_dir)
+    assert "EqualTo(flush_day,1970-01-03)" in read[-1]._jdf.queryExecution().toString()
+    assert [r.account_id for r in counts.read_totals(spark, scratch_dir, 1).collect()] == ["A2"]
+
+
 def test_shares_are_rewritten_once_per_level(spark, scratch_dir):
     """Sixteen batches of one row each: every level holds all rows once."""
     add = counts.STATUS_COUNTS.merge
