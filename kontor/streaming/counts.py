@@ -171,4 +171,4 @@ def _decided(ledger: DataFrame) -> DataFrame:
     return _last_decisions(ledger.withColumns({"flush_day": utc_day(F.unix_millis("timestamp")), "settled": F.lit(1).cast("long")}))
 
 
-LATEST_RESULTS = Report(_decided, _last_decisions, ("account_id", "flush_day"))
+LATEST_RESULTS = Report(_decided, _last_decisions, ("account_id", "flush_day"), day="flush_day")
