@@ -16,6 +16,7 @@ from kontor.sources.logs import read_log
 from kontor.streaming import counts, logs, replay
 from kontor.streaming.settle import (
     BUCKETS,
+    LEAST_TASKS,
     decisions,
     quarantined,
     read_batches,
@@ -225,3 +226,32 @@ def test_state_is_kept_by_buckets_of_accounts(spark, scratch_dir):
     assert spark.read.format("statestore").load(f"{scratch_dir}/checkpoint").count() <= BUCKETS
     found = {r.account_id: r.current_balance for r in read_state(spark, f"{scratch_dir}/checkpoint").collect()}
     assert found == {a: 2 * i + 1 for i, a in enumerate(accounts)}
+
+
+def test_state_is_dealt_by_cores_however_many_shuffle_partitions_are_set(spark, scratch_dir):
+    """Every partition of the state is saved after every micro-batch: 500 would be saved for one row."""
+    setting, txns = "spark.sql.shuffle.partitions", txn_frame(spark, [("ACC_R", 1, "CREDIT", "5.00", 10)])
+    txns.write.parquet(f"{scratch_dir}/landing")
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "500")
+    try:
+        run_stream(settle_stream(spark.readStream.schema(txns.schema).parquet(f"{scratch_dir}/landing")),
+                   f"{scratch_dir}/checkpoint", lambda b, i: b.write.format("noop").mode("append").save())
+        assert spark.conf.get(setting) == "500"
+    finally:
+        spark.conf.set(setting, usual)
+    kept = spark.read.format("state-metadata").load(f"{scratch_dir}/checkpoint").first().numPartitions
+    assert kept == max(LEAST_TASKS, 2 * spark.sparkContext.defaultParallelism)
+
+
+def test_amounts_pass_the_stream_unchanged(spark, scratch_dir):
+    """The largest and finest amounts that fit, and none at all."""
+    values = ["999999999999.999999", "-999999999999.999999", "0.000001", "-0.000001", None]
+    txns = txn_frame(spark, [("ACC_R", i, "TRANSFER", v, 10) for i, v in enumerate(values)])
+    txns.write.parquet(f"{scratch_dir}/landing")
+    run_stream(
+        settle_stream(spark.readStream.schema(txns.schema).parquet(f"{scratch_dir}/landing")), f"{scratch_dir}/checkpoint",
+        lambda b, i: write_micro_batch(b, i, {"ledger": decisions}, {"ledger": f"{scratch_dir}/ledger"}))
+    found = read_batches(spark, f"{scratch_dir}/ledger")
+    assert found.schema["value"].dataType == txns.schema["value"].dataType
+    assert [None if r.value is None else f"{r.value:f}" for r in found.orderBy("seq").collect()] == values
