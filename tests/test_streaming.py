@@ -255,3 +255,16 @@ def test_amounts_pass_the_stream_unchanged(spark, scratch_dir):
     found = read_batches(spark, f"{scratch_dir}/ledger")
     assert found.schema["value"].dataType == txns.schema["value"].dataType
     assert [None if r.value is None else f"{r.value:f}" for r in found.orderBy("seq").collect()] == values
+
+
+def test_state_is_saved_without_checksum_files(spark, scratch_dir):
+    """Two executors may save one snapshot at once; a checksum of the other's file would stop the stream."""
+    setting, txns = "spark.sql.streaming.checkpoint.fileChecksum.enabled", txn_frame(spark, [("ACC_R", 1, "CREDIT", "5.00", 10)])
+    txns.write.parquet(f"{scratch_dir}/landing")
+    usual = spark.conf.get(setting)
+    run_stream(settle_stream(spark.readStream.schema(txns.schema).parquet(f"{scratch_dir}/landing")),
+               f"{scratch_dir}/checkpoint", lambda b, i: b.write.format("noop").mode("append").save())
+    saved = [name for _, _, names in os.walk(f"{scratch_dir}/checkpoint/state") for name in names if not name.startswith(".")]
+    assert "1.delta" in saved and not [name for name in saved if name.endswith(".crc")]
+    assert spark.conf.get(setting) == usual
+    assert [r.account_id for r in read_state(spark, f"{scratch_dir}/checkpoint").collect()] == ["ACC_R"]
