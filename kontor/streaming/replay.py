@@ -1,14 +1,15 @@
 """Streaming jobs over stored tables.
 
-A table is replayed in arrival order: it is cut into slices by one job, which are handed
-over to a landing folder one after the other. The streaming job takes in what is new and
-stops, so every slice also resumes the job from its checkpoint. Slices hold about
-``SLICE_ROWS`` rows in a few files; there are two at least.
+A table is replayed in arrival order: it is cut into slices by one job, each of about
+``SLICE_ROWS`` rows in a few files; there are two at least. Half of them are handed over to a
+landing folder. The streaming job takes them in, a micro-batch for each, and stops. Then the
+rest arrives, and the job resumes from its checkpoint.
 """
 
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,10 +32,11 @@ WAIT_MS = 86_400_000
 
 def replay(table: DataFrame, order: Sequence[str], folder: str, take_in: Callable[[DataFrame], object],
            slice_rows: int = SLICE_ROWS, by: Column | None = None) -> None:
-    """Let ``take_in`` process ``table`` as a stream of slices in the order of some columns.
+    """Let ``take_in`` process ``table`` as a stream of slices in the order of some columns, in two runs.
 
-    ``by`` gives the slice of each row as a whole number that rises with the order;
-    without it, slices are of similar size.
+    One run keeps its state at hand between micro-batches; every further one would first read it all back.
+    ``by`` gives the slice of each row as a whole number that rises with the order, and every slice
+    a run of its own; without it, slices are of similar size.
     """
     spark, cut = table.sparkSession, f"{folder.rstrip('/')}_slices"
     slices = max(2, math.ceil(table.count() / slice_rows))
@@ -44,10 +46,14 @@ def replay(table: DataFrame, order: Sequence[str], folder: str, take_in: Callabl
     found = sorted(int(n.partition("=")[2]) for n in list_names(spark, cut) if n.startswith("_slice="))
     if not found:
         table.limit(0).write.parquet(f"{folder}/slice000000")
-        take_in(spark.readStream.schema(table.schema).parquet(f"{folder}/slice*"))
-    for i, name in enumerate(found):
-        hand_over(spark, f"{cut}/_slice={name}", f"{folder}/slice{i:06d}")
-        take_in(spark.readStream.schema(table.schema).parquet(f"{folder}/slice*"))
+    # a stream reads the oldest files first
+    first, half = int(time.time()) - len(found) * SLICE_FILES, math.ceil(len(found) / 2)
+    runs = [range(half), range(half, len(found))] if by is None else [range(i, i + 1) for i in range(len(found))]
+    limit = {"maxFilesPerTrigger": SLICE_FILES} if by is None else {}
+    for arriving in [r for r in runs if r] or [range(0)]:
+        for i in arriving:
+            hand_over(spark, f"{cut}/_slice={found[i]}", f"{folder}/slice{i:06d}", first + i * SLICE_FILES)
+        take_in(spark.readStream.schema(table.schema).options(**limit).parquet(f"{folder}/slice*"))
 
 
 def _settled(spark: SparkSession, data_dir: str, name: str, report: counts.Report | None = None) -> str:
@@ -72,7 +78,7 @@ QUARANTINED = ["seq", "account_id", "transaction_id", "transaction_type", "value
 
 
 def settle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settle the transactions as a stream, stopped and resumed between slices; the ledger written."""
+    """Settle the transactions as a stream, stopped midway and resumed; the ledger written."""
     return stream.read_batches(spark, f"{_settled(spark, data_dir, 'settle_stream')}/ledger")
 
 

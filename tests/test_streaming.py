@@ -257,6 +257,15 @@ def test_amounts_pass_the_stream_unchanged(spark, scratch_dir):
     assert [None if r.value is None else f"{r.value:f}" for r in found.orderBy("seq").collect()] == values
 
 
+def test_a_table_is_replayed_in_order_and_resumed_once(spark, scratch_dir):
+    """Seven slices in two runs of the stream; no micro-batch holds a row older than the one before."""
+    runs, found = [], []
+    replay.replay(spark.range(70).toDF("seq"), ["seq"], f"{scratch_dir}/landing", lambda rows: runs.append(run_stream(
+        rows, f"{scratch_dir}/checkpoint", lambda b, i: found.append(sorted(r.seq for r in b.collect())))), slice_rows=10)
+    assert len(runs) == 2 and len(found) > 2
+    assert [seq for batch in found for seq in batch] == list(range(70))
+
+
 def test_state_is_saved_without_checksum_files(spark, scratch_dir):
     """Two executors may save one snapshot at once; a checksum of the other's file would stop the stream."""
     setting, txns = "spark.sql.streaming.checkpoint.fileChecksum.enabled", txn_frame(spark, [("ACC_R", 1, "CREDIT", "5.00", 10)])
