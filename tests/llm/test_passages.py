@@ -54,6 +54,19 @@ def test_long_texts_are_worked_through_in_slices(monkeypatch):
     assert at(whole) == at(sliced)
 
 
+def test_short_texts_and_small_buckets_are_handled_together():
+    import pyarrow as pa
+
+    texts = [t.encode() for _, t in shared_texts(4, "bytes") if t]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["_doc", "_text"])
+    (found,) = substrings._spans(60)([batch])
+    assert len(set(found.column("_doc").to_pylist())) > 30
+    pairs = [(doc, bucket, 0, texts[bucket][:90]) for bucket in range(20) for doc in (1, 2) if len(texts[bucket]) >= 90]
+    spans = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*pairs)], names=["_doc", "_bucket", "_first", "_bytes"])
+    (repeated,) = substrings._sorted_buckets(60)([spans])
+    assert repeated.num_rows == len(pairs) > 20
+
+
 def test_a_repeated_row_is_cut_with_its_copy(documents):
     found = substrings.remove_repeated(documents([(1, "q" + "rst" * 50), (1, "q" + "rst" * 50), (None, "z")]), length=60).collect()
     assert sorted(r.n_removed for r in found) == [0, 151, 151]
