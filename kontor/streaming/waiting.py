@@ -9,6 +9,7 @@ retry or a restart finds what it needs, and nothing settles twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,16 +51,23 @@ def settle_after_wait(stream: DataFrame, checkpoint: str, work: str, wait_ms: in
     ``{work}/ledger`` and ``{work}/quarantine``. The due time is the clock of the decisions.
     """
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        newest = batch.agg(F.max("record_ts")).first()[0]
-        valid, quarantine = split_valid(batch)
-        write_table(quarantine.select(*_ROW, "cause"), f"{work}/quarantine/batch={batch_id}", replace=True)
-        rows = valid.select(*_ROW[:-1], F.greatest("record_ts", F.col("processed_timestamp") + wait_ms).alias("record_ts"))
+        spark, due = batch.sparkSession, F.greatest("record_ts", F.col("processed_timestamp") + wait_ms)
+        rows = batch.select(*_ROW, due.alias("_due"), F.col("record_ts").alias("_arrived"))
         if batch_id:
-            rows = rows.unionByName(spark.read.parquet(f"{work}/waiting/batch={batch_id - 1}"))
-        is_due = F.coalesce(F.col("record_ts") < F.lit(newest), F.lit(False))
-        write_table(rows.filter(~is_due), f"{work}/waiting/batch={batch_id}", replace=True)
-        _settle(rows.filter(is_due), work, batch_id)
+            waited = spark.read.parquet(f"{work}/waiting/batch={batch_id - 1}")
+            rows = rows.unionByName(waited.withColumn("_due", F.col("record_ts")), allowMissingColumns=True)
+        # on disk, so that the steps below share one reading and keep their memory
+        rows.persist(StorageLevel.DISK_ONLY)
+        try:
+            newest = rows.agg(F.max("_arrived")).first()[0]
+            valid, quarantine = split_valid(rows)
+            write_table(quarantine.select(*_ROW, "cause"), f"{work}/quarantine/batch={batch_id}", replace=True)
+            valid = valid.select(*_ROW[:-1], F.col("_due").alias("record_ts"))
+            is_due = F.coalesce(F.col("record_ts") < F.lit(newest), F.lit(False))
+            write_table(valid.filter(~is_due), f"{work}/waiting/batch={batch_id}", replace=True)
+            _settle(valid.filter(is_due), work, batch_id)
+        finally:
+            rows.unpersist()
 
     return run_stream(stream, checkpoint, take_in, every)
 

@@ -10,10 +10,11 @@ from fractions import Fraction
 
 import pytest
 from brute import rows_of, settle, valid
+from pyspark.sql import functions as F
 
 from kontor.functions.ids import CROCKFORD
 from kontor.plans import funds, recovery, topics
-from kontor.streaming import replay
+from kontor.streaming import replay, waiting
 
 UTC = dt.timezone.utc
 STATE = ["status", "current_balance", "last_update_timestamp", "last_transaction_update_id"]
@@ -159,3 +160,19 @@ def test_settlement_after_wait(spark, data_dir, slice_rows, monkeypatch):
     assert len(found) == len(txns)
     assert {r.seq: (*[r[c] for c in STATE], r.processed_timestamp) for r in found} == {
         r["name"]: (*out[i], r["record_ts"]) for i, r in enumerate(txns)}
+
+
+def test_a_waiting_stream_reads_each_slice_once(spark, data_dir, scratch_dir):
+    table = spark.read.parquet(f"{data_dir}/sf0.001/account_txns.parquet")
+    for part in (0, 1):
+        table.filter(F.col("seq") % 2 == part).coalesce(1).write.parquet(f"{scratch_dir}/landing/part{part}")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/landing/*")
+    waiting.settle_after_wait(rows.mapInArrow(counted, table.schema), f"{scratch_dir}/checkpoint", scratch_dir, 86_400_000)
+    assert read.value == table.count()
