@@ -8,6 +8,7 @@ shared checkpoint folder and return what was written.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -49,6 +50,7 @@ from kontor.sources.tables import (
     commit_version,
     committed_versions,
     is_committed,
+    list_names,
     read_latest_version,
     read_table,
     write_table,
@@ -148,8 +150,9 @@ def settle_daily_chain(spark: SparkSession, data_dir: str, work_dir: str | None
     """Settle one UTC day at a time, each day starting from the previous day's balances.
 
     The transactions are first staged once, partitioned by UTC day, so each
-    day's job reads only its own partition (partition pruning) instead of
-    scanning the whole table again. Each day writes its ledger (idempotently,
+    day's job reads only its own folder instead of scanning the whole table
+    again. The folders also name the days, and their size tells whether a day
+    can hold a large account at all. Each day writes its ledger (idempotently,
     replacing that day's folder) and then commits a new version of the
     balance table named after the day. A restart reuses the staged copy,
     finds the last committed day and resumes with the next one, so no day is
@@ -163,8 +166,8 @@ def settle_daily_chain(spark: SparkSession, data_dir: str, work_dir: str | None
         by_day = _txns(spark, data_dir).withColumn("day", utc_day("record_ts"))
         # few files per day, and several tasks for a large one
         write_table(by_day.hint("rebalance", "day"), staged_root, partition_by=["day"], replace=True)
-    staged = spark.read.parquet(staged_root)
-    days = [r.day for r in staged.select("day").distinct().orderBy("day").collect()]
+    columns = spark.read.parquet(staged_root).drop("day").schema
+    days = [dt.date.fromisoformat(n.removeprefix("day=")) for n in list_names(spark, staged_root) if n.startswith("day=")]
     done = {v.removeprefix("v=") for v in committed_versions(spark, balances_root)}
     current = read_latest_version(spark, balances_root)
     if current is None:
@@ -177,7 +180,7 @@ def settle_daily_chain(spark: SparkSession, data_dir: str, work_dir: str | None
         if max_days is not None and applied >= max_days:
             break
         applied += 1
-        rows = staged.filter(F.col("day") == F.lit(day)).drop("day")
+        rows = spark.read.schema(columns).parquet(f"{staged_root}/day={tag}")
         ledger, quarantine = settle(rows, opening=current)
         write_table(ledger, f"{ledger_root}/day={tag}", replace=True)
         write_table(quarantine, f"{root}/quarantine/day={tag}", replace=True)

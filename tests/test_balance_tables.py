@@ -6,6 +6,7 @@ import pytest
 
 from brute import rows_of, settle
 from kontor.plans import settlement as S
+from kontor.sources.tables import estimated_bytes
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -56,6 +57,13 @@ def test_daily_chain_resumes_and_equals_merge(spark, tables, scratch_dir):
     assert {r.account_id: _state(r) for r in again.collect()} == got
 
 
+def test_daily_chain_judges_a_day_by_its_own_size(spark, tables, scratch_dir, monkeypatch):
+    seen, work = [], os.path.join(scratch_dir, "chain")
+    monkeypatch.setattr("kontor.operators.settle.large_accounts", lambda rows, *_: seen.append(estimated_bytes(rows)))
+    S.settle_daily_chain(spark, tables[0], work_dir=work, max_days=4)
+    assert len(seen) == 4 and sum(seen) < estimated_bytes(spark.read.parquet(f"{work}/by_day"))
+
+
 def test_dormant_and_new_accounts(spark, tables):
     d, txns, opening = tables
     seen = {r["account_id"] for r in txns}
